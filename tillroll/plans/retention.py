@@ -85,8 +85,13 @@ def publish_retention_metrics(tx: DataFrame, folder: str) -> DataFrame:
     }
     for name, df in metrics.items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    published = {name: spark.read.parquet(f"{folder}/{name}") for name in metrics}
-    return R.long_form(published["mom_retention"], published["cohort_retention"], published["repurchase_rate"])
+    return read_published_metrics(spark, folder)
+
+
+def read_published_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The three metric tables published below ``folder``, in long form."""
+    tables = [spark.read.parquet(f"{folder}/{name}") for name in ("mom_retention", "cohort_retention", "repurchase_rate")]
+    return R.long_form(*tables)
 
 
 def retention_metrics_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
