@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 # property plus the four information separators U+001C to U+001F.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
+# The same characters listed one by one: U+0009-U+000D, U+001C-U+0020,
+# U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F,
+# U+3000.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Characters a store location keeps: letters of every script, digits and other
 # number characters, the underscore, and white space.  Everything else is
 # stray punctuation and is deleted.
@@ -40,8 +49,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove white space (Unicode and U+001C-U+001F) from both ends."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove white space (Unicode and U+001C-U+001F) from both ends.
+
+    A character-set trim, not a regular expression: it runs in a single
+    pass over the ends of the text.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def clean_location(c: Column | str) -> Column:

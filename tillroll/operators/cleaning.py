@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import clean_location, first_digit_run, iso_date, money, product_number
+from tillroll.operators.rows import rows_where
 from tillroll.schemas import MONEY_COLUMNS, SALES_COLUMNS
 
 # Longest text the sales table stores in store_id, store_location and
@@ -99,12 +100,14 @@ def typed_sales(raw: DataFrame, keep: list[str] = LINE_KEY) -> DataFrame:
 
 def valid_sales(typed: DataFrame, keep: list[str] = LINE_KEY) -> DataFrame:
     """The valid lines of ``typed_sales``, with the typed nine columns."""
-    return typed.filter(F.col("reason").isNull()).select(*keep, *SALES_COLUMNS)
+    lines = typed.select(*keep, *SALES_COLUMNS, "reason")
+    return rows_where(lines, lambda r: r["reason"].isNull()).select(*keep, *SALES_COLUMNS)
 
 
 def invalid_sales(typed: DataFrame, keep: list[str] = LINE_KEY) -> DataFrame:
     """The invalid lines of ``typed_sales``: raw texts unchanged plus reason."""
-    return typed.filter(F.col("reason").isNotNull()).select(
+    lines = typed.select(*keep, *[f"raw_{c}" for c in SALES_COLUMNS], "reason")
+    return rows_where(lines, lambda r: r["reason"].isNotNull()).select(
         *keep, *[F.col(f"raw_{c}").alias(c) for c in SALES_COLUMNS], "reason"
     )
 
@@ -118,12 +121,18 @@ def clean_sales(raw: DataFrame, on_error: str = "fail", keep: list[str] = LINE_K
     ``quarantine_sales`` to see what was dropped.
     """
     typed = typed_sales(raw, keep)
-    if on_error == "fail":
-        message = F.concat(F.lit(INVALID_LINE_MESSAGE + ": field "), F.col("reason"))
-        typed = typed.filter(F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
-    elif on_error != "drop":
+    if on_error == "drop":
+        return valid_sales(typed, keep)
+    if on_error != "fail":
         raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
-    return valid_sales(typed, keep)
+
+    def keep_or_fail(row: Column) -> Column:
+        # The check is part of the row selection, so pruning cannot drop it.
+        message = F.concat(F.lit(INVALID_LINE_MESSAGE + ": field "), row["reason"])
+        return F.when(row["reason"].isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
+
+    lines = typed.select(*keep, *SALES_COLUMNS, "reason")
+    return rows_where(lines, keep_or_fail).select(*keep, *SALES_COLUMNS)
 
 
 def quarantine_sales(raw: DataFrame, keep: list[str] = LINE_KEY) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import iso_date, json_decimal, json_integer
+from tillroll.operators.rows import rows_where
 from tillroll.schemas import MESSAGE_FIELDS, MESSAGE_TEXT
 
 RECORD_KEY = ["kafka_partition", "kafka_offset", "kafka_timestamp"]
@@ -77,17 +78,15 @@ def parse_messages(records: DataFrame, keep: list[str] = RECORD_KEY) -> DataFram
 def decode_transactions(records: DataFrame, keep: list[str] = RECORD_KEY) -> DataFrame:
     """The valid records as typed transaction rows (exact re-deliveries each
     give a row)."""
-    return parse_messages(records, keep).filter(F.col("reason").isNull()).select(*keep, *MESSAGE_FIELDS)
+    parsed = parse_messages(records, keep).select(*keep, *MESSAGE_FIELDS, "reason")
+    return rows_where(parsed, lambda r: r["reason"].isNull()).select(*keep, *MESSAGE_FIELDS)
 
 
 def quarantine_messages(records: DataFrame, keep: list[str] = RECORD_KEY) -> DataFrame:
     """The invalid records, with the value as text and the first reason that
     applies: not_json, missing_key, null_id or bad_value."""
-    return (
-        parse_messages(records, keep)
-        .filter(F.col("reason").isNotNull())
-        .select(*keep, F.col("text").alias("value"), "reason")
-    )
+    parsed = parse_messages(records, keep).select(*keep, F.col("text").alias("value"), "reason")
+    return rows_where(parsed, lambda r: r["reason"].isNotNull())
 
 
 def first_arrivals(decoded: DataFrame) -> DataFrame:

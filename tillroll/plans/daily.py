@@ -33,7 +33,7 @@ from tillroll.operators.profit import profit_reports
 from tillroll.plans.sales import CHECKED_SALES_SQL, read_profit_reports, write_profit_reports
 from tillroll.schemas import PROFIT_REPORT, SALES_COLUMNS
 from tillroll.sources import sales_table
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, widen
 from tillroll.workspace import new_run_folder
 
 SNAPSHOT = T.StructType(PROFIT_REPORT.fields + [T.StructField("run_date", T.DateType(), True)])
@@ -141,7 +141,7 @@ def daily_store_profit_job(spark: SparkSession, tables_dir: str, run_date: dt.da
     deliveries = _log_reader(spark, tables_dir)
     day = run_date or _latest_run_dates(deliveries(), 1)[0]
     job = DailyProfit(new_run_folder(spark, "daily_profit"))
-    raw = read_table(spark, tables_dir, "raw_store_sales")
+    raw = widen(read_table(spark, tables_dir, "raw_store_sales"))
     loaded = read_table(spark, tables_dir, "loaded_store_sales")
     return job.run(raw, deliveries, loaded, day)
 
@@ -152,7 +152,7 @@ def profit_report_snapshots(spark: SparkSession, tables_dir: str, run_dates: lis
     deliveries = _log_reader(spark, tables_dir)
     days = sorted(run_dates) if run_dates else _latest_run_dates(deliveries(), 3)
     job = DailyProfit(new_run_folder(spark, "profit_snapshots"))
-    raw = read_table(spark, tables_dir, "raw_store_sales")
+    raw = widen(read_table(spark, tables_dir, "raw_store_sales"))
     loaded = read_table(spark, tables_dir, "loaded_store_sales")
     for day in days + days[-1:]:
         job.run(raw, deliveries, loaded, day)
@@ -177,7 +177,7 @@ def reload_sales_delivery(spark: SparkSession, tables_dir: str, file_name: str |
     files = latest_arrivals(deliveries.filter(F.col("file_name") == name))
     job = DailyProfit(new_run_folder(spark, "reload_delivery"))
     sales_table.create_loaded_sales_table(spark, job.table, read_table(spark, tables_dir, "loaded_store_sales"))
-    raw = read_table(spark, tables_dir, "raw_store_sales")
+    raw = widen(read_table(spark, tables_dir, "raw_store_sales"))
     job.load(raw, files, "first")
     job.load(raw, files, "second")
     return sales_table.read_loaded_sales(spark, job.table)

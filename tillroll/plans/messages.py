@@ -13,12 +13,13 @@ from tillroll.operators import messages as M
 from tillroll.operators import retention as R
 from tillroll.plans.retention import COHORT_RETENTION_SQL
 from tillroll.sources import topic
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, widen
 from tillroll.workspace import new_run_folder
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "purchase_messages")
+    """The recorded topic, spread over all cores for JSON parsing."""
+    return widen(read_table(spark, tables_dir, "purchase_messages"))
 
 
 def stored_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,12 +17,13 @@ from tillroll.operators import profit as P
 from tillroll.schemas import PROFIT_REPORT, RAW_SALES_TEXT, SALES_COLUMNS
 from tillroll.sources import csv_files
 from tillroll.sources import sales_table as S
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, widen
 from tillroll.workspace import new_run_folder
 
 
 def raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_store_sales")
+    """Delivered raw lines, spread over all cores for text cleaning."""
+    return widen(read_table(spark, tables_dir, "raw_store_sales"))
 
 
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from tillroll.operators.cleaning import invalid_sales, typed_sales, valid_sales
 from tillroll.operators.profit import REPORTS, TOTAL, with_profit
 from tillroll.sources import sales_table
+from tillroll.sources.tables import widen
 from tillroll.streaming.batches import batch_tag, others, read_batches, run_token, write_batch
 
 LINE_KEY = ["file_name", "arrived_at", "line_no"]
@@ -78,7 +79,7 @@ class SalesFileBatch:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         lines = batch.join(todo, ["file_name", "arrived_at"], "left_semi")
-        typed = typed_sales(lines, LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+        typed = typed_sales(widen(lines), LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(invalid_sales(typed, LINE_KEY), self.quarantine, tag)
             good = valid_sales(typed, LINE_KEY).withColumn("load_id", F.col("file_name"))
@@ -115,7 +116,7 @@ class ProfitBatch:
         self.partials, self.token = partials, token
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        good = valid_sales(typed_sales(batch, []), [])
+        good = valid_sales(typed_sales(widen(batch), []), [])
         sums = good.groupBy("date", "store_location", "store_id").agg(
             F.sum("sp").cast(TOTAL).alias("sp"), F.sum("cp").cast(TOTAL).alias("cp")
         )

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators.messages import RECORD_KEY, first_arrivals, parse_messages
 from tillroll.schemas import MESSAGE_FIELDS, TRANSACTIONS
+from tillroll.sources.tables import widen
 from tillroll.streaming.batches import batch_tag, others, read_batches, run_token, write_batch
 
 QUARANTINE = T.StructType(
@@ -83,7 +84,7 @@ class IngestBatch:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         tag = batch_tag(self.token, epoch_id)
-        parsed = parse_messages(batch, RECORD_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_messages(widen(batch), RECORD_KEY).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._quarantine(spark, parsed, tag)
             self._store(spark, parsed, tag)
