@@ -5,9 +5,8 @@ the difference of the two sums, taken after aggregation: a group whose costs
 are all null has a null profit, not its revenue.  Keys compare exactly
 (case-sensitive, no trimming) and a null key is a group of its own.
 
-When both reports are needed, ``profit_reports`` aggregates the sales table
-once to (date, location, store) and rolls that small table up twice, so the
-large table is scanned and shuffled only once.
+When both reports are needed, ``profit_reports`` computes them with one
+grouping-sets aggregate, so the large table is scanned and shuffled once.
 """
 
 from __future__ import annotations
@@ -52,29 +51,27 @@ def profit_reports(sales: DataFrame) -> DataFrame:
     """Both reports in one long table: report, date, group_key, total_sp,
     total_cp, profit.
 
-    One scan and one shuffle of the sales table: the fine aggregate per
-    (date, location, store) is small, and both reports roll it up.  Spark
-    reuses the fine aggregate's exchange for the second roll-up.
+    One scan and one shuffle of the sales table: a grouping-sets aggregate
+    groups by (date, location) and by (date, store) together, each row
+    expanded once per grouping before the map-side partial aggregation.  The
+    grouping id tells the two apart, so a null location or store id stays a
+    group of its own.
     """
-    fine = sales.groupBy("date", "store_location", "store_id").agg(
-        F.sum("sp").alias("sp"), F.sum("cp").alias("cp")
+    keys = {report: key for report, (key, _) in REPORTS.items()}
+    totals = sales.groupingSets(
+        [["date", keys["location"]], ["date", keys["store"]]], "date", keys["location"], keys["store"]
+    ).agg(
+        F.sum("sp").cast(TOTAL).alias("total_sp"),
+        F.sum("cp").cast(TOTAL).alias("total_cp"),
+        F.grouping_id().alias("grouping"),
+    )
+    # The grouping id has a bit set for every column left out of the grouping:
+    # 1 = store left out (location report), 2 = location left out (store report).
+    report = F.when(F.col("grouping") == 1, F.lit("location")).otherwise(F.lit("store"))
+    key = F.when(F.col("grouping") == 1, F.col(keys["location"])).otherwise(F.col(keys["store"]))
+    return with_profit(totals, "total_sp", "total_cp", "profit").select(
+        report.alias("report"), "date", key.alias("group_key"), "total_sp", "total_cp", "profit"
     )
-    parts = []
-    for report, (key, _) in REPORTS.items():
-        rolled = fine.groupBy("date", key).agg(
-            F.sum("sp").cast(TOTAL).alias("total_sp"), F.sum("cp").cast(TOTAL).alias("total_cp")
-        )
-        parts.append(
-            with_profit(rolled, "total_sp", "total_cp", "profit").select(
-                F.lit(report).alias("report"),
-                "date",
-                F.col(key).alias("group_key"),
-                "total_sp",
-                "total_cp",
-                "profit",
-            )
-        )
-    return parts[0].unionByName(parts[1])
 
 
 def report_layout(long: DataFrame, report: str) -> DataFrame:
@@ -114,23 +111,24 @@ def ranked_store_profit(sales: DataFrame) -> DataFrame:
 
 
 def preview(report: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows in key order, with their 1-based position.
+    """The first ``n`` rows in key order.
 
     ``orderBy(...).limit(n)`` plans as a top-k: each task keeps its own first
     ``n`` rows and only those are merged, so nothing large is sorted.
     """
-    order = [F.col(k).asc_nulls_first() for k in keys]
-    top = report.orderBy(*order).limit(n)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return report.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)
 
 
 def profit_report_preview(sales: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of each daily report, in (date, key) order."""
+    """The first ``n`` rows of each daily report, in (date, key) order, with
+    their 1-based position."""
     long = profit_reports(sales)
-    parts = [
-        preview(long.filter(F.col("report") == report), ["date", "group_key"], n)
-        for report in REPORTS
-    ]
-    return parts[0].unionByName(parts[1]).select(
+    keys = ["date", "group_key"]
+    tops = [preview(long.filter(F.col("report") == report), keys, n) for report in REPORTS]
+    order = [F.col(k).asc_nulls_first() for k in keys]
+    numbered = tops[0].unionByName(tops[1]).withColumn(
+        "position", F.row_number().over(Window.partitionBy("report").orderBy(*order))
+    )
+    return numbered.select(
         "report", F.col("position").cast("int").alias("position"), "date", "group_key", "total_sp", "total_cp", "profit"
     )

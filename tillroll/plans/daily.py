@@ -216,9 +216,16 @@ WHERE c.reason IS NULL
 
 DAILY_STORE_PROFIT_JOB_SQL = _reports_over(_LATEST_DAY_TABLE_SQL)
 
+_LOADED_PER_RUN_SQL = " UNION ALL ".join(
+    f"SELECT (SELECT run_date FROM r WHERE k = {k}) AS run_date, {_COLS} FROM loaded_store_sales "
+    f"WHERE (SELECT COUNT(*) FROM r) >= {k}"
+    for k in (1, 2, 3)
+)
+
 _SNAPSHOT_TABLES_SQL = f"""
-WITH r AS (SELECT run_date FROM (SELECT DISTINCT run_date FROM store_deliveries) d
-           ORDER BY run_date DESC LIMIT 3),
+WITH r AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS k FROM (
+             SELECT run_date FROM (SELECT DISTINCT run_date FROM store_deliveries) d
+             ORDER BY run_date DESC LIMIT 3) t),
 f AS (SELECT file_name, MAX(run_date) AS run_date, MAX(arrived_at) AS arrived_at FROM store_deliveries
       WHERE run_date IN (SELECT run_date FROM r) GROUP BY file_name),
 c AS (SELECT x.*, f.run_date AS load_date
@@ -227,8 +234,7 @@ c AS (SELECT x.*, f.run_date AS load_date
 SELECT r.run_date, {", ".join("c." + c.strip() for c in _COLS.split(","))}
 FROM r JOIN c ON c.load_date <= r.run_date
 UNION ALL
-SELECT r.run_date, {", ".join("l." + c.strip() for c in _COLS.split(","))}
-FROM r CROSS JOIN loaded_store_sales l
+{_LOADED_PER_RUN_SQL}
 """
 
 PROFIT_REPORT_SNAPSHOTS_SQL = _reports_over(_SNAPSHOT_TABLES_SQL, extra="run_date")

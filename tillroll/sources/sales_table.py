@@ -86,9 +86,13 @@ def replace_loads(sales: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces exactly the partitions written and
     keeps all others, so a rerun of one delivery leaves the rest untouched.
+    The rebalance hint clusters rows by load id, so a load is not scattered
+    as a small file from every task, while adaptive execution still splits a
+    load that is very large over several tasks.
     """
     (
         sales.select(*SALES_COLUMNS, "load_id")
+        .hint("rebalance", "load_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_id")

@@ -32,6 +32,9 @@ def widen(df: DataFrame) -> DataFrame:
     rows are dealt round-robin over that many partitions.  A large table
     already has at least that many splits and is returned unchanged, so no
     shuffle is added where the data is big.
+
+    Apply it to a scan: counting the partitions of a plan that contains a
+    shuffle would run that shuffle under adaptive execution.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

@@ -66,6 +66,7 @@ class SalesFileBatch:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         tag = batch_tag(self.token, epoch_id)
+        batch = widen(batch).persist(StorageLevel.MEMORY_AND_DISK)
         newest = batch.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
         loaded = (
             others(read_batches(spark, self.log, LOADS_LOG), tag)
@@ -79,7 +80,7 @@ class SalesFileBatch:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         lines = batch.join(todo, ["file_name", "arrived_at"], "left_semi")
-        typed = typed_sales(widen(lines), LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+        typed = typed_sales(lines, LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(invalid_sales(typed, LINE_KEY), self.quarantine, tag)
             good = valid_sales(typed, LINE_KEY).withColumn("load_id", F.col("file_name"))
@@ -94,6 +95,7 @@ class SalesFileBatch:
         finally:
             typed.unpersist()
             todo.unpersist()
+            batch.unpersist()
 
 
 def start_sales_file_ingest(lines: DataFrame, table: str, quarantine: str, log: str, checkpoint: str):
