@@ -43,7 +43,10 @@ def redelivered_sales_files(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     their first and last copy.
 
     A line changed when any of its nine text cells differs (null equal to
-    null) or it exists in only one of the two copies.
+    null) or it exists in only one of the two copies.  The raw lines are
+    scanned once: lines of the first and the last copy of each re-delivered
+    file are kept (the per-file arrival table is one row per file) and
+    grouped by (file, line), so no join pairs the copies up.
     """
     arrivals = (
         deliveries.select("file_name", "arrived_at")
@@ -56,18 +59,22 @@ def redelivered_sales_files(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
         )
         .filter(F.col("arrivals") >= 2)
     )
-    lines = raw.select("file_name", "arrived_at", "line_no", F.struct(*SALES_COLUMNS).alias("cells"))
-    first = lines.join(
-        arrivals.select("file_name", F.col("first_arrival").alias("arrived_at")), ["file_name", "arrived_at"], "left_semi"
-    ).select("file_name", "line_no", F.col("cells").alias("first_cells"), F.lit(True).alias("in_first"))
-    last = lines.join(
-        arrivals.select("file_name", F.col("last_arrival").alias("arrived_at")), ["file_name", "arrived_at"], "left_semi"
-    ).select("file_name", "line_no", F.col("cells").alias("last_cells"), F.lit(True).alias("in_last"))
-    pairs = first.join(last, ["file_name", "line_no"], "full")
-    changed = (
-        F.col("in_first").isNull() | F.col("in_last").isNull() | ~F.col("first_cells").eqNullSafe(F.col("last_cells"))
+    is_first = F.col("arrived_at") == F.col("first_arrival")
+    is_last = F.col("arrived_at") == F.col("last_arrival")
+    cells = F.struct(*SALES_COLUMNS)
+    copies = (
+        raw.select("file_name", "arrived_at", "line_no", *SALES_COLUMNS)
+        .join(arrivals.select("file_name", "first_arrival", "last_arrival"), "file_name")
+        .filter(is_first | is_last)
     )
-    per_file = pairs.groupBy("file_name").agg(F.count_if(changed).cast("bigint").alias("changed_lines"))
+    per_line = copies.groupBy("file_name", "line_no").agg(
+        F.max(F.when(is_first, cells)).alias("first_cells"),
+        F.max(F.when(is_last, cells)).alias("last_cells"),
+        F.max(is_first).alias("in_first"),
+        F.max(is_last).alias("in_last"),
+    )
+    changed = ~(F.col("in_first") & F.col("in_last") & F.col("first_cells").eqNullSafe(F.col("last_cells")))
+    per_file = per_line.groupBy("file_name").agg(F.count_if(changed).cast("bigint").alias("changed_lines"))
     return arrivals.join(per_file, "file_name", "left").select(
         "file_name",
         "arrivals",
