@@ -29,9 +29,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Tests run on one machine, so a local folder stands in for the shared
     # checkpoint folder, and only when the session names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 

@@ -99,3 +99,43 @@ def test_restart_quarantines_each_record_once(spark, odd_dir):
     expected = quarantine_messages(records).count()
     got = ingest.read_quarantine(spark, f"{root}/q")
     assert got.count() == expected == got.select("kafka_partition", "kafka_offset").distinct().count()
+
+
+def _land(raw, landing):
+    """Drop every arrival of ``raw`` into its own sub-folder as a headed CSV
+    file named like the delivered file, with the arrival as its file time."""
+    import csv
+    import os
+
+    from tillroll.schemas import RAW_SALES_HEADER, SALES_COLUMNS
+
+    arrivals = {}
+    for r in raw.orderBy("arrived_at", "line_no").collect():
+        arrivals.setdefault((r.file_name, r.arrived_at), []).append([r[c] for c in SALES_COLUMNS])
+    for i, ((name, at), lines) in enumerate(sorted(arrivals.items(), key=lambda kv: kv[0][1])):
+        folder = os.path.join(landing, f"arrival-{i:05d}")
+        os.makedirs(folder)
+        path = os.path.join(folder, name)
+        with open(path, "w", newline="", encoding="utf-8") as f:
+            f.write(",".join(RAW_SALES_HEADER) + "\n")
+            writer = csv.writer(f, quoting=csv.QUOTE_NOTNULL, lineterminator="\n")
+            writer.writerows(lines)
+        os.utime(path, (at.timestamp(), at.timestamp()))
+
+
+def test_landing_folder_ingest_equals_table_stream(spark, sf_small):
+    import os
+
+    raw = read_table(spark, sf_small, "raw_store_sales")
+    root = new_run_folder(spark, "landing-test")
+    landing = root.replace("file:", "") + "/landing"
+    _land(raw, landing)
+    got = sales_ingest.ingest_arrived_files(
+        spark, landing, f"{root}/t", f"{root}/q", f"{root}/log", f"{root}/ck",
+        initial=read_table(spark, sf_small, "loaded_store_sales"),
+    )
+    assert_same_rows(got, duckdb_over(sf_small), P.INGEST_ARRIVED_SALES_FILES_SQL)
+    # A rerun finds nothing new and leaves the table as it is.
+    again = sales_ingest.ingest_arrived_files(spark, landing, f"{root}/t", f"{root}/q", f"{root}/log", f"{root}/ck")
+    assert again.count() == got.count()
+    assert os.path.isdir(landing)

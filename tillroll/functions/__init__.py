@@ -1,7 +1,7 @@
 """Column expressions shared by the transforms."""
 
 from tillroll.functions.calendar import month_label, month_start, month_start_text, next_month
-from tillroll.functions.rates import percent_half_up
+from tillroll.functions.rates import percent_half_up, round_money
 from tillroll.functions.text import (
     clean_location,
     first_digit_run,
@@ -25,4 +25,5 @@ __all__ = [
     "next_month",
     "percent_half_up",
     "product_number",
+    "round_money",
 ]

@@ -21,3 +21,8 @@ def percent_half_up(numerator: str, denominator: str, places: int = 4) -> Column
         F.when(F.col(denominator).isNull() | (F.col(denominator) == 0), F.lit(0.0))
         .otherwise(rounded.cast("double") / F.lit(float(scale)))
     )
+
+
+def round_money(c: Column | str, places: int = 2) -> Column:
+    """Round an amount half up (away from zero) to ``places`` decimals."""
+    return F.round(F.col(c) if isinstance(c, str) else c, places)

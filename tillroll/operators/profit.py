@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.rates import round_money
+
 TOTAL = "decimal(28,2)"
 PROFIT = "decimal(29,2)"
 
@@ -37,14 +39,19 @@ def _daily(sales: DataFrame, key: str, names: tuple[str, str, str]) -> DataFrame
     return with_profit(totals, sp, cp, profit)
 
 
+def sort_report(report: DataFrame, keys: list[str]) -> DataFrame:
+    """Order a report by its keys, ascending, nulls first."""
+    return report.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def location_profit(sales: DataFrame) -> DataFrame:
     """Revenue, cost and profit per (date, store_location), in key order."""
-    return _daily(sales, "store_location", REPORTS["location"][1]).orderBy("date", "store_location")
+    return sort_report(_daily(sales, "store_location", REPORTS["location"][1]), ["date", "store_location"])
 
 
 def store_profit(sales: DataFrame) -> DataFrame:
     """Revenue, cost and profit per (date, store_id), in key order."""
-    return _daily(sales, "store_id", REPORTS["store"][1]).orderBy("date", "store_id")
+    return sort_report(_daily(sales, "store_id", REPORTS["store"][1]), ["date", "store_id"])
 
 
 def profit_reports(sales: DataFrame) -> DataFrame:
@@ -77,7 +84,7 @@ def profit_reports(sales: DataFrame) -> DataFrame:
 def report_layout(long: DataFrame, report: str) -> DataFrame:
     """One report from the long table, with its own column names, in key order."""
     key, (sp, cp, profit) = REPORTS[report]
-    return (
+    layout = (
         long.filter(F.col("report") == report)
         .select(
             "date",
@@ -86,13 +93,13 @@ def report_layout(long: DataFrame, report: str) -> DataFrame:
             F.col("total_cp").alias(cp),
             F.col("profit").alias(profit),
         )
-        .orderBy("date", key)
     )
+    return sort_report(layout, ["date", key])
 
 
 def _ranked(sales: DataFrame, key: str, out: str) -> DataFrame:
     totals = sales.groupBy("date", key).agg(F.sum("sp").alias("s"), F.sum("cp").alias("c"))
-    rounded = F.round(F.col("s") - F.col("c"), 2).cast(PROFIT)
+    rounded = round_money(F.col("s") - F.col("c")).cast(PROFIT)
     return totals.select("date", key, rounded.alias(out)).orderBy(
         F.col(out).desc_nulls_last(), F.col("date").asc(), F.col(key).asc()
     )

@@ -25,7 +25,6 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.operators.cleaning import LINE_KEY, invalid_sales, typed_sales, valid_sales
 from tillroll.operators.deliveries import latest_arrivals
@@ -33,12 +32,10 @@ from tillroll.operators.profit import profit_reports
 from tillroll.plans.sales import CHECKED_SALES_SQL, read_profit_reports, write_profit_reports
 from tillroll.schemas import PROFIT_REPORT, SALES_COLUMNS
 from tillroll.sources import sales_table
+from tillroll.sources.snapshots import read_snapshots, snapshot_report
 from tillroll.sources.tables import read_table, widen
 from tillroll.workspace import new_run_folder
 
-SNAPSHOT = T.StructType(PROFIT_REPORT.fields + [T.StructField("run_date", T.DateType(), True)])
-
-
 class DeliveryMissing(RuntimeError):
     """The delivery of a run date did not arrive in time."""
 
@@ -96,8 +93,7 @@ class DailyProfit:
         """Snapshot both reports under ``run_date``, write the CSV files and
         return the snapshot."""
         long = profit_reports(sales_table.read_loaded_sales(spark, self.table))
-        path = f"{self.snapshots}/run_date={run_date.isoformat()}"
-        long.write.mode("overwrite").parquet(path)
+        path = snapshot_report(long, self.snapshots, run_date)
         snapshot = spark.read.schema(PROFIT_REPORT).parquet(path)
         write_profit_reports(snapshot, self.reports)
         return snapshot
@@ -117,7 +113,7 @@ class DailyProfit:
         return self.report(spark, run_date)
 
     def history(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(SNAPSHOT).option("basePath", self.snapshots).parquet(self.snapshots)
+        return read_snapshots(spark, self.snapshots, PROFIT_REPORT)
 
     def report_files(self, spark: SparkSession) -> DataFrame:
         return read_profit_reports(spark, self.reports)

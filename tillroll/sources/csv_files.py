@@ -62,27 +62,58 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     return _restore_empty(df, text)
 
 
-def with_line_numbers(df: DataFrame, out: str = "line_no") -> DataFrame:
+def with_line_numbers(df: DataFrame, out: str = "line_no", file_column: str | None = None) -> DataFrame:
     """Number the rows of every file from 1, in file order.
 
     Files are read whole (multi-line CSV cannot be split), and a task reads
     the files of its partition one after the other, so a row's position in
     its file is its running id minus the first running id of that file.  The
     first ids come from a small per-file aggregate joined back, which needs
-    no sort and no shuffle of the rows.
+    no sort and no shuffle of the rows.  ``df`` must come straight from a
+    file read; ``file_column`` names a column that already holds the file
+    path (otherwise the path is taken from the file metadata).
     """
-    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row"))
+    if file_column:
+        tagged = df.withColumnRenamed(file_column, "_file")
+    else:
+        tagged = df.withColumn("_file", F.col("_metadata.file_path"))
+    tagged = tagged.withColumn("_row", F.monotonically_increasing_id())
     firsts = tagged.groupBy("_file").agg(F.min("_row").alias("_first"))
-    return (
+    numbered = (
         tagged.join(firsts, "_file")
         .withColumn(out, F.col("_row") - F.col("_first") + 1)
         .drop("_row", "_first")
     )
+    return numbered.withColumnRenamed("_file", file_column) if file_column else numbered
 
 
 # -- raw sales files --------------------------------------------------------
 
 
+def landed_sales_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stream delivered sales CSV files from a landing folder.
+
+    Every arrival is dropped into its own sub-folder of ``landing_dir`` (a
+    re-delivered file keeps its name, and the stream source tracks files by
+    path).  Each row carries the delivered file's name, its arrival time
+    (the file's modification time) and its path in ``_file``; line numbers
+    are added per micro-batch with ``with_line_numbers``.
+    """
+    stream = (
+        spark.readStream.schema(RAW_SALES_TEXT)
+        .options(**READ_OPTIONS)
+        .option("header", "true")
+        .option("enforceSchema", "false")
+        .csv(f"{landing_dir.rstrip('/')}/*")
+    )
+    return _restore_empty(stream, RAW_SALES_HEADER).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        *[F.col(h).alias(h.lower()) for h in RAW_SALES_HEADER],
+        F.col("_metadata.file_path").alias("_file"),
+    )
+
+
 def read_raw_sales(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered sales CSV files: nine text columns named by the header."""
     df = read_csv(spark, path, RAW_SALES_TEXT)

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from tillroll.operators.cleaning import invalid_sales, typed_sales, valid_sales
 from tillroll.operators.profit import REPORTS, TOTAL, with_profit
 from tillroll.sources import sales_table
+from tillroll.sources.csv_files import landed_sales_stream, with_line_numbers
 from tillroll.sources.tables import widen
 from tillroll.streaming.batches import batch_tag, others, read_batches, run_token, write_batch
 
@@ -66,6 +67,8 @@ class SalesFileBatch:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         tag = batch_tag(self.token, epoch_id)
+        if "line_no" not in batch.columns:
+            batch = with_line_numbers(batch, "line_no", "_file").drop("_file")
         batch = widen(batch).persist(StorageLevel.MEMORY_AND_DISK)
         newest = batch.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
         loaded = (
@@ -100,8 +103,9 @@ class SalesFileBatch:
 
 def start_sales_file_ingest(lines: DataFrame, table: str, quarantine: str, log: str, checkpoint: str):
     """Ingest a stream of raw sales lines (file_name, arrived_at, line_no and
-    the nine text columns) into the incremental sales table; returns the
-    query, which stops once everything available is loaded."""
+    the nine text columns, or ``_file`` in place of line_no) into the
+    incremental sales table; returns the query, which stops once everything
+    available is loaded."""
     handler = SalesFileBatch(table, quarantine, log, run_token(checkpoint))
     return (
         lines.writeStream.foreachBatch(handler)
@@ -145,3 +149,16 @@ def running_profit_report(spark: SparkSession, partials: str, report: str) -> Da
     return with_profit(sums, sp, cp, profit).orderBy("date", key)
 
 
+
+
+def ingest_arrived_files(
+    spark: SparkSession, landing_dir: str, table: str, quarantine: str, log: str, checkpoint: str, initial=None
+):
+    """Ingest every file that has arrived in ``landing_dir`` since the last
+    run, exactly once, into the incremental sales table (created with
+    ``initial`` rows if missing).  Run it after each delivery, or on a
+    schedule; the checkpoint makes a rerun skip files already ingested."""
+    sales_table.create_loaded_sales_table(spark, table, initial)
+    query = start_sales_file_ingest(landed_sales_stream(spark, landing_dir), table, quarantine, log, checkpoint)
+    query.awaitTermination()
+    return sales_table.read_loaded_sales(spark, table)

@@ -19,12 +19,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when the session names none: set ``spark.checkpoint.dir`` (or call
     ``SparkContext.setCheckpointDir``) to a folder on shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        root = None
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
