@@ -85,3 +85,16 @@ def test_both_reports_share_one_scan(spark, sf_small):
 def test_model_plan_has_no_python_rows(spark, sf_small):
     plan = physical_plan(model.next_month_return_model(spark, sf_small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_ingest_reads_only_the_batch_id_range(spark, sf_small):
+    from tillroll.sources.tables import read_table
+    from tillroll.streaming import transaction_ingest as ingest
+    from tillroll.workspace import new_run_folder
+
+    root = new_run_folder(spark, "pushdown")
+    ingest.create_transaction_table(spark, f"{root}/t", read_table(spark, sf_small, "purchase_transactions"))
+    handler = ingest.IngestBatch(f"{root}/t", f"{root}/q", "tok")
+    plan = physical_plan(handler.stored_ids(spark, "tok-0000000001", 100, 200))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(transaction_id,100\)", plan)
+    assert re.search(r"PartitionFilters: \[[^\]]*tok-0000000001", plan)

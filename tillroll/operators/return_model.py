@@ -122,7 +122,10 @@ def score_latest(fitted: ReturnModel, examples: DataFrame) -> DataFrame:
     )
 
 
-def next_month_return_scores(tx: DataFrame) -> DataFrame:
-    """Train on past months and score the latest month's customers."""
-    examples = monthly_examples(tx).persist()
+def next_month_return_scores(examples: DataFrame) -> DataFrame:
+    """Train on past months and score the latest month's customers.
+
+    ``examples`` should be a stored table (see ``monthly_examples``): the
+    optimizer reads it many times.
+    """
     return score_latest(train(examples), examples)

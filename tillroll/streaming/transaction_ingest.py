@@ -95,9 +95,31 @@ class IngestBatch:
 
     def _quarantine(self, spark: SparkSession, parsed: DataFrame, tag: str) -> None:
         bad = parsed.filter(F.col("reason").isNotNull()).select(*RECORD_KEY, F.col("text").alias("value"), "reason")
-        seen = others(read_batches(spark, self.quarantine, QUARANTINE), tag).select("kafka_partition", "kafka_offset")
+        # Records quarantined before (by a replay of the same offsets) are
+        # skipped; only the batch's offset range of the quarantine is read.
+        bounds = bad.agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")).first()
+        if bounds is None or bounds.lo is None:
+            write_batch(bad, self.quarantine, tag)
+            return
+        seen = (
+            others(read_batches(spark, self.quarantine, QUARANTINE), tag)
+            .filter(F.col("kafka_offset").between(bounds.lo, bounds.hi))
+            .select("kafka_partition", "kafka_offset")
+        )
         write_batch(bad.join(seen, ["kafka_partition", "kafka_offset"], "left_anti"), self.quarantine, tag)
 
+    def stored_ids(self, spark: SparkSession, tag: str, lo: int, hi: int) -> DataFrame:
+        """Ids already in the target between ``lo`` and ``hi``, other batches only.
+
+        The range reaches the Parquet scan as pushed filters, so files and
+        row groups outside it are skipped.
+        """
+        return (
+            others(read_batches(spark, self.target, TRANSACTIONS), tag)
+            .filter(F.col("transaction_id").between(lo, hi))
+            .select("transaction_id")
+        )
+
     def _store(self, spark: SparkSession, parsed: DataFrame, tag: str) -> None:
         decoded = parsed.filter(F.col("reason").isNull()).select(*RECORD_KEY, *MESSAGE_FIELDS)
         firsts = first_arrivals(decoded)
@@ -105,11 +127,7 @@ class IngestBatch:
         if bounds is None or bounds.lo is None:
             write_batch(firsts, self.target, tag)
             return
-        stored = (
-            others(read_batches(spark, self.target, TRANSACTIONS), tag)
-            .filter(F.col("transaction_id").between(bounds.lo, bounds.hi))
-            .select("transaction_id")
-        )
+        stored = self.stored_ids(spark, tag, bounds.lo, bounds.hi)
         if self.on_duplicate == "fail":
             repeated = decoded.groupBy("transaction_id").count().filter(F.col("count") > 1).limit(1).count()
             known = firsts.join(stored, "transaction_id", "left_semi").limit(1).count()
