@@ -88,7 +88,7 @@ def test_edge_cases_by_hand(spark):
 
 
 def test_window_form_equals_join_form(spark, sf_medium):
-    """The look-ahead window gives the same pairs as the reference self-join."""
+    """The look-ahead window gives the same pairs as the self-join on next month."""
     tx = P.purchases(spark, sf_medium)
     months = R.customer_months(tx).select("customer_id", "month")
     a, b = months.alias("a"), months.alias("b")
