@@ -30,13 +30,9 @@ LINE_KEY = ["file_name", "arrived_at", "line_no"]
 INVALID_LINE_MESSAGE = "invalid sales line"
 
 
-def clean_store_locations(raw: DataFrame, key: list[str] = LINE_KEY) -> DataFrame:
-    """Raw and cleaned location of every line."""
-    return raw.select(
-        *key,
-        F.col("store_location").alias("store_location_raw"),
-        clean_location("store_location").alias("store_location"),
-    )
+def clean_store_locations(raw: DataFrame, key: list[str] = LINE_KEY, column: str = "store_location") -> DataFrame:
+    """Raw and cleaned location of every line (``<column>_raw`` and ``<column>``)."""
+    return raw.select(*key, F.col(column).alias(f"{column}_raw"), clean_location(column).alias(column))
 
 
 def extract_product_ids(raw: DataFrame, key: list[str] = LINE_KEY) -> DataFrame:
@@ -47,9 +43,9 @@ def extract_product_ids(raw: DataFrame, key: list[str] = LINE_KEY) -> DataFrame:
     )
 
 
-def parse_money_amounts(raw: DataFrame, key: list[str] = LINE_KEY) -> DataFrame:
-    """The four dollar amounts of every line as exact decimal(18,2)."""
-    return raw.select(*key, *[money(c).alias(c) for c in MONEY_COLUMNS])
+def parse_money_amounts(raw: DataFrame, key: list[str] = LINE_KEY, columns: list[str] = MONEY_COLUMNS) -> DataFrame:
+    """The dollar amount columns of every line as exact decimal(18,2)."""
+    return raw.select(*key, *[money(c).alias(c) for c in columns])
 
 
 def _typed_columns() -> dict[str, Column]:
