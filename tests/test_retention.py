@@ -27,6 +27,7 @@ CASES = [
     (P.repeat_buyer_counts, P.REPEAT_BUYER_COUNTS_SQL, False),
     (P.repurchase_rate, P.REPURCHASE_RATE_SQL, True),
     (P.retention_metrics_refresh, P.RETENTION_METRICS_LONG_SQL, False),
+    (P.cohort_revenue, P.COHORT_REVENUE_SQL, True),
 ]
 
 

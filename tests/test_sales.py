@@ -26,6 +26,7 @@ CASES = [
     (S.raw_sales_csv_roundtrip, S.RAW_SALES_CSV_ROUNDTRIP_SQL, False),
     (S.location_daily_profit, S.LOCATION_DAILY_PROFIT_SQL, True),
     (S.store_daily_profit, S.STORE_DAILY_PROFIT_SQL, True),
+    (S.category_daily_profit, S.CATEGORY_DAILY_PROFIT_SQL, True),
     (S.ranked_location_profit, S.RANKED_LOCATION_PROFIT_SQL, True),
     (S.ranked_store_profit, S.RANKED_STORE_PROFIT_SQL, True),
     (S.profit_report_preview, S.PROFIT_REPORT_PREVIEW_SQL, False),

@@ -139,3 +139,15 @@ def profit_report_preview(sales: DataFrame, n: int = 5) -> DataFrame:
     return numbered.select(
         "report", F.col("position").cast("int").alias("position"), "date", "group_key", "total_sp", "total_cp", "profit"
     )
+
+
+def category_profit(sales: DataFrame) -> DataFrame:
+    """Revenue, cost and profit per (date, product_category), in key order.
+
+    The same exact sums as the location and store reports, by the product
+    category that the sales table stores.
+    """
+    totals = sales.groupBy("date", "product_category").agg(
+        F.sum("sp").cast(TOTAL).alias("cat_sp"), F.sum("cp").cast(TOTAL).alias("cat_cp")
+    )
+    return sort_report(with_profit(totals, "cat_sp", "cat_cp", "cat_profit"), ["date", "product_category"])

@@ -318,3 +318,36 @@ def long_form(mom: DataFrame, cohorts: DataFrame, repurchase: DataFrame) -> Data
             )
         )
     )
+
+
+def cohort_revenue(tx: DataFrame) -> DataFrame:
+    """Spend of each first-purchase cohort in each month it bought in.
+
+    Cohorts are as in ``cohort_retention``.  ``revenue`` sums the amounts of
+    the cohort's purchases in the month (null amounts add nothing), and
+    ``revenue_per_member`` divides it by the cohort size, rounded half up to
+    cents.  Purchases are reduced to (customer, month) first, so a customer
+    who buys very often costs one row per month.
+    """
+    known = tx.filter(F.col("customer_id").isNotNull())
+    spend = known.groupBy("customer_id", month_start("transaction_date").alias("month")).agg(
+        F.sum("amount").alias("spend")
+    )
+    labelled = spend.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id"))).filter(
+        F.col("cohort").isNotNull()
+    )
+    cells = labelled.groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("spend").alias("revenue")
+    )
+    own_month = F.when(F.col("month") == F.col("cohort"), F.col("customers"))
+    sized = cells.withColumn("cohort_size", F.max(own_month).over(Window.partitionBy("cohort")))
+    per_member = F.round(F.col("revenue") / F.col("cohort_size"), 2).cast("decimal(20,2)")
+    return sized.select(
+        "cohort",
+        "month",
+        month_label("cohort").alias("cohort_month"),
+        month_label("month").alias("transaction_month"),
+        "cohort_size",
+        F.col("revenue").cast("decimal(20,2)").alias("revenue"),
+        per_member.alias("revenue_per_member"),
+    ).orderBy("cohort", F.col("month").asc_nulls_first()).drop("cohort", "month")

@@ -70,6 +70,10 @@ def repurchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.repurchase_rate(purchases(spark, tables_dir))
 
 
+def cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.cohort_revenue(purchases(spark, tables_dir))
+
+
 def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.approx_monthly_active_customers(purchases(spark, tables_dir))
 
@@ -213,3 +217,22 @@ UNION ALL
 SELECT 'repurchase_rate', NULL, month, NULL, repurchase_rate
 FROM ({REPURCHASE_RATE_SQL}) q
 """
+
+COHORT_REVENUE_SQL = f"""
+WITH c AS ({ASSIGN_COHORTS_SQL}),
+s AS ({COHORT_SIZES_SQL}),
+cells AS (
+  SELECT c.cohort_month, c.transaction_month, SUM(t.amount) AS revenue
+  FROM c JOIN purchase_transactions t ON c.transaction_id = t.transaction_id
+  WHERE c.cohort_month IS NOT NULL
+  GROUP BY c.cohort_month, c.transaction_month)
+SELECT cohort_month, transaction_month, cohort_size, revenue,
+       CAST(CAST(CASE WHEN rc >= 0 THEN (2 * rc + cohort_size) // (2 * cohort_size)
+                      ELSE -((2 * (-rc) + cohort_size) // (2 * cohort_size)) END AS DECIMAL(22,0)) * 0.01
+            AS DECIMAL(20,2)) AS revenue_per_member
+FROM (
+  SELECT cells.cohort_month, cells.transaction_month, s.cohort_size,
+         CAST(cells.revenue AS DECIMAL(20,2)) AS revenue, CAST(cells.revenue * 100 AS BIGINT) AS rc
+  FROM cells JOIN s ON cells.cohort_month = s.cohort_month) x
+ORDER BY cohort_month, transaction_month NULLS FIRST
+"""

@@ -114,6 +114,10 @@ def store_daily_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.store_profit(loaded_sales(spark, tables_dir))
 
 
+def category_daily_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.category_profit(loaded_sales(spark, tables_dir))
+
+
 def ranked_location_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.ranked_location_profit(loaded_sales(spark, tables_dir))
 
@@ -427,3 +431,10 @@ FROM (
   SELECT 'store', date, store_id, CAST(ROUND(SUM(sp) - SUM(cp), 2) AS DECIMAL(29,2))
   FROM loaded_store_sales GROUP BY date, store_id) e
 """
+
+CATEGORY_DAILY_PROFIT_SQL = """
+SELECT date, product_category, CAST(SUM(sp) AS DECIMAL(28,2)) AS cat_sp, CAST(SUM(cp) AS DECIMAL(28,2)) AS cat_cp,
+       CAST(SUM(sp) - SUM(cp) AS DECIMAL(29,2)) AS cat_profit
+FROM loaded_store_sales GROUP BY date, product_category
+ORDER BY date NULLS FIRST, product_category NULLS FIRST
+"""
