@@ -110,12 +110,12 @@ FROM f
 """
 
 DECODE_TRANSACTION_MESSAGES_SQL = f"""
-SELECT kafka_partition, kafka_offset, kafka_timestamp, transaction_id, customer_id, transaction_date, amount
+SELECT kafka_partition, kafka_offset, CAST(kafka_timestamp AS TIMESTAMP) AS kafka_timestamp, transaction_id, customer_id, transaction_date, amount
 FROM ({PARSED_MESSAGES_SQL}) p WHERE reason IS NULL
 """
 
 QUARANTINE_BAD_MESSAGES_SQL = f"""
-SELECT kafka_partition, kafka_offset, kafka_timestamp, text AS value, reason
+SELECT kafka_partition, kafka_offset, CAST(kafka_timestamp AS TIMESTAMP) AS kafka_timestamp, text AS value, reason
 FROM ({PARSED_MESSAGES_SQL}) p WHERE reason IS NOT NULL
 """
 

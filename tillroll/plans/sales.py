@@ -260,13 +260,13 @@ def _sql_date(x: str) -> str:
 
 
 CLEAN_STORE_LOCATIONS_SQL = (
-    "SELECT file_name, arrived_at, line_no, store_location AS store_location_raw, "
+    "SELECT file_name, CAST(arrived_at AS TIMESTAMP) AS arrived_at, line_no, store_location AS store_location_raw, "
     + _sql_location("store_location")
     + " AS store_location FROM raw_store_sales"
 )
 
 EXTRACT_PRODUCT_IDS_SQL = (
-    "SELECT file_name, arrived_at, line_no, product_id_raw, product_id_text, "
+    "SELECT file_name, CAST(arrived_at AS TIMESTAMP) AS arrived_at, line_no, product_id_raw, product_id_text, "
     + _sql_product("product_id_text")
     + " AS product_id FROM (SELECT file_name, arrived_at, line_no, product_id AS product_id_raw, "
     + _sql_digits("product_id")
@@ -274,7 +274,7 @@ EXTRACT_PRODUCT_IDS_SQL = (
 )
 
 PARSE_MONEY_AMOUNTS_SQL = (
-    "SELECT file_name, arrived_at, line_no, "
+    "SELECT file_name, CAST(arrived_at AS TIMESTAMP) AS arrived_at, line_no, "
     + ", ".join(_sql_money(c) + " AS " + c for c in ("mrp", "cp", "discount", "sp"))
     + " FROM raw_store_sales"
 )
@@ -307,20 +307,20 @@ CASE WHEN length(store_id) > 50 THEN 'store_id'
 CHECKED_SALES_SQL = f"SELECT *, {_REASON_SQL} AS reason FROM ({TYPED_SALES_SQL}) t"
 
 CLEAN_STORE_SALES_SQL = f"""
-SELECT file_name, arrived_at, line_no, store_id, store_location, product_category, product_id,
+SELECT file_name, CAST(arrived_at AS TIMESTAMP) AS arrived_at, line_no, store_id, store_location, product_category, product_id,
        mrp, cp, discount, sp, date
 FROM ({CHECKED_SALES_SQL}) c WHERE reason IS NULL
 """
 
 QUARANTINE_BAD_SALES_SQL = f"""
-SELECT file_name, arrived_at, line_no, raw_store_id AS store_id, raw_store_location AS store_location,
+SELECT file_name, CAST(arrived_at AS TIMESTAMP) AS arrived_at, line_no, raw_store_id AS store_id, raw_store_location AS store_location,
        raw_product_category AS product_category, raw_product_id AS product_id, raw_mrp AS mrp,
        raw_cp AS cp, raw_discount AS discount, raw_sp AS sp, raw_date AS date, reason
 FROM ({CHECKED_SALES_SQL}) c WHERE reason IS NOT NULL
 """
 
 SALES_DELIVERY_AUDIT_SQL = f"""
-SELECT c.file_name, c.arrived_at, d.run_date, CAST(COUNT(*) AS BIGINT) AS lines,
+SELECT c.file_name, CAST(c.arrived_at AS TIMESTAMP) AS arrived_at, d.run_date, CAST(COUNT(*) AS BIGINT) AS lines,
        CAST(COUNT(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS valid_lines,
        CAST(COUNT(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS invalid_lines
 FROM ({CHECKED_SALES_SQL}) c
@@ -345,7 +345,8 @@ p AS (
          OR f.cp IS DISTINCT FROM l.cp OR f.discount IS DISTINCT FROM l.discount
          OR f.sp IS DISTINCT FROM l.sp OR f.date IS DISTINCT FROM l.date AS changed
   FROM f FULL JOIN l ON f.file_name = l.file_name AND f.line_no = l.line_no)
-SELECT a.file_name, a.arrivals, a.first_arrival, a.last_arrival,
+SELECT a.file_name, a.arrivals, CAST(a.first_arrival AS TIMESTAMP) AS first_arrival,
+       CAST(a.last_arrival AS TIMESTAMP) AS last_arrival,
        CAST(coalesce((SELECT COUNT(*) FROM p WHERE p.file_name = a.file_name AND p.changed), 0) AS BIGINT)
          AS changed_lines
 FROM a
@@ -364,7 +365,7 @@ UNION ALL
 """
 
 RAW_SALES_CSV_ROUNDTRIP_SQL = """
-SELECT file_name, arrived_at, line_no, store_id, store_location, product_category, product_id,
+SELECT file_name, CAST(arrived_at AS TIMESTAMP) AS arrived_at, line_no, store_id, store_location, product_category, product_id,
        mrp, cp, discount, sp, date
 FROM raw_store_sales
 """
