@@ -139,3 +139,12 @@ def test_landing_folder_ingest_equals_table_stream(spark, sf_small):
     again = sales_ingest.ingest_arrived_files(spark, landing, f"{root}/t", f"{root}/q", f"{root}/log", f"{root}/ck")
     assert again.count() == got.count()
     assert os.path.isdir(landing)
+
+
+def test_fail_mode_stops_on_a_repeated_id(spark, sf_small):
+    records = read_table(spark, sf_small, "purchase_messages")
+    root = new_run_folder(spark, "fail-mode")
+    ingest.create_transaction_table(spark, f"{root}/t", read_table(spark, sf_small, "purchase_transactions"))
+    handler = ingest.IngestBatch(f"{root}/t", f"{root}/q", "tok", on_duplicate="fail")
+    with pytest.raises(ValueError, match="duplicate transaction id"):
+        handler(records, 0)

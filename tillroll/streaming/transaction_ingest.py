@@ -160,3 +160,29 @@ def start_transaction_ingest(
     writer = records.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
+
+
+def kafka_transaction_ingest(
+    spark: SparkSession,
+    servers: str,
+    topic_name: str,
+    target: str,
+    quarantine: str,
+    checkpoint: str,
+    processing_time: str = "30 seconds",
+):
+    """Run the ingest continuously against a Kafka topic; returns the query.
+
+    Needs the Kafka connector on the classpath.  The checkpoint records the
+    consumed offsets, so a restarted job resumes where it stopped.
+    """
+    from tillroll.sources.topic import subscribe_kafka
+
+    return start_transaction_ingest(
+        subscribe_kafka(spark, servers, topic_name),
+        target,
+        quarantine,
+        checkpoint,
+        available_now=False,
+        processing_time=processing_time,
+    )
