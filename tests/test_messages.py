@@ -40,6 +40,7 @@ def _records(spark, payloads):
 
 
 def test_reasons_and_first_arrival_by_hand(spark):
+    # Made-up purchase messages for the test; several are broken on purpose.
     payloads = [
         '{"transaction_id":0,"customer_id":80,"transaction_date":"2024-06-01","amount":54}',
         '{"transaction_id":0,"customer_id":81,"transaction_date":"2024-06-02","amount":9}',
@@ -71,6 +72,7 @@ def test_reasons_and_first_arrival_by_hand(spark):
 
 
 def test_encoding_round_trip_keeps_nulls(spark):
+    # Made-up purchases for the test.
     rows = [(7, None, None, None), (8, 3, dt.date(2024, 2, 29), decimal.Decimal("0.10"))]
     tx = spark.createDataFrame(rows, TRANSACTIONS)
     values = [r.value.decode() for r in M.encode_transactions(tx).collect()]

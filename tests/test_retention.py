@@ -39,6 +39,7 @@ def test_matches_sql(spark, request, which, job, sql, ordered):
 
 
 def _tx(spark):
+    # Made-up purchases for the test.
     d = dt.date.fromisoformat
     rows = [
         (0, 1, d("2023-12-31"), 10),

@@ -49,6 +49,7 @@ def _one_column(spark, values):
 def test_location_cleaning_by_hand(spark):
     from tillroll.functions import clean_location
 
+    # Made-up dirty location texts for the test.
     values = ["New York(", " Miami# ", "\tDenver*\n", "St. Louis", "Winston-Salem", "A & B", "São Paulo!", "a_b", "@#$", None]
     got = [r[0] for r in _one_column(spark, values).select(clean_location("x")).collect()]
     assert got == ["New York", "Miami", "Denver", "St Louis", "WinstonSalem", "A  B", "São Paulo", "a_b", "", None]
@@ -59,6 +60,7 @@ def test_location_cleaning_by_hand(spark):
 def test_product_ids_by_hand(spark):
     from tillroll.functions import first_digit_run, product_number
 
+    # Made-up product id texts for the test.
     values = ["P123x456", "-42", "1.5", "007a", "abc", "99999999999x", "١٢٣", None]
     rows = _one_column(spark, values).select(first_digit_run("x").alias("t")).select("t", product_number("t")).collect()
     assert [tuple(r) for r in rows] == [
@@ -76,6 +78,7 @@ def test_product_ids_by_hand(spark):
 def test_money_by_hand(spark):
     from tillroll.functions import money
 
+    # Made-up dollar amount texts for the test.
     values = ["$31", "-$5.10", "5$", "$$5", "$ 7.5 ", "$1e3", "$1.005", "$1,200.00", "$", "$nan", "$inf", None, "12.34"]
     got = [r[0] for r in _one_column(spark, values).select(money("x")).collect()]
     D = decimal.Decimal
@@ -90,6 +93,7 @@ def _raw(spark, rows):
 
 
 def test_validation_reasons_and_fail_mode(spark):
+    # Made-up sales lines for the test; all but two are broken on purpose.
     good = ("KB1", "Oakmere(", "Toys", "P12", "$1.00", "$0.50", "$0", "$1.00", "2024-01-01")
     rows = [
         good,
