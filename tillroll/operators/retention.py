@@ -76,8 +76,8 @@ def next_month_activity(tx: DataFrame) -> DataFrame:
     )
 
 
-def _retention_counts(tx: DataFrame) -> DataFrame:
-    flagged = with_next_month_flag(customer_months(tx))
+def _retention_counts(months: DataFrame) -> DataFrame:
+    flagged = with_next_month_flag(months)
     return flagged.groupBy("month").agg(
         F.count("customer_id").alias("current_month_customers"),
         F.count(F.when(F.col("retained"), F.lit(1))).alias("retained_customers"),
@@ -90,7 +90,7 @@ def retention_counts(tx: DataFrame) -> DataFrame:
     Only non-null customers are counted; a month of unknown buyers only shows
     0 and 0.  Counts are exact.
     """
-    return _retention_counts(tx).select(
+    return _retention_counts(customer_months(tx)).select(
         month_start_text("month").alias("current_month"),
         "current_month_customers",
         "retained_customers",
@@ -104,7 +104,12 @@ def mom_retention(tx: DataFrame) -> DataFrame:
     decimals; 0.0 for a month without known customers, for the null month
     and for a month followed by a month without purchases.
     """
-    counts = _retention_counts(tx)
+    return mom_retention_of(customer_months(tx))
+
+
+def mom_retention_of(months: DataFrame) -> DataFrame:
+    """``mom_retention`` from the ``customer_months`` reduction."""
+    counts = _retention_counts(months)
     rate = F.when(F.col("month").isNull(), F.lit(0.0)).otherwise(
         percent_half_up("retained_customers", "current_month_customers")
     )
@@ -123,17 +128,17 @@ def first_purchases(tx: DataFrame) -> DataFrame:
     return tx.groupBy("customer_id").agg(F.min("transaction_date").alias("first_purchase_date"))
 
 
-def _known_customer_months(tx: DataFrame) -> DataFrame:
+def _known_customer_months(months: DataFrame) -> DataFrame:
     """Customer-months of known customers, each labelled with its cohort month."""
     by_customer = Window.partitionBy("customer_id")
     return (
-        customer_months(tx)
+        months
         .filter(F.col("customer_id").isNotNull())
         .withColumn("cohort", F.min("month").over(by_customer))
     )
 
 
-def _cohort_cells(tx: DataFrame) -> DataFrame:
+def _cohort_cells(months: DataFrame) -> DataFrame:
     """Distinct members per (cohort, month), with the cohort's size attached.
 
     Every member is active in its own cohort month, so the size of a cohort
@@ -141,7 +146,7 @@ def _cohort_cells(tx: DataFrame) -> DataFrame:
     cells - at most one row per pair of months - not over purchases.
     """
     cells = (
-        _known_customer_months(tx)
+        _known_customer_months(months)
         .filter(F.col("cohort").isNotNull())
         .groupBy("cohort", "month")
         .agg(F.count(F.lit(1)).alias("customers"))
@@ -152,7 +157,7 @@ def _cohort_cells(tx: DataFrame) -> DataFrame:
 
 def cohort_activity(tx: DataFrame) -> DataFrame:
     """Distinct cohort members active per (cohort_month, transaction_month)."""
-    return _cohort_cells(tx).select(
+    return _cohort_cells(customer_months(tx)).select(
         month_label("cohort").alias("cohort_month"),
         month_label("month").alias("transaction_month"),
         "customers",
@@ -167,7 +172,12 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
     Cells without purchases have no row, and a member who skips months counts
     again on return.  Ordered by cohort, then month with the null month first.
     """
-    cells = _cohort_cells(tx)
+    return cohort_retention_of(customer_months(tx))
+
+
+def cohort_retention_of(months: DataFrame) -> DataFrame:
+    """``cohort_retention`` from the ``customer_months`` reduction."""
+    cells = _cohort_cells(months)
     return cells.select(
         "cohort",
         "month",
@@ -229,8 +239,8 @@ def monthly_purchase_counts(tx: DataFrame) -> DataFrame:
     )
 
 
-def _repeat_buyers(tx: DataFrame) -> DataFrame:
-    return customer_months(tx).groupBy("month").agg(
+def _repeat_buyers(months: DataFrame) -> DataFrame:
+    return months.groupBy("month").agg(
         F.count_if(F.col("purchases") >= 2).cast("bigint").alias("repeat_buyers"),
         F.count(F.lit(1)).alias("buyers"),
     )
@@ -241,7 +251,7 @@ def repeat_buyer_counts(tx: DataFrame) -> DataFrame:
 
     All unknown customers of a month count as one buyer.
     """
-    return _repeat_buyers(tx).select(month_label("month").alias("month"), "repeat_buyers", "buyers")
+    return _repeat_buyers(customer_months(tx)).select(month_label("month").alias("month"), "repeat_buyers", "buyers")
 
 
 def repurchase_rate(tx: DataFrame) -> DataFrame:
@@ -249,7 +259,12 @@ def repurchase_rate(tx: DataFrame) -> DataFrame:
 
     Ordered by month with the null month first.
     """
-    counts = _repeat_buyers(tx)
+    return repurchase_rate_of(customer_months(tx))
+
+
+def repurchase_rate_of(months: DataFrame) -> DataFrame:
+    """``repurchase_rate`` from the ``customer_months`` reduction."""
+    counts = _repeat_buyers(months)
     return counts.select(
         "month",
         month_label("month").alias("month_label"),

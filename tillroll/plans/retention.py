@@ -80,12 +80,18 @@ def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> Dat
 
 def publish_retention_metrics(tx: DataFrame, folder: str) -> DataFrame:
     """Write each metric as its own table below ``folder``, replacing the
-    previous version whole, and return the published tables in long form."""
+    previous version whole, and return the published tables in long form.
+
+    The purchases are reduced to customer-months once and stored; all three
+    metrics are computed from that reduction.
+    """
     spark = tx.sparkSession
+    R.customer_months(tx).write.mode("overwrite").parquet(f"{folder}/customer_months")
+    months = spark.read.parquet(f"{folder}/customer_months")
     metrics = {
-        "mom_retention": R.mom_retention(tx),
-        "cohort_retention": R.cohort_retention(tx),
-        "repurchase_rate": R.repurchase_rate(tx),
+        "mom_retention": R.mom_retention_of(months),
+        "cohort_retention": R.cohort_retention_of(months),
+        "repurchase_rate": R.repurchase_rate_of(months),
     }
     for name, df in metrics.items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
