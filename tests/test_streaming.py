@@ -148,3 +148,16 @@ def test_fail_mode_stops_on_a_repeated_id(spark, sf_small):
     handler = ingest.IngestBatch(f"{root}/t", f"{root}/q", "tok", on_duplicate="fail")
     with pytest.raises(ValueError, match="duplicate transaction id"):
         handler(records, 0)
+
+
+def test_file_ingest_quarantine_holds_the_invalid_lines(spark, sf_small):
+    raw = read_table(spark, sf_small, "raw_store_sales")
+    root = new_run_folder(spark, "file-quarantine")
+    sales_ingest.SalesFileBatch(f"{root}/t", f"{root}/q", f"{root}/log", "tok")(raw, 0)
+    from tillroll.operators.cleaning import quarantine_sales
+
+    latest = raw.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    expected = quarantine_sales(raw.join(latest, ["file_name", "arrived_at"], "left_semi"))
+    got = sales_ingest.read_sales_quarantine(spark, f"{root}/q")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0

@@ -58,6 +58,11 @@ PARTIAL_SUMS = T.StructType(
 )
 
 
+def read_sales_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Raw lines the file ingest set aside, with the first failing field."""
+    return read_batches(spark, quarantine, SALES_QUARANTINE).drop("batch")
+
+
 class SalesFileBatch:
     """The ``foreachBatch`` function of the file ingest."""
 
@@ -67,9 +72,13 @@ class SalesFileBatch:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         tag = batch_tag(self.token, epoch_id)
-        if "line_no" not in batch.columns:
+        if "line_no" in batch.columns:
+            batch = widen(batch)
+        else:
+            # Lines of landed CSV files: number them per file.  Each file is
+            # read whole by one task, so the batch is already spread by file.
             batch = with_line_numbers(batch, "line_no", "_file").drop("_file")
-        batch = widen(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         newest = batch.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
         loaded = (
             others(read_batches(spark, self.log, LOADS_LOG), tag)
