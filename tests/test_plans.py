@@ -98,3 +98,27 @@ def test_ingest_reads_only_the_batch_id_range(spark, sf_small):
     plan = physical_plan(handler.stored_ids(spark, "tok-0000000001", 100, 200))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(transaction_id,100\)", plan)
     assert re.search(r"PartitionFilters: \[[^\]]*tok-0000000001", plan)
+
+
+def test_rows_where_equals_filter_and_parses_once(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.cleaning import typed_sales
+    from tillroll.operators.rows import rows_where
+
+    typed = typed_sales(sales.raw_sales(spark, sf_small))
+    kept = rows_where(typed, lambda r: r["reason"].isNull())
+    assert kept.exceptAll(typed.filter(F.col("reason").isNull())).count() == 0
+    assert typed.filter(F.col("reason").isNull()).exceptAll(kept).count() == 0
+    plan = physical_plan(kept)
+    assert plan.count("regexp_replace(") == 1
+
+
+def test_widen_spreads_only_narrow_scans(spark, sf_small):
+    from tillroll.sources.tables import read_table, widen
+
+    narrow = read_table(spark, sf_small, "raw_store_sales")
+    assert narrow.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    assert widen(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    wide = narrow.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert widen(wide) is wide

@@ -87,7 +87,7 @@ def transaction_ingest_restart(spark: SparkSession, tables_dir: str) -> DataFram
     after the rest of the topic has arrived."""
     job = _Ingest(spark, tables_dir, "transaction_ingest_restart")
     checkpoint = f"{job.root}/checkpoint"
-    before = F.col("kafka_timestamp") < F.lit(RESTART_CUTOFF)
+    before = F.coalesce(F.col("kafka_timestamp") < F.lit(RESTART_CUTOFF), F.lit(False))
     job.publish(job.records.filter(before))
     job.catch_up(checkpoint)
     job.publish(job.records.filter(~before))
