@@ -101,7 +101,7 @@ def test_restart_quarantines_each_record_once(spark, odd_dir):
     assert got.count() == expected == got.select("kafka_partition", "kafka_offset").distinct().count()
 
 
-def _land(raw, landing):
+def _land(raw, landing, prefix="arrival"):
     """Drop every arrival of ``raw`` into its own sub-folder as a headed CSV
     file named like the delivered file, with the arrival as its file time."""
     import csv
@@ -113,7 +113,7 @@ def _land(raw, landing):
     for r in raw.orderBy("arrived_at", "line_no").collect():
         arrivals.setdefault((r.file_name, r.arrived_at), []).append([r[c] for c in SALES_COLUMNS])
     for i, ((name, at), lines) in enumerate(sorted(arrivals.items(), key=lambda kv: kv[0][1])):
-        folder = os.path.join(landing, f"arrival-{i:05d}")
+        folder = os.path.join(landing, f"{prefix}-{i:05d}")
         os.makedirs(folder)
         path = os.path.join(folder, name)
         with open(path, "w", newline="", encoding="utf-8") as f:
@@ -161,3 +161,43 @@ def test_file_ingest_quarantine_holds_the_invalid_lines(spark, sf_small):
     got = sales_ingest.read_sales_quarantine(spark, f"{root}/q")
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_landing_ingest_resumes_after_a_stop(spark, sf_small):
+    """Half of the deliveries arrive, the job runs and stops; the rest arrive
+    and the job restarts from its checkpoint."""
+    raw = read_table(spark, sf_small, "raw_store_sales")
+    root = new_run_folder(spark, "landing-restart")
+    landing = root.replace("file:", "") + "/landing"
+    arrivals = sorted(r.arrived_at for r in raw.select("arrived_at").distinct().collect())
+    cut = arrivals[len(arrivals) // 2]
+    _land(raw.filter(F.col("arrived_at") <= cut), landing)
+    args = (spark, landing, f"{root}/t", f"{root}/q", f"{root}/log", f"{root}/ck")
+    first = sales_ingest.ingest_arrived_files(*args, initial=read_table(spark, sf_small, "loaded_store_sales")).count()
+    _land(raw.filter(F.col("arrived_at") > cut), landing, prefix="later")
+    got = sales_ingest.ingest_arrived_files(*args)
+    assert got.count() >= first
+    assert_same_rows(got, duckdb_over(sf_small), P.INGEST_ARRIVED_SALES_FILES_SQL)
+
+
+def test_active_customers_survive_a_restart(spark, odd_dir):
+    tx = read_table(spark, odd_dir, "purchase_transactions")
+    root = new_run_folder(spark, "active-restart")
+    _split_files(tx, f"{root}/source", 4)
+    stream = spark.readStream.schema(TRANSACTIONS).option("maxFilesPerTrigger", 1).parquet(f"{root}/source")
+    # The first run stops after one file; the second resumes from the checkpoint.
+    token = "t"
+    from tillroll.streaming.batches import batch_tag, write_batch
+
+    def one(batch, epoch_id):
+        counts = batch.groupBy("month").agg(F.count("customer_id").alias("new_customers"), F.count(F.lit(1)).alias("new_pairs"))
+        write_batch(counts, f"{root}/counts", batch_tag(token, epoch_id))
+
+    firsts = stream.select("customer_id", F.trunc("transaction_date", "month").alias("month")).dropDuplicates(
+        ["customer_id", "month"]
+    )
+    q = firsts.writeStream.foreachBatch(one).option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    customer_metrics.start_active_customers(stream, f"{root}/counts", f"{root}/ck").awaitTermination()
+    got = customer_metrics.active_customers(spark, f"{root}/counts")
+    assert_same_rows(got, duckdb_over(odd_dir), P.STREAMING_MONTHLY_ACTIVE_CUSTOMERS_SQL)
