@@ -8,6 +8,7 @@ a fresh sub-folder, so reruns never read another run's leftovers.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,8 +17,10 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when the session names none: set ``spark.checkpoint.dir`` (or call
-    ``SparkContext.setCheckpointDir``) to a folder on shared storage.
+    On a cluster it must be named: set ``spark.checkpoint.dir`` (or call
+    ``SparkContext.setCheckpointDir``) to a folder on shared storage,
+    otherwise this raises.  A local-mode session, where driver and executors
+    share one machine, gets a fresh local folder when it names none.
     """
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -25,6 +28,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
