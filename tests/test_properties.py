@@ -102,3 +102,48 @@ def test_profit_reports_equal_sql(spark, rows):
     assert_same_rows(PR.store_profit(sales), con, S.STORE_DAILY_PROFIT_SQL, ordered=True)
     assert_same_rows(PR.ranked_store_profit(sales), con, S.RANKED_STORE_PROFIT_SQL, ordered=True)
     assert_same_rows(PR.profit_reports(sales), con, S.PROFIT_REPORTS_LONG_SQL)
+
+
+# Made-up message payloads for the test: well-formed, oddly written and broken.
+json_number = st.sampled_from(["0", "7", "-3", "12.5", "12.50", "1e2", "1E-2", "007", "99999999999999999999", "1.005", "2.675"])
+json_value = st.one_of(
+    json_number,
+    json_number.map(lambda n: f'"{n}"'),
+    st.sampled_from(['"2024-02-29"', '"2024-02-30"', '"02/29/2024"', '"2023-13-01"', '"x"', "null", "true", "[1]", '{"a": 1}', '""']),
+)
+payload = st.one_of(
+    st.dictionaries(
+        st.sampled_from(["transaction_id", "customer_id", "transaction_date", "amount", "note"]),
+        json_value,
+        max_size=5,
+    ).map(lambda d: "{" + ", ".join(f'"{k}": {v}' for k, v in d.items()) + "}"),
+    st.sampled_from(["", "{", "[]", "null", "42", '"text"', ' {"transaction_id": 1, "customer_id": 2, "transaction_date": "2024-01-01", "amount": 3}\n']),
+)
+
+
+@pytest.mark.slow
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(st.one_of(st.none(), payload), min_size=1, max_size=40))
+def test_message_decoding_equals_sql(spark, values):
+    from tillroll.operators import messages as M
+    from tillroll.plans import messages as MP
+    from tillroll.schemas import TOPIC_RECORD
+
+    t0 = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        ("purchases", i % 3, i, t0 + dt.timedelta(minutes=i), None, None if v is None else v.encode("utf-8"))
+        for i, v in enumerate(values)
+    ]
+    records = spark.createDataFrame(rows, TOPIC_RECORD)
+    arrow = pa.Table.from_pylist(
+        [dict(zip(TOPIC_RECORD.fieldNames(), r)) for r in rows],
+        schema=pa.schema(
+            [("topic", pa.string()), ("kafka_partition", pa.int32()), ("kafka_offset", pa.int64()),
+             ("kafka_timestamp", pa.timestamp("us", tz="UTC")), ("key", pa.binary()), ("value", pa.binary())]
+        ),
+    )
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("purchase_messages", arrow)
+    assert_same_rows(M.decode_transactions(records), con, MP.DECODE_TRANSACTION_MESSAGES_SQL)
+    assert_same_rows(M.quarantine_messages(records), con, MP.QUARANTINE_BAD_MESSAGES_SQL)
