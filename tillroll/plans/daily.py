@@ -36,6 +36,7 @@ from tillroll.sources.snapshots import read_snapshots, snapshot_report
 from tillroll.sources.tables import read_table, widen
 from tillroll.workspace import new_run_folder
 
+
 class DeliveryMissing(RuntimeError):
     """The delivery of a run date did not arrive in time."""
 

@@ -7,7 +7,6 @@ layout) and ``purchase_transactions`` (the keyed purchase table).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import messages as M
 from tillroll.operators import retention as R
