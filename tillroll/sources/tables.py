@@ -36,7 +36,11 @@ def widen(df: DataFrame) -> DataFrame:
     Apply it to a scan: counting the partitions of a plan that contains a
     shuffle would run that shuffle under adaptive execution.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the
+        # scan as it is.
+        return df
+    return df.repartition(target) if partitions < target else df
