@@ -22,10 +22,12 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored purchase table."""
     return read_table(spark, tables_dir, "purchase_transactions")
 
 
 def decode_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid purchase messages of the recorded topic as typed transactions."""
     return M.decode_transactions(topic_records(spark, tables_dir))
 
 
@@ -37,25 +39,30 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first arrival of every transaction id not yet stored."""
     decoded = M.decode_transactions(topic_records(spark, tables_dir))
     return M.new_transactions(decoded, stored_transactions(spark, tables_dir))
 
 
 def conflicting_transaction_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids sent with different payloads, for audit."""
     decoded = M.decode_transactions(topic_records(spark, tables_dir))
     return M.conflicting_payloads(decoded, stored_transactions(spark, tables_dir))
 
 
 def table_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase table with the new transactions of the topic added."""
     decoded = M.decode_transactions(topic_records(spark, tables_dir))
     return M.table_after_ingest(decoded, stored_transactions(spark, tables_dir))
 
 
 def cohort_retention_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort retention over the purchase table after the topic's ingest."""
     return R.cohort_retention(table_after_ingest(spark, tables_dir))
 
 
 def cohort_moves_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose cohort month changes when the topic is ingested."""
     stored = stored_transactions(spark, tables_dir)
     decoded = M.decode_transactions(topic_records(spark, tables_dir))
     return M.cohort_moves(stored, M.new_transactions(decoded, stored))

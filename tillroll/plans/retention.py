@@ -15,66 +15,82 @@ from tillroll.workspace import new_run_folder
 
 
 def purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored purchase table."""
     return read_table(spark, tables_dir, "purchase_transactions")
 
 
 def active_customer_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (customer, month) pairs with a purchase, month as 'yyyy-MM-01'."""
     return R.active_customer_months(purchases(spark, tables_dir))
 
 
 def next_month_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each active customer-month, with the customer id again when the customer also buys next month."""
     return R.next_month_activity(purchases(spark, tables_dir))
 
 
 def retention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the distinct active customers and those who also buy the next month."""
     return R.retention_counts(purchases(spark, tables_dir))
 
 
 def mom_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month retention rate, rounded half up to four decimals, null month first."""
     return R.mom_retention(purchases(spark, tables_dir))
 
 
 def first_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's earliest non-null purchase date."""
     return R.first_purchases(purchases(spark, tables_dir))
 
 
 def assign_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase of a known customer with its cohort month and purchase month."""
     return R.assign_cohorts(purchases(spark, tables_dir))
 
 
 def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct known customers per cohort month."""
     return R.cohort_sizes(purchases(spark, tables_dir))
 
 
 def attach_cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled purchases of known cohorts with their cohort's size."""
     return R.attach_cohort_sizes(purchases(spark, tables_dir))
 
 
 def cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cohort members active per (cohort month, purchase month)."""
     return R.cohort_activity(purchases(spark, tables_dir))
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort members active per month and their share of the cohort."""
     return R.cohort_retention(purchases(spark, tables_dir))
 
 
 def monthly_purchase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases per (customer, month), month as 'yyyy-MM'."""
     return R.monthly_purchase_counts(purchases(spark, tables_dir))
 
 
 def repeat_buyer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, buyers with two or more purchases and all buyers."""
     return R.repeat_buyer_counts(purchases(spark, tables_dir))
 
 
 def repurchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of a month's buyers who bought at least twice that month."""
     return R.repurchase_rate(purchases(spark, tables_dir))
 
 
 def cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per (cohort month, purchase month) and per cohort member."""
     return R.cohort_revenue(purchases(spark, tables_dir))
 
 
 def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct active customers per month."""
     return R.approx_monthly_active_customers(purchases(spark, tables_dir))
 
 

@@ -27,10 +27,12 @@ def raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivery log of raw sales files."""
     return read_table(spark, tables_dir, "store_deliveries")
 
 
 def loaded_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean sales table as earlier loads left it."""
     return read_table(spark, tables_dir, "loaded_store_sales")
 
 
@@ -38,14 +40,17 @@ def loaded_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_store_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw and cleaned store location of every raw sales line."""
     return C.clean_store_locations(raw_sales(spark, tables_dir))
 
 
 def extract_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw product id, its first run of digits, and the int product id of every line."""
     return C.extract_product_ids(raw_sales(spark, tables_dir))
 
 
 def parse_money_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four dollar amounts of every raw line as exact decimals."""
     return C.parse_money_amounts(raw_sales(spark, tables_dir))
 
 
@@ -64,10 +69,12 @@ def quarantine_bad_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, valid lines and invalid lines of every arrival of a raw file."""
     return D.sales_delivery_audit(raw_sales(spark, tables_dir), deliveries(spark, tables_dir))
 
 
 def redelivered_sales_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files delivered more than once and how many lines changed between copies."""
     return D.redelivered_sales_files(raw_sales(spark, tables_dir), deliveries(spark, tables_dir))
 
 
@@ -107,26 +114,32 @@ def bulk_load_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_daily_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost and profit per (sales date, location) over the sales table."""
     return P.location_profit(loaded_sales(spark, tables_dir))
 
 
 def store_daily_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost and profit per (sales date, store) over the sales table."""
     return P.store_profit(loaded_sales(spark, tables_dir))
 
 
 def category_daily_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost and profit per (sales date, product category) over the sales table."""
     return P.category_profit(loaded_sales(spark, tables_dir))
 
 
 def ranked_location_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit per (sales date, location), rounded to cents, highest first."""
     return P.ranked_location_profit(loaded_sales(spark, tables_dir))
 
 
 def ranked_store_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit per (sales date, store), rounded to cents, highest first."""
     return P.ranked_store_profit(loaded_sales(spark, tables_dir))
 
 
 def profit_report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five rows of each daily profit report, in key order."""
     return P.profit_report_preview(loaded_sales(spark, tables_dir))
 
 

@@ -131,6 +131,7 @@ def read_current_metrics(spark: SparkSession, metrics: str) -> DataFrame:
 
 
 def streaming_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active customers per month, kept by a stream over the purchase table."""
     root = new_run_folder(spark, "running_active_customers")
     stream = table_stream(spark, table_path(tables_dir, "purchase_transactions"), TRANSACTIONS)
     customer_metrics.start_active_customers(stream, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
@@ -138,6 +139,7 @@ def streaming_monthly_active_customers(spark: SparkSession, tables_dir: str) ->
 
 
 def streaming_repurchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly repurchase rate, kept by a stream over the purchase table."""
     root = new_run_folder(spark, "running_repurchase")
     stream = table_stream(spark, table_path(tables_dir, "purchase_transactions"), TRANSACTIONS)
     customer_metrics.start_month_counts(stream, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
@@ -152,10 +154,12 @@ def _running_profit(spark: SparkSession, tables_dir: str, report: str) -> DataFr
 
 
 def streaming_location_daily_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily profit per location, kept by a stream over the raw sales lines."""
     return _running_profit(spark, tables_dir, "location")
 
 
 def streaming_store_daily_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily profit per store, kept by a stream over the raw sales lines."""
     return _running_profit(spark, tables_dir, "store")
 
 
