@@ -79,3 +79,9 @@ def test_encoding_round_trip_keeps_nulls(spark):
     assert '"customer_id":null' in values[0] and '"amount":null' in values[0]
     back = M.decode_transactions(M.encode_transactions(tx), keep=[])
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
+
+
+def test_fail_mode_stops_at_a_bad_message(spark, sf_small):
+    records = P.topic_records(spark, sf_small)
+    with pytest.raises(Exception, match="invalid purchase message"):
+        M.decode_transactions(records, on_error="fail").collect()

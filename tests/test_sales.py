@@ -150,3 +150,13 @@ def test_csv_rejects_reordered_header(spark):
     df.coalesce(1).write.options(**csv_files.WRITE_OPTIONS).option("header", "true").csv(folder)
     with pytest.raises(Exception):
         csv_files.read_raw_sales(spark, folder).collect()
+
+
+def test_quarantine_mode_writes_and_keeps_valid(spark, sf_small):
+    from tillroll.workspace import new_run_folder
+
+    raw = S.raw_sales(spark, sf_small)
+    folder = new_run_folder(spark, "quarantine-mode")
+    valid = C.clean_sales(raw, on_error="quarantine", quarantine_path=folder)
+    assert valid.count() + spark.read.parquet(folder).count() == raw.count()
+    assert valid.count() == C.clean_sales(raw, on_error="drop").count()

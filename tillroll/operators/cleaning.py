@@ -108,19 +108,28 @@ def invalid_sales(typed: DataFrame, keep: list[str] = LINE_KEY) -> DataFrame:
     )
 
 
-def clean_sales(raw: DataFrame, on_error: str = "fail", keep: list[str] = LINE_KEY) -> DataFrame:
+def clean_sales(
+    raw: DataFrame, on_error: str = "fail", keep: list[str] = LINE_KEY, quarantine_path: str | None = None
+) -> DataFrame:
     """Clean and type raw lines, keeping the valid ones.
 
     ``on_error="fail"`` (the default) makes the first invalid line fail the
-    job when the result is computed; the check sits in a filter, so column
-    pruning cannot drop it.  ``on_error="drop"`` keeps only valid lines; use
-    ``quarantine_sales`` to see what was dropped.
+    job when the result is computed; the check is part of the row selection,
+    so column pruning cannot drop it.  ``on_error="drop"`` keeps only valid
+    lines; use ``quarantine_sales`` to see what was dropped.
+    ``on_error="quarantine"`` writes the invalid lines with their reason to
+    ``quarantine_path`` (replacing it) right away and returns the valid ones.
     """
     typed = typed_sales(raw, keep)
     if on_error == "drop":
         return valid_sales(typed, keep)
+    if on_error == "quarantine":
+        if not quarantine_path:
+            raise ValueError("on_error='quarantine' needs a quarantine_path")
+        invalid_sales(typed, keep).write.mode("overwrite").parquet(quarantine_path)
+        return valid_sales(typed, keep)
     if on_error != "fail":
-        raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
+        raise ValueError(f"on_error must be 'fail', 'drop' or 'quarantine', not {on_error!r}")
 
     def keep_or_fail(row: Column) -> Column:
         # The check is part of the row selection, so pruning cannot drop it.

@@ -75,11 +75,25 @@ def parse_messages(records: DataFrame, keep: list[str] = RECORD_KEY) -> DataFram
     )
 
 
-def decode_transactions(records: DataFrame, keep: list[str] = RECORD_KEY) -> DataFrame:
+def decode_transactions(records: DataFrame, keep: list[str] = RECORD_KEY, on_error: str = "drop") -> DataFrame:
     """The valid records as typed transaction rows (exact re-deliveries each
-    give a row)."""
+    give a row).
+
+    ``on_error="drop"`` leaves invalid records out (``quarantine_messages``
+    lists them); ``on_error="fail"`` fails the job at the first invalid
+    record, as a consumer without error handling stops.
+    """
     parsed = parse_messages(records, keep).select(*keep, *MESSAGE_FIELDS, "reason")
-    return rows_where(parsed, lambda r: r["reason"].isNull()).select(*keep, *MESSAGE_FIELDS)
+    if on_error == "drop":
+        return rows_where(parsed, lambda r: r["reason"].isNull()).select(*keep, *MESSAGE_FIELDS)
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+
+    def keep_or_fail(row: Column) -> Column:
+        message = F.concat(F.lit("invalid purchase message: "), row["reason"])
+        return F.when(row["reason"].isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
+
+    return rows_where(parsed, keep_or_fail).select(*keep, *MESSAGE_FIELDS)
 
 
 def quarantine_messages(records: DataFrame, keep: list[str] = RECORD_KEY) -> DataFrame:
