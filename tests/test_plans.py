@@ -95,9 +95,10 @@ def test_ingest_reads_only_the_batch_id_range(spark, sf_small):
     root = new_run_folder(spark, "pushdown")
     ingest.create_transaction_table(spark, f"{root}/t", read_table(spark, sf_small, "purchase_transactions"))
     handler = ingest.IngestBatch(f"{root}/t", f"{root}/q", "tok")
-    plan = physical_plan(handler.stored_ids(spark, "tok-0000000001", 100, 200))
+    plan = physical_plan(handler.stored_ids(spark, "tok-0000000001", [0], 100, 200))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(transaction_id,100\)", plan)
     assert re.search(r"PartitionFilters: \[[^\]]*tok-0000000001", plan)
+    assert re.search(r"PartitionFilters: \[[^\]]*id_range", plan)
 
 
 def test_rows_where_equals_filter_and_parses_once(spark, sf_small):

@@ -4,16 +4,18 @@ Each micro-batch is decoded and validated.  Invalid records go to the
 quarantine table with their reason (each record once, also across retries
 and restarts).  Valid records are reduced to the first arrival of every
 transaction id in the batch, and ids already in the target - from the
-initial table or from earlier batches - are dropped with an anti-join.  That
-anti-join reads only the target's ids inside the batch's id range, which
-Parquet statistics turn into skipped files once the table is large.
-
-The target is a Parquet folder partitioned by ``batch``: ``batch=base`` holds
-the rows the table started with, and every micro-batch writes its own
-partition.  A retried batch overwrites its own partition and excludes it
-from the anti-join, so no id is ever stored twice.  Replaying the topic from
-the earliest offset with a fresh checkpoint adds nothing, because every
-valid id is already in the target.
+initial table or from earlier batches - are dropped with an anti-join.
+
+The target is a Parquet folder partitioned by id range and by batch
+(``id_range=<id div 2^20>/batch=<name>``): ``batch=base`` holds the rows the
+table started with, and every micro-batch writes its own partitions.  The
+anti-join reads only the id ranges the batch touches (partition pruning)
+and, inside them, only the batch's id span (Parquet statistics), so its
+cost follows the batch, not the table - also when a sender restarts from old
+ids.  A retried batch overwrites its own partitions and excludes them from
+the anti-join, so no id is ever stored twice.  Replaying the topic from the
+earliest offset with a fresh checkpoint adds nothing, because every valid
+id is already in the target.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +44,39 @@ QUARANTINE = T.StructType(
 )
 
 
+# Transaction ids per partition of the target.
+ID_RANGE = 1 << 20
+
+TARGET = T.StructType(
+    TRANSACTIONS.fields
+    + [T.StructField("id_range", T.LongType(), True), T.StructField("batch", T.StringType(), True)]
+)
+
+
+def id_range(column: str = "transaction_id") -> Column:
+    """The target partition of an id."""
+    return F.expr(f"`{column}` div {ID_RANGE}")
+
+
+def write_target(rows: DataFrame, target: str, tag: str) -> None:
+    """Write rows as batch ``tag``, replacing that batch's partitions only."""
+    (
+        rows.select(*MESSAGE_FIELDS)
+        .withColumn("id_range", id_range())
+        .withColumn("batch", F.lit(tag))
+        .repartition("id_range")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("id_range", "batch")
+        .parquet(target)
+    )
+
+
+def read_target(spark: SparkSession, target: str) -> DataFrame:
+    """The target with its id_range and batch partition columns."""
+    return spark.read.schema(TARGET).option("basePath", target).parquet(target)
+
+
 def create_transaction_table(spark: SparkSession, target: str, initial: DataFrame | None = None) -> None:
     """Create the keyed purchase table unless it exists, holding ``initial``."""
     try:
@@ -50,12 +85,15 @@ def create_transaction_table(spark: SparkSession, target: str, initial: DataFram
     except AnalysisException:
         pass
     rows = initial if initial is not None else spark.createDataFrame([], TRANSACTIONS)
-    rows.select(*MESSAGE_FIELDS).write.mode("errorifexists").parquet(f"{target}/batch=base")
+    write_target(rows, target, "base")
+    # An empty table still needs its folder, so that readers find it.
+    if initial is None or rows.limit(1).count() == 0:
+        spark.createDataFrame([], TRANSACTIONS).write.mode("overwrite").parquet(f"{target}/id_range=0/batch=base")
 
 
 def read_transaction_table(spark: SparkSession, target: str) -> DataFrame:
     """The purchase table: one row per transaction id."""
-    return read_batches(spark, target, TRANSACTIONS).drop("batch")
+    return read_target(spark, target).drop("id_range", "batch")
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
@@ -108,32 +146,41 @@ class IngestBatch:
         )
         write_batch(bad.join(seen, ["kafka_partition", "kafka_offset"], "left_anti"), self.quarantine, tag)
 
-    def stored_ids(self, spark: SparkSession, tag: str, lo: int, hi: int) -> DataFrame:
-        """Ids already in the target between ``lo`` and ``hi``, other batches only.
-
-        The range reaches the Parquet scan as pushed filters, so files and
-        row groups outside it are skipped.
-        """
+    def stored_ids(self, spark: SparkSession, tag: str, ranges: list[int], lo: int, hi: int) -> DataFrame:
+        """Ids already in the target, other batches only, within the given
+        id ranges (partition pruning) and between ``lo`` and ``hi`` (Parquet
+        statistics)."""
         return (
-            others(read_batches(spark, self.target, TRANSACTIONS), tag)
+            others(read_target(spark, self.target), tag)
+            .filter(F.col("id_range").isin(ranges))
             .filter(F.col("transaction_id").between(lo, hi))
             .select("transaction_id")
         )
 
     def _store(self, spark: SparkSession, parsed: DataFrame, tag: str) -> None:
         decoded = parsed.filter(F.col("reason").isNull()).select(*RECORD_KEY, *MESSAGE_FIELDS)
-        firsts = first_arrivals(decoded)
-        bounds = firsts.agg(F.min("transaction_id").alias("lo"), F.max("transaction_id").alias("hi")).first()
-        if bounds is None or bounds.lo is None:
-            write_batch(firsts, self.target, tag)
+        firsts = first_arrivals(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._store_firsts(spark, decoded, firsts, tag)
+        finally:
+            firsts.unpersist()
+
+    def _store_firsts(self, spark: SparkSession, decoded: DataFrame, firsts: DataFrame, tag: str) -> None:
+        # One row per id range the batch touches: at most ids / 2^20 values.
+        touched = firsts.groupBy(id_range().alias("r")).agg(
+            F.min("transaction_id").alias("lo"), F.max("transaction_id").alias("hi")
+        ).collect()
+        if not touched:
+            write_target(firsts, self.target, tag)
             return
-        stored = self.stored_ids(spark, tag, bounds.lo, bounds.hi)
+        lo, hi = min(r.lo for r in touched), max(r.hi for r in touched)
+        stored = self.stored_ids(spark, tag, [r.r for r in touched], lo, hi)
         if self.on_duplicate == "fail":
             repeated = decoded.groupBy("transaction_id").count().filter(F.col("count") > 1).limit(1).count()
             known = firsts.join(stored, "transaction_id", "left_semi").limit(1).count()
             if repeated or known:
                 raise ValueError("duplicate transaction id in the topic")
-        write_batch(firsts.join(stored, "transaction_id", "left_anti"), self.target, tag)
+        write_target(firsts.join(stored, "transaction_id", "left_anti"), self.target, tag)
 
 
 def start_transaction_ingest(
