@@ -62,7 +62,7 @@ def _purchases(spark, rows):
 
 
 @pytest.mark.slow
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(purchase, min_size=1, max_size=60))
 def test_retention_metrics_equal_sql(spark, rows):
     tx, con = _purchases(spark, rows)
@@ -80,7 +80,7 @@ sale = st.tuples(
 
 
 @pytest.mark.slow
-@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(sale, min_size=1, max_size=40))
 def test_profit_reports_equal_sql(spark, rows):
     def cents(v):
@@ -122,7 +122,7 @@ payload = st.one_of(
 
 
 @pytest.mark.slow
-@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(values=st.lists(st.one_of(st.none(), payload), min_size=1, max_size=40))
 def test_message_decoding_equals_sql(spark, values):
     from tillroll.operators import messages as M

@@ -7,6 +7,7 @@ clean table as earlier loads left it) from a folder of stored tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,8 +87,12 @@ def write_clean_sales_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     write replaces the first) and read it back with the typed schema."""
     folder = new_run_folder(spark, "clean_sales_csv")
     clean = C.clean_sales(raw_sales(spark, tables_dir), on_error="drop").select(*SALES_COLUMNS)
-    csv_files.write_clean_sales(clean, folder)
-    csv_files.write_clean_sales(clean, folder)
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        csv_files.write_clean_sales(clean, folder)
+        csv_files.write_clean_sales(clean, folder)
+    finally:
+        clean.unpersist()
     return csv_files.read_clean_sales(spark, folder)
 
 
@@ -196,9 +201,12 @@ def write_profit_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write both reports twice (the second replaces the first) and read the
     files back."""
     folder = new_run_folder(spark, "profit_reports")
-    long = P.profit_reports(loaded_sales(spark, tables_dir))
-    write_profit_reports(long, folder)
-    write_profit_reports(long, folder)
+    long = P.profit_reports(loaded_sales(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_profit_reports(long, folder)
+        write_profit_reports(long, folder)
+    finally:
+        long.unpersist()
     return read_profit_reports(spark, folder)
 
 
