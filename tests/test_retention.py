@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_over
 from tillroll.operators import retention as R
@@ -129,3 +130,16 @@ def test_rates_within_bounds_and_first_month_full(spark, sf_medium):
     assert all(r.retention_rate == 100.0 for r in cr if r.cohort_month == r.transaction_month)
     mom = P.mom_retention(spark, sf_medium).collect()
     assert all(0 <= r.retention_rate <= 100 for r in mom)
+
+
+def test_publishing_replaces_the_previous_version(spark, sf_small):
+    from tillroll.workspace import new_run_folder
+
+    folder = new_run_folder(spark, "publish-twice")
+    tx = P.purchases(spark, sf_small)
+    P.publish_retention_metrics(tx, folder)
+    smaller = tx.filter(F.col("transaction_date") < F.lit("2024-01-01"))
+    expected = R.retention_metrics_long(smaller)
+    P.publish_retention_metrics(smaller, folder)
+    published = P.read_published_metrics(spark, folder)
+    assert sorted(map(tuple, published.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
