@@ -29,8 +29,9 @@ PAYLOAD = ["customer_id", "transaction_date", "amount"]
 
 def _reason(text: Column, keys: Column, raw: Column) -> Column:
     # The keys function stops at the end of the first JSON value, so text
-    # after the object is caught by requiring the object to close the text.
-    closes = F.regexp_like(text, F.lit(r"\}[\p{IsWhite_Space}]*\z"))
+    # after the object is caught by requiring the object to close the text,
+    # followed only by JSON white space (space, tab, line feed, return).
+    closes = F.regexp_like(text, F.lit(r"\}[ \t\n\r]*\z"))
     is_object = F.coalesce(text.isNotNull() & F.is_valid_utf8(text) & keys.isNotNull() & closes, F.lit(False))
     has_keys = F.coalesce(
         F.array_contains(keys, "transaction_id")
