@@ -27,9 +27,6 @@ WHITE_SPACE_CHARS = (
 # stray punctuation and is deleted.
 LOCATION_JUNK = r"[^\p{L}\p{N}_" + WHITE_SPACE + r"]"
 
-# Leading or trailing white space, anchored to the whole text.
-EDGE_SPACE = r"\A[" + WHITE_SPACE + r"]+|[" + WHITE_SPACE + r"]+\z"
-
 # The first maximal run of Unicode decimal digits.
 DIGIT_RUN = r"\p{Nd}+"
 
