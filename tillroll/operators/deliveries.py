@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import typed_sales
+from tillroll.operators.cleaning import typed_sales, valid_sales
 from tillroll.schemas import SALES_COLUMNS
 
 
@@ -82,3 +82,24 @@ def redelivered_sales_files(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
         "last_arrival",
         F.coalesce("changed_lines", F.lit(0).cast("bigint")).alias("changed_lines"),
     )
+
+
+def late_sales_lines(raw: DataFrame, deliveries: DataFrame, max_days: int = 1) -> DataFrame:
+    """Valid lines of every arrival whose sales date lies more than
+    ``max_days`` days before the arrival's run date.
+
+    Stores are expected to deliver the previous day's sales; older lines
+    land in old days' reports and restate them.  Per arrival: run_date,
+    valid_lines, late_lines, the oldest sales date and the largest lag in
+    days.  Counted per arrival before the join with the delivery log.
+    """
+    lines = valid_sales(typed_sales(raw, ["file_name", "arrived_at"]), ["file_name", "arrived_at"])
+    log = deliveries.select("file_name", "arrived_at", "run_date").dropDuplicates(["file_name", "arrived_at"])
+    dated = lines.select("file_name", "arrived_at", "date").join(log, ["file_name", "arrived_at"], "left")
+    lag = F.datediff("run_date", "date")
+    return dated.groupBy("file_name", "arrived_at", "run_date").agg(
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.count_if(lag > max_days).cast("bigint").alias("late_lines"),
+        F.min("date").alias("oldest_date"),
+        F.max(lag).alias("max_lag_days"),
+    )

@@ -79,6 +79,11 @@ def redelivered_sales_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.redelivered_sales_files(raw_sales(spark, tables_dir), deliveries(spark, tables_dir))
 
 
+def late_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines per arrival dated more than a day before the run date."""
+    return D.late_sales_lines(raw_sales(spark, tables_dir), deliveries(spark, tables_dir))
+
+
 # -- files -------------------------------------------------------------------
 
 
@@ -460,3 +465,15 @@ SELECT date, product_category, CAST(SUM(sp) AS DECIMAL(28,2)) AS cat_sp, CAST(SU
 FROM loaded_store_sales GROUP BY date, product_category
 ORDER BY date NULLS FIRST, product_category NULLS FIRST
 """
+
+LATE_SALES_LINES_SQL = f"""
+SELECT c.file_name, CAST(c.arrived_at AS TIMESTAMP) AS arrived_at, d.run_date,
+       CAST(COUNT(*) AS BIGINT) AS valid_lines,
+       CAST(COUNT(*) FILTER (WHERE d.run_date - c.date > 1) AS BIGINT) AS late_lines,
+       MIN(c.date) AS oldest_date, MAX(CAST(d.run_date - c.date AS INTEGER)) AS max_lag_days
+FROM ({CHECKED_SALES_SQL}) c
+LEFT JOIN (SELECT DISTINCT file_name, arrived_at, run_date FROM store_deliveries) d
+  ON c.file_name = d.file_name AND c.arrived_at = d.arrived_at
+WHERE c.reason IS NULL
+GROUP BY c.file_name, c.arrived_at, d.run_date
+"""
