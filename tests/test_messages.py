@@ -85,3 +85,25 @@ def test_fail_mode_stops_at_a_bad_message(spark, sf_small):
     records = P.topic_records(spark, sf_small)
     with pytest.raises(Exception, match="invalid purchase message"):
         M.decode_transactions(records, on_error="fail").collect()
+
+
+def test_append_lag_against_exact_quartiles(spark, odd_dir):
+    import numpy as np
+
+    decoded = M.decode_transactions(P.topic_records(spark, odd_dir))
+    got = {r.append_month: r for r in M.append_lag(decoded).collect()}
+    lags = {}
+    for r in decoded.filter("transaction_date is not null").select("kafka_timestamp", "transaction_date").collect():
+        month = r.kafka_timestamp.strftime("%Y-%m")
+        lags.setdefault(month, []).append((r.kafka_timestamp.date() - r.transaction_date).days)
+    assert set(got) == set(lags)
+    for month, values in lags.items():
+        values = np.sort(np.array(values))
+        row = got[month]
+        assert row.messages == len(values)
+        assert (row.min_lag_days, row.max_lag_days) == (values[0], values[-1])
+        for q, value in [(0.25, row.p25_lag_days), (0.5, row.median_lag_days), (0.75, row.p75_lag_days)]:
+            # The sketch returns a value whose rank is within 1/10000 of q.
+            rank_lo = np.searchsorted(values, value, side="left") / len(values)
+            rank_hi = np.searchsorted(values, value, side="right") / len(values)
+            assert rank_lo - 1e-4 - 1 / len(values) <= q <= rank_hi + 1e-4 + 1 / len(values)

@@ -175,3 +175,39 @@ def encode_transactions(tx: DataFrame) -> DataFrame:
     nulls written as explicit JSON nulls."""
     body = F.to_json(F.struct(*MESSAGE_FIELDS), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
     return tx.select(F.lit(None).cast("binary").alias("key"), body.cast("binary").alias("value"))
+
+
+def append_lag(decoded: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How long purchases take to reach the topic, per month of append time
+    (append dates are taken in the session time zone).
+
+    For valid messages with a purchase date: the number of messages and the
+    minimum, quartiles and maximum of the days between purchase date and
+    append time.  Quartiles come from ``percentile_approx`` sketches, which
+    stay the same size however many messages a month holds; their rank error
+    is at most ``1 / accuracy``.  Late purchases move customers between
+    cohorts, so this shows how far back dashboards get restated.
+    """
+    dated = decoded.filter(F.col("transaction_date").isNotNull()).select(
+        F.date_format("kafka_timestamp", "yyyy-MM").alias("append_month"),
+        F.datediff(F.to_date("kafka_timestamp"), "transaction_date").alias("lag_days"),
+    )
+    quartiles = F.percentile_approx("lag_days", [0.25, 0.5, 0.75], accuracy)
+    return (
+        dated.groupBy("append_month")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min("lag_days").alias("min_lag_days"),
+            quartiles.alias("q"),
+            F.max("lag_days").alias("max_lag_days"),
+        )
+        .select(
+            "append_month",
+            "messages",
+            "min_lag_days",
+            F.col("q")[0].alias("p25_lag_days"),
+            F.col("q")[1].alias("median_lag_days"),
+            F.col("q")[2].alias("p75_lag_days"),
+            "max_lag_days",
+        )
+    )

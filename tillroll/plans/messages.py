@@ -68,6 +68,11 @@ def cohort_moves_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     return M.cohort_moves(stored, M.new_transactions(decoded, stored))
 
 
+def topic_append_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between purchase date and topic append time, per append month."""
+    return M.append_lag(M.decode_transactions(topic_records(spark, tables_dir)))
+
+
 def publish_transactions_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every stored row as a JSON-lines message, then decode what was
     published."""
