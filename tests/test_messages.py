@@ -19,6 +19,7 @@ CASES = [
     (P.conflicting_transaction_payloads, P.CONFLICTING_TRANSACTION_PAYLOADS_SQL, False),
     (P.cohort_retention_after_ingest, P.COHORT_RETENTION_AFTER_INGEST_SQL, True),
     (P.cohort_moves_after_ingest, P.COHORT_MOVES_AFTER_INGEST_SQL, False),
+    (P.cohort_restatement_impact, P.COHORT_RESTATEMENT_IMPACT_SQL, True),
     (P.publish_transactions_topic, P.PUBLISH_TRANSACTIONS_TOPIC_SQL, False),
 ]
 

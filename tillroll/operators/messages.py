@@ -211,3 +211,34 @@ def append_lag(decoded: DataFrame, accuracy: int = 10000) -> DataFrame:
             "max_lag_days",
         )
     )
+
+
+def cohort_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per cohort month, how many cohort-retention cells an ingest restates.
+
+    ``before`` and ``after`` are cohort retention tables (cohort_month,
+    transaction_month, customers, retention_rate).  A cell changes when it
+    appears or disappears, or its customers or rate differ; a null month is
+    a cell like any other.  Both inputs are small (one row per pair of
+    months), so the full outer join costs nothing.
+    """
+    a = before.select(
+        F.col("cohort_month").alias("a_cohort"), F.col("transaction_month").alias("a_month"),
+        F.struct("customers", "retention_rate").alias("a_cell"),
+    )
+    b = after.select(
+        F.col("cohort_month").alias("b_cohort"), F.col("transaction_month").alias("b_month"),
+        F.struct("customers", "retention_rate").alias("b_cell"),
+    )
+    same_cell = F.col("a_cohort").eqNullSafe(F.col("b_cohort")) & F.col("a_month").eqNullSafe(F.col("b_month"))
+    pairs = a.join(b, same_cell, "full")
+    changed = ~F.coalesce(F.col("a_cell").eqNullSafe(F.col("b_cell")), F.lit(False))
+    return (
+        pairs.groupBy(F.coalesce("b_cohort", "a_cohort").alias("cohort_month"))
+        .agg(
+            F.count("a_cell").alias("cells_before"),
+            F.count("b_cell").alias("cells_after"),
+            F.count_if(changed).cast("bigint").alias("changed_cells"),
+        )
+        .orderBy("cohort_month")
+    )

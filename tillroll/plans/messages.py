@@ -61,6 +61,13 @@ def cohort_retention_after_ingest(spark: SparkSession, tables_dir: str) -> DataF
     return R.cohort_retention(table_after_ingest(spark, tables_dir))
 
 
+def cohort_restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort month, the cohort-retention cells the topic's ingest restates."""
+    stored = stored_transactions(spark, tables_dir)
+    decoded = M.decode_transactions(topic_records(spark, tables_dir))
+    return M.cohort_restatement(R.cohort_retention(stored), R.cohort_retention(M.table_after_ingest(decoded, stored)))
+
+
 def cohort_moves_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers whose cohort month changes when the topic is ingested."""
     stored = stored_transactions(spark, tables_dir)
@@ -179,3 +186,18 @@ SELECT transaction_id, customer_id, transaction_date, amount FROM purchase_trans
 COHORT_RETENTION_AFTER_INGEST_SQL = (
     f"WITH purchase_transactions AS ({TABLE_AFTER_INGEST_SQL}) {COHORT_RETENTION_SQL}"
 )
+
+COHORT_RESTATEMENT_IMPACT_SQL = f"""
+WITH b AS ({COHORT_RETENTION_SQL}),
+a AS (WITH purchase_transactions AS ({TABLE_AFTER_INGEST_SQL}) {COHORT_RETENTION_SQL})
+SELECT coalesce(a.cohort_month, b.cohort_month) AS cohort_month,
+       CAST(COUNT(b.cohort_month) AS BIGINT) AS cells_before,
+       CAST(COUNT(a.cohort_month) AS BIGINT) AS cells_after,
+       CAST(COUNT(*) FILTER (WHERE a.cohort_month IS NULL OR b.cohort_month IS NULL
+                              OR a.customers <> b.customers OR a.retention_rate <> b.retention_rate)
+            AS BIGINT) AS changed_cells
+FROM b FULL JOIN a
+  ON a.cohort_month = b.cohort_month AND a.transaction_month IS NOT DISTINCT FROM b.transaction_month
+GROUP BY coalesce(a.cohort_month, b.cohort_month)
+ORDER BY cohort_month
+"""
