@@ -103,3 +103,24 @@ def late_sales_lines(raw: DataFrame, deliveries: DataFrame, max_days: int = 1) -
         F.min("date").alias("oldest_date"),
         F.max(lag).alias("max_lag_days"),
     )
+
+
+def store_location_variants(raw: DataFrame) -> DataFrame:
+    """Stores whose valid lines carry more than one cleaned location text.
+
+    Cleaning keeps case and inner spelling, so a store can appear under
+    'Oakmere' and 'OAKMERE'; the location report then splits it.  Per store:
+    the number of variants, the variants in byte order, and its valid lines.
+    The variant sets are built by partial aggregation, so a store with a
+    tenth of all lines still adds only its few distinct texts per task.
+    """
+    lines = valid_sales(typed_sales(raw, []), [])
+    return (
+        lines.groupBy("store_id")
+        .agg(
+            F.count_distinct("store_location").alias("location_variants"),
+            F.sort_array(F.collect_set("store_location")).alias("locations"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+        .filter(F.col("location_variants") >= 2)
+    )

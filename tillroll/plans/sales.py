@@ -84,6 +84,11 @@ def late_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.late_sales_lines(raw_sales(spark, tables_dir), deliveries(spark, tables_dir))
 
 
+def store_location_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores whose valid lines carry more than one cleaned location text."""
+    return D.store_location_variants(raw_sales(spark, tables_dir))
+
+
 # -- files -------------------------------------------------------------------
 
 
@@ -477,3 +482,11 @@ LEFT JOIN (SELECT DISTINCT file_name, arrived_at, run_date FROM store_deliveries
 WHERE c.reason IS NULL
 GROUP BY c.file_name, c.arrived_at, d.run_date
 """
+
+STORE_LOCATION_VARIANTS_SQL = f"""
+SELECT store_id, CAST(COUNT(DISTINCT store_location) AS BIGINT) AS location_variants,
+       list_sort(list(DISTINCT store_location)) AS locations, CAST(COUNT(*) AS BIGINT) AS lines
+FROM ({CLEAN_STORE_SALES_SQL}) c
+GROUP BY store_id
+HAVING COUNT(DISTINCT store_location) >= 2
+"""
