@@ -44,14 +44,17 @@ def _least_in_windows(x: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (n - width)], x[n - width :])
 
 
-def phrases(data: np.ndarray, offsets: np.ndarray, width: int):
-    """First byte, number of windows, trigger and fingerprint of every phrase."""
+def phrases(data: np.ndarray, offsets: np.ndarray, width: int, inner: int = TRIGGER, codes=text.byte_codes):
+    """First unit, number of windows, trigger and fingerprint of every phrase.
+
+    data holds the units of all texts, and codes gives 64-bit codes of a part of them.
+    """
     found = [[], [], [], []]
     for low in range(0, max(len(data) - width + 1, 0), _BLOCK):
         part = data[low : low + _BLOCK + width - 1]
-        running = text.sums(text.byte_codes(part))
-        at = np.arange(len(part) - TRIGGER + 1)
-        trigger = _least_in_windows(text.fingerprints(running, at, at + TRIGGER), width - TRIGGER + 1)
+        running = text.sums(codes(part))
+        at = np.arange(len(part) - inner + 1)
+        trigger = _least_in_windows(text.fingerprints(running, at, at + inner), width - inner + 1)
         inside = np.ones(len(trigger), bool)
         a, b = np.searchsorted(offsets, [low + 1, low + len(part)])
         for end in offsets[a:b] - low:  # windows that cross the end of a text
