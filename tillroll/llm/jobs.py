@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, minhash, mixing, quality, repeated_text
+from tillroll.llm import (
+    bpe, language_model, minhash, mixing, near_vectors, neighbours, quality, repeated_text, repeated_words, toxicity,
+)
 from tillroll.sources.tables import read_table
 
 
@@ -67,3 +69,40 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
     mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("passes")).alias("taken"))
+
+
+def repeated_words_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without runs of 50 words of earlier documents."""
+    kept = repeated_words.without_repeated_words(read_table(spark, tables_dir, "documents"), 50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a model of the documents outside fold 1 of 5."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = language_model.score_texts(docs, ~in_fold(5, 1))
+    return scored.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's expected severity, learned from labels outside fold 2 of 4."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~in_fold(4, 2) & F.col("toxic").isNotNull())
+    model = toxicity.fit(docs.join(labels.select("doc_id", "toxic").distinct(), "doc_id"))
+    return toxicity.grade(docs, model).select(
+        "doc_id", in_fold(4, 2).alias("held_out"), F.col("toxic_chance").alias("score"),
+        (F.col("toxic_chance") >= 0.5).cast("int").alias("predicted"), "severity", "grade",
+    )
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with one label and a cosine of 0.98 or more."""
+    return near_vectors.near_vectors(read_table(spark, tables_dir, "embeddings"), 0.98)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors found nearest to every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)

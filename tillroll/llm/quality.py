@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.llm import text
 
@@ -120,8 +121,7 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     Only the text counts, the whole of it; null and empty texts get one common
     score.  Other columns stay, except that one named score is replaced.
     """
-    kept = [f"`{c}`" for c in docs.columns if c != "score"]
-    schema = docs.select(*kept).schema
+    kept = docs.select(*(f"`{c}`" for c in docs.columns if c != "score"))
 
     def scored(batches):
         for batch in batches:
@@ -130,4 +130,4 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 [*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(margin, -60, 60))))], names=[*batch.schema.names, "score"]
             )
 
-    return docs.select(*kept).mapInArrow(scored, schema.add("score", "double"))
+    return kept.mapInArrow(scored, StructType([*kept.schema]).add("score", "double"))

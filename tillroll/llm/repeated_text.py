@@ -17,7 +17,7 @@ slices, one slice of the order to a task:
    by side, and the first document of each decides for all others.
 
 Documents are dealt to shelves by their id.  A shelf sends the keys of its
-phrases, packed and without repeats, and gets one bit back for each.  So a
+phrases, packed and without repeats, and gets one answer back for each.  So a
 phrase that a third of all documents share is one entry for each shelf.
 """
 
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import text
+from tillroll.llm.shelves import answered, distinct, packed, replies, shelf_of, unpacked
 
 TRIGGER = 24
 _NO_ID = np.iinfo(np.int64).max
@@ -83,48 +84,6 @@ def _windows(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, width: in
     return at, prints
 
 
-def _groups(sorted_keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal keys begins."""
-    return np.flatnonzero(np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]])) if len(sorted_keys) else np.zeros(0, np.int64)
-
-
-def _distinct(keys: np.ndarray, *values: np.ndarray):
-    """Distinct keys, the place of each input's key among them, and the least
-    and greatest of the values for each key."""
-    order = np.argsort(keys, kind="stable")
-    first = _groups(keys[order])
-    place = np.empty(len(keys), np.int64)
-    place[order] = np.repeat(np.arange(len(first)), np.diff([*first, len(keys)]))
-    extremes = [f.reduceat(v[order], first) if len(first) else v for v in values for f in (np.minimum, np.maximum)]
-    return keys[order][first], place, *extremes
-
-
-def _packed(shelf: int, buckets: int, order: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """A row for each slice of an ascending order, the columns as packed arrays."""
-    slices = np.searchsorted(order >> np.uint64(32), (np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(buckets))
-    full = np.flatnonzero(np.diff(slices))
-    cut = {k: pa.array([v[slices[i] : slices[i + 1]].tobytes() for i in full], pa.binary()) for k, v in columns.items()}
-    return pa.table({"bucket": pa.array(full, pa.int64()), "shelf": pa.array(np.full(len(full), shelf), pa.int64()), **cut})
-
-
-def _unpacked(table: pa.Table, column: str, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x, kind) for x in table.column(column).to_pylist()]
-
-
-def _replies(answers: pa.Table, step: int) -> np.ndarray:
-    """The answers of one step in the order in which the shelf asked."""
-    table = answers.filter(pa.compute.equal(answers.column("step"), step)).sort_by("bucket")
-    return np.concatenate([np.zeros(0, np.uint8), *_unpacked(table, "answer", np.uint8)])
-
-
-def _answered(asked: pa.Table, step: int, answer: np.ndarray, lengths: list[int]) -> pa.Table:
-    parts = np.split(answer.astype(np.uint8), np.cumsum(lengths)[:-1])
-    return pa.table({
-        "shelf": asked.column("shelf"), "bucket": asked.column("bucket"),
-        "step": pa.array(np.full(len(parts), step), pa.int32()), "answer": pa.array([x.tobytes() for x in parts], pa.binary()),
-    })
-
-
 def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     """Cut from each document what also stands in a document with a smaller id.
 
@@ -143,7 +102,7 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     shelves = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rest: list[Column] = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(shelves)).alias("shelf"),
+        shelf_of("doc_id", shelves),
         F.col("doc_id").cast("long"), "text", F.struct(*(rest or [F.lit(None).cast("int").alias("none")])).alias("other"),
     )
 
@@ -158,25 +117,25 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     def ask_triggers(table: pa.Table) -> pa.Table:
         _, offsets, ids, starts, _, triggers, prints = parsed(table)
-        keys, _, first, last, low, high = _distinct(triggers, owners(ids, offsets, starts), prints)
-        return _packed(
+        keys, _, first, last, low, high = distinct(triggers, owners(ids, offsets, starts), prints)
+        return packed(
             table.column("shelf")[0].as_py(), shelves, keys, keys=keys.astype(np.uint32), prints=low.astype(np.uint32),
             flags=((first < last) + 2 * (low < high)).astype(np.uint8),
         )
 
     def answer_triggers(asked: pa.Table) -> pa.Table:
-        keys = _unpacked(asked, "keys", np.uint32)
-        prints, flags = (np.concatenate(_unpacked(asked, *x)) for x in (("prints", np.uint32), ("flags", np.uint8)))
-        found, place, low, high, _, differ = _distinct(np.concatenate(keys), prints, flags & 2)
-        _, _, _, shared = _distinct(np.concatenate(keys), flags & 1)
+        keys = unpacked(asked, "keys", np.uint32)
+        prints, flags = (np.concatenate(unpacked(asked, *x)) for x in (("prints", np.uint32), ("flags", np.uint8)))
+        found, place, low, high, _, differ = distinct(np.concatenate(keys), prints, flags & 2)
+        _, _, _, shared = distinct(np.concatenate(keys), flags & 1)
         shared = (shared > 0) | (np.bincount(place, minlength=len(found)) > 1)
-        return _answered(asked, 1, (shared + 2 * (shared & ((low < high) | (differ > 0))))[place], [len(k) for k in keys])
+        return answered(asked, 1, (shared + 2 * (shared & ((low < high) | (differ > 0))))[place], [len(k) for k in keys])
 
     def strings(table: pa.Table, answers: pa.Table):
         """First byte, length, fingerprint and document of all strings to compare."""
         data, offsets, ids, starts, counts, triggers, prints = parsed(table)
-        _, place = _distinct(triggers)
-        state = _replies(answers, 1)[place] if len(place) else np.zeros(0, np.uint8)
+        _, place = distinct(triggers)
+        state = replies(answers, 1)[place] if len(place) else np.zeros(0, np.uint8)
         at, each = _windows(data, starts[state == 3], counts[state == 3], width)
         starts = np.concatenate([starts[state == 1], at])
         lengths = np.concatenate([counts[state == 1] + width - 1, np.full(len(at), width)])
@@ -184,19 +143,19 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     def ask_strings(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         *_, prints, owner = strings(table, answers)
-        keys, _, first, _ = _distinct(prints, owner)
-        return _packed(key[0].as_py(), shelves, keys, keys=keys, first=first)
+        keys, _, first, _ = distinct(prints, owner)
+        return packed(key[0].as_py(), shelves, keys, keys=keys, first=first)
 
     def answer_strings(asked: pa.Table) -> pa.Table:
-        keys = _unpacked(asked, "keys", np.uint64)
-        first = np.concatenate(_unpacked(asked, "first", np.int64))
-        _, place, least, _ = _distinct(np.concatenate(keys), first)
-        return _answered(asked, 2, least[place] < first, [len(k) for k in keys])
+        keys = unpacked(asked, "keys", np.uint64)
+        first = np.concatenate(unpacked(asked, "first", np.int64))
+        _, place, least, _ = distinct(np.concatenate(keys), first)
+        return answered(asked, 2, least[place] < first, [len(k) for k in keys])
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         data, offsets, starts, lengths, prints, owner = strings(table, answers)
-        _, place, first, _ = _distinct(prints, owner)
-        repeated = (first[place] < owner) | (_replies(answers, 2)[place] > 0) if len(place) else np.zeros(0, bool)
+        _, place, first, _ = distinct(prints, owner)
+        repeated = (first[place] < owner) | (replies(answers, 2)[place] > 0) if len(place) else np.zeros(0, bool)
         change = np.zeros(len(data) + 1, np.int32)
         np.add.at(change, starts[repeated], 1)
         np.add.at(change, (starts + lengths)[repeated], -1)
@@ -213,15 +172,15 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
             "kept": pa.array(kept, pa.binary()), "other": table.column("other"),
         })
 
-    asked, answered = "bucket long, shelf long, {}", "shelf long, bucket long, step int, answer binary"
+    asked, reply = "bucket long, shelf long, {}", "shelf long, bucket long, step int, answer binary"
     shelf = dealt.repartition(shelves, "shelf").groupBy("shelf")
     triggers = (
         shelf.applyInArrow(ask_triggers, asked.format("keys binary, prints binary, flags binary"))
-        .groupBy("bucket").applyInArrow(answer_triggers, answered)
+        .groupBy("bucket").applyInArrow(answer_triggers, reply)
     )
     repeats = (
         shelf.cogroup(triggers.groupBy("shelf")).applyInArrow(ask_strings, asked.format("keys binary, first binary"))
-        .groupBy("bucket").applyInArrow(answer_strings, answered)
+        .groupBy("bucket").applyInArrow(answer_strings, reply)
     )
     other = dealt.schema["other"].dataType.simpleString()
     return shelf.cogroup(triggers.unionByName(repeats).groupBy("shelf")).applyInArrow(
