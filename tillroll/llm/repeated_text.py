@@ -51,8 +51,15 @@ def phrases(data: np.ndarray, offsets: np.ndarray, width: int, inner: int = TRIG
     data holds the units of all texts, and codes gives 64-bit codes of a part of them.
     """
     found = [[], [], [], []]
-    for low in range(0, max(len(data) - width + 1, 0), _BLOCK):
-        part = data[low : low + _BLOCK + width - 1]
+    # Long texts are cut at fixed distances from their start, so that a text has
+    # the same phrases whatever stands before it.
+    blocks = [
+        (low, min(low + _BLOCK + width - 1, offsets[last]))
+        for first, last in text.text_blocks(offsets, _BLOCK)
+        for low in range(offsets[first], offsets[last] - width + 1, _BLOCK)
+    ]
+    for low, high in blocks:
+        part = data[low:high]
         running = text.sums(codes(part))
         at = np.arange(len(part) - inner + 1)
         trigger = _least_in_windows(text.fingerprints(running, at, at + inner), width - inner + 1)
