@@ -113,13 +113,3 @@ def test_rows_where_equals_filter_and_parses_once(spark, sf_small):
     assert typed.filter(F.col("reason").isNull()).exceptAll(kept).count() == 0
     plan = physical_plan(kept)
     assert plan.count("regexp_replace(") == 1
-
-
-def test_widen_spreads_only_narrow_scans(spark, sf_small):
-    from tillroll.sources.tables import read_table, widen
-
-    narrow = read_table(spark, sf_small, "raw_store_sales")
-    assert narrow.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    assert widen(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = narrow.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert widen(wide) is wide

@@ -85,6 +85,26 @@ def product_number(text: Column | str) -> Column:
     return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
 
 
+def _decimal(text: Column, precision: int, scale: int) -> Column:
+    """A plain decimal number as an exact decimal, null when it does not fit.
+
+    Converting a number such as 1e-100000000 digit by digit takes minutes.
+    Where the exponent outweighs the digits written, the value is zero or does
+    not fit, whatever the digits are.
+    """
+    kind = f"decimal({precision},{scale})"
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
+    # An exponent beyond an int is as extreme as its sign says.
+    extreme = F.when(exponent.startswith("-"), F.lit(-(2**31) + 1)).otherwise(F.lit(2**31 - 1))
+    power = F.when(exponent == "", F.lit(0)).otherwise(F.coalesce(exponent.try_cast("int"), extreme)).cast("long")
+    is_zero = ~text.rlike(r"^[^eE]*[1-9]")
+    reach = F.length(text) + precision
+    return F.when(
+        text.rlike(DECIMAL_NUMBER),
+        F.when(is_zero | (power < -reach), F.lit(0).cast(kind)).when(power <= reach, text.try_cast(kind)),
+    )
+
+
 def money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     """Parse a dollar amount text to an exact decimal, null when unreadable.
 
@@ -93,7 +113,7 @@ def money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     rounded half up to ``scale`` places and is null when it does not fit.
     """
     text = strip_space(F.replace(_col(c), F.lit("$"), F.lit("")))
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast(f"decimal({precision},{scale})"))
+    return _decimal(text, precision, scale)
 
 
 def iso_date(c: Column | str) -> Column:
@@ -111,4 +131,4 @@ def json_integer(c: Column | str) -> Column:
 def json_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """Read the text of a JSON number (bare or quoted) as a rounded decimal."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast(f"decimal({precision},{scale})"))
+    return _decimal(c, precision, scale)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 #: How byte-level BPE splits a text into words before any merge.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: New words after which a task forgets those it has not met since the last time.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def _byte_characters() -> list[str]:

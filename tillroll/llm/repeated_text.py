@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import text
-from tillroll.llm.shelves import answered, distinct, packed, replies, shelf_of, unpacked
+from tillroll.llm.shelves import SHELVES, answered, distinct, packed, replies, shelf_of, unpacked
 
 TRIGGER = 24
 _NO_ID = np.iinfo(np.int64).max
@@ -106,7 +106,8 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     """
     if width < TRIGGER:
         raise ValueError(f"width must be at least {TRIGGER}")
-    shelves = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shelves = SHELVES * buckets
     rest: list[Column] = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     dealt = docs.select(
         shelf_of("doc_id", shelves),
@@ -126,7 +127,7 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
         _, offsets, ids, starts, _, triggers, prints = parsed(table)
         keys, _, first, last, low, high = distinct(triggers, owners(ids, offsets, starts), prints)
         return packed(
-            table.column("shelf")[0].as_py(), shelves, keys, keys=keys.astype(np.uint32), prints=low.astype(np.uint32),
+            table.column("shelf")[0].as_py(), buckets, keys, keys=keys.astype(np.uint32), prints=low.astype(np.uint32),
             flags=((first < last) + 2 * (low < high)).astype(np.uint8),
         )
 
@@ -151,7 +152,7 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     def ask_strings(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         *_, prints, owner = strings(table, answers)
         keys, _, first, _ = distinct(prints, owner)
-        return packed(key[0].as_py(), shelves, keys, keys=keys, first=first)
+        return packed(key[0].as_py(), buckets, keys, keys=keys, first=first)
 
     def answer_strings(asked: pa.Table) -> pa.Table:
         keys = unpacked(asked, "keys", np.uint64)
@@ -166,7 +167,7 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
         change = np.zeros(len(data) + 1, np.int32)
         np.add.at(change, starts[repeated], 1)
         np.add.at(change, (starts + lengths)[repeated], -1)
-        removed = np.cumsum(change[:-1]) > 0
+        removed = np.cumsum(change[:-1], dtype=np.int32) > 0
         spans, kept = [], []
         for a, b in zip(offsets[:-1], offsets[1:]):
             gone = removed[a:b]
@@ -180,7 +181,7 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
         })
 
     asked, reply = "bucket long, shelf long, {}", "shelf long, bucket long, step int, answer binary"
-    shelf = dealt.repartition(shelves, "shelf").groupBy("shelf")
+    shelf = dealt.repartition(buckets, "shelf").groupBy("shelf")
     triggers = (
         shelf.applyInArrow(ask_triggers, asked.format("keys binary, prints binary, flags binary"))
         .groupBy("bucket").applyInArrow(answer_triggers, reply)

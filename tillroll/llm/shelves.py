@@ -15,6 +15,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Shelves for each shuffle partition; more of them need less memory at a time.
+SHELVES = 2
+
+
 def shelf_of(doc_id: str, shelves: int) -> Column:
     """The shelf of a document."""
     return F.pmod(F.xxhash64(doc_id), F.lit(shelves)).alias("shelf")

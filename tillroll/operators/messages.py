@@ -28,11 +28,19 @@ PAYLOAD = ["customer_id", "transaction_date", "amount"]
 
 
 def _reason(text: Column, keys: Column, raw: Column) -> Column:
-    # The keys function stops at the end of the first JSON value, so text
-    # after the object is caught by requiring the object to close the text,
-    # followed only by JSON white space (space, tab, line feed, return).
+    # Spark's JSON functions stop at the end of the first value.  Inside an
+    # array, a second value shows in the length, and text that breaks the
+    # object off shows as a lost last member.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    framed = F.try_parse_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')))
+    strict = F.try_variant_get(framed, "$.end", "int") == 1
+    # An object that repeats a key is valid, but no variant holds it.
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     closes = F.regexp_like(text, F.lit(r"\}[ \t\n\r]*\z"))
-    is_object = F.coalesce(text.isNotNull() & F.is_valid_utf8(text) & keys.isNotNull() & closes, F.lit(False))
+    is_object = F.coalesce(
+        text.isNotNull() & F.is_valid_utf8(text) & keys.isNotNull() & closes & alone & (F.coalesce(strict, F.lit(False)) | repeats),
+        F.lit(False),
+    )
     has_keys = F.coalesce(
         F.array_contains(keys, "transaction_id")
         & F.array_contains(keys, "customer_id")

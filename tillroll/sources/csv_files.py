@@ -149,7 +149,8 @@ def write_raw_sales_files(raw: DataFrame, folder: str) -> None:
 def read_raw_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read files written by ``write_raw_sales_files`` with the all-text
     schema, restoring file_name, arrived_at and line_no."""
-    df = read_csv(spark, folder, RAW_SALES_TEXT)
+    stored = T.StructType([*RAW_SALES_TEXT, T.StructField("file_name", T.StringType()), T.StructField("arrived_us", T.LongType())])
+    df = read_csv(spark, folder, stored)
     df = with_line_numbers(df.select(*[F.col(h).alias(h.lower()) for h in RAW_SALES_HEADER], "file_name", "arrived_us"))
     return df.select(
         "file_name",

@@ -21,26 +21,3 @@ def scan_table(spark: SparkSession, source: str) -> DataFrame:
     if "/" in source or ":" in source:
         return spark.read.parquet(source)
     return spark.table(source)
-
-
-def widen(df: DataFrame) -> DataFrame:
-    """Spread a narrow scan over all cores before CPU-heavy row work.
-
-    A small table stored as one file with one row group is read by a single
-    task; parsing text on it would leave the other cores idle.  When the
-    scan has fewer partitions than the session's default parallelism, the
-    rows are dealt round-robin over that many partitions.  A large table
-    already has at least that many splits and is returned unchanged, so no
-    shuffle is added where the data is big.
-
-    Apply it to a scan: counting the partitions of a plan that contains a
-    shuffle would run that shuffle under adaptive execution.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave the
-        # scan as it is.
-        return df
-    return df.repartition(target) if partitions < target else df

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,24 @@ BATCH = "batch"
 
 
 def run_token(checkpoint: str) -> str:
-    """A short name that stays the same for every restart from ``checkpoint``."""
-    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+    """A random name for the batches of one checkpoint, kept inside its folder.
+
+    It stays the same for every restart from the checkpoint.  When the folder
+    is emptied and used again, the new run gets a new name, so its batches
+    never replace those of the run before.
+    """
+    spark = SparkSession.active()
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/batch-name")
+    store = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not store.exists(path):
+        out = store.create(path, False)
+        out.writeUTF(uuid.uuid4().hex[:12])
+        out.close()
+    stored = store.open(path)
+    try:
+        return stored.readUTF()
+    finally:
+        stored.close()
 
 
 def batch_tag(token: str, epoch_id: int) -> str:
