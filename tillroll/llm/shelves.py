@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 #: Shelves for each shuffle partition; more of them need less memory at a time.
-SHELVES = 2
+SHELVES = 4
 
 
 def shelf_of(doc_id: str, shelves: int) -> Column:
