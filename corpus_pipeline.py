@@ -16,8 +16,17 @@ from tillroll.sources.tables import read_table
 from tillroll.workspace import new_run_folder
 
 
+#: Rows that Spark hands to Python at a time.  Texts are long, and each task
+#: holds a few such batches on either side.
+BATCH_ROWS = "1000"
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier finds more likely bad than good."""
+    """Drop documents that the quality classifier finds more likely bad than good.
+
+    As the first stage, it also sets how many rows go to Python at a time.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     scored = jobs.learned_quality(docs, read_table(spark, tables_dir, "labels"))
     return scored.where("score >= 0.5").select(docs.columns)
 
