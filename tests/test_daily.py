@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows, duckdb_over
 from tillroll.plans import daily as D
 from tillroll.sources import sales_table
 from tillroll.sources.tables import read_table
+from tillroll.streaming.batches import write_batch
 from tillroll.workspace import new_run_folder
 
 CASES = [
@@ -49,6 +50,9 @@ def test_rerun_changes_nothing_and_files_match(spark, sf_small):
 
 def test_missing_delivery_is_reported(spark, sf_small):
     log = read_table(spark, sf_small, "store_deliveries")
+    day = log.agg(F.max("run_date")).first()[0]
+    with pytest.raises(D.DeliveryMissing):
+        D.wait_for_delivery(lambda: log, day, timeout_s=0.0, files=10**6)
     with pytest.raises(D.DeliveryMissing):
         D.wait_for_delivery(lambda: log, dt.date(1999, 1, 1), timeout_s=0.0)
 
@@ -61,9 +65,17 @@ def test_empty_rerun_replaces_snapshot(spark, sf_small):
     real_day = log.agg(F.max("run_date")).first()[0]
     job.run(raw, lambda: log, loaded, real_day)
     empty = spark.createDataFrame([], loaded.schema)
-    sales_table.replace_load(empty, job.table, None)
-    files = D.delivered_files(log, real_day)
-    for row in files.collect():
-        sales_table.replace_load(empty, job.table, row.file_name)
+    for load in (sales_table.INITIAL, real_day.isoformat()):
+        write_batch(empty, f"{job.table}/lines", load)
     job.report(spark, real_day)
     assert job.history(spark).filter(F.col("run_date") == real_day).count() == 0
+
+
+def test_a_log_ahead_of_its_lines_changes_nothing(spark, sf_small):
+    log = read_table(spark, sf_small, "store_deliveries")
+    raw = read_table(spark, sf_small, "raw_store_sales")
+    day = log.agg(F.max("run_date")).first()[0]
+    ahead = log.union(log.withColumn("arrived_at", F.expr("arrived_at + interval 9 days")))
+    job = D.DailyProfit(new_run_folder(spark, "log-ahead"))
+    got = job.run(raw, lambda: ahead, read_table(spark, sf_small, "loaded_store_sales"), day)
+    assert_same_rows(got, duckdb_over(sf_small), D.DAILY_STORE_PROFIT_JOB_SQL)

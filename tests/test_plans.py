@@ -95,10 +95,10 @@ def test_ingest_reads_only_the_batch_id_range(spark, sf_small):
     root = new_run_folder(spark, "pushdown")
     ingest.create_transaction_table(spark, f"{root}/t", read_table(spark, sf_small, "purchase_transactions"))
     handler = ingest.IngestBatch(f"{root}/t", f"{root}/q", "tok")
-    plan = physical_plan(handler.stored_ids(spark, "tok-0000000001", [0], 100, 200))
+    plan = physical_plan(handler.stored_rows(spark, "tok-0000000001", [0], 100, 200))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(transaction_id,100\)", plan)
     assert re.search(r"PartitionFilters: \[[^\]]*tok-0000000001", plan)
-    assert re.search(r"PartitionFilters: \[[^\]]*id_range", plan)
+    assert re.search(r"PartitionFilters: \[[^\]]*id_bucket", plan)
 
 
 def test_rows_where_equals_filter_and_parses_once(spark, sf_small):
@@ -113,3 +113,33 @@ def test_rows_where_equals_filter_and_parses_once(spark, sf_small):
     assert typed.filter(F.col("reason").isNull()).exceptAll(kept).count() == 0
     plan = physical_plan(kept)
     assert plan.count("regexp_replace(") == 1
+
+
+def test_purchases_of_one_dominant_customer_are_split(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    # Two of three purchases are made by customer 0.
+    customer = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 5000)
+    tx = spark.range(0, 300_000, 1, 8).select(
+        F.col("id").alias("transaction_id"), customer.alias("customer_id"),
+        F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 300).cast("int")).alias("transaction_date"),
+    )
+    tx.write.parquet(str(tmp_path / "purchase_transactions.parquet"))
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        for job in (retention.assign_cohorts, retention.attach_cohort_sizes):
+            result = job(spark, str(tmp_path))
+            assert len(result.collect()) == 300_000
+            assert "SortMergeJoin(skew=true)" in physical_plan(result)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

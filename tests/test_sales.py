@@ -27,6 +27,7 @@ CASES = [
     (S.bulk_load_sales, S.BULK_LOAD_SALES_SQL, False),
     (S.raw_sales_csv_roundtrip, S.RAW_SALES_CSV_ROUNDTRIP_SQL, False),
     (S.location_daily_profit, S.LOCATION_DAILY_PROFIT_SQL, True),
+    (S.location_report_by_folded_name, S.LOCATION_REPORT_BY_FOLDED_NAME_SQL, True),
     (S.store_daily_profit, S.STORE_DAILY_PROFIT_SQL, True),
     (S.category_daily_profit, S.CATEGORY_DAILY_PROFIT_SQL, True),
     (S.ranked_location_profit, S.RANKED_LOCATION_PROFIT_SQL, True),
@@ -162,3 +163,23 @@ def test_quarantine_mode_writes_and_keeps_valid(spark, sf_small):
     valid = C.clean_sales(raw, on_error="quarantine", quarantine_path=folder)
     assert valid.count() + spark.read.parquet(folder).count() == raw.count()
     assert valid.count() == C.clean_sales(raw, on_error="drop").count()
+
+
+def test_locations_that_differ_in_case_are_one(spark):
+    from tillroll.operators.profit import folded_location_profit
+
+    # Made-up sales for the test.
+    rows = [("Oakmere", 5, 1), ("OAKMERE", 7, None), ("SÃO LENIRA", 1, 1), ("São Lenira", 2, 1), (None, 3, 1), ("", 4, None)]
+    sales = spark.createDataFrame(rows, "store_location string, sp int, cp int").selectExpr(
+        "date'2024-05-01' as date", "store_location", "cast(sp as decimal(18,2)) sp", "cast(cp as decimal(18,2)) cp"
+    )
+    got = [(r.store_location, r.lc_sp, r.lc_profit) for r in folded_location_profit(sales).collect()]
+    assert got == [(None, 3, 2), ("", 4, None), ("oakmere", 12, 11), ("são lenira", 3, 1)]
+
+
+def test_arrivals_without_a_valid_line_are_audited(spark, sf_small):
+    from tillroll.operators.deliveries import late_sales_lines
+
+    raw = S.raw_sales(spark, sf_small).limit(3).withColumn("date", F.lit("no date"))
+    got = late_sales_lines(raw, S.deliveries(spark, sf_small)).collect()
+    assert got and all((r.valid_lines, r.late_lines, r.oldest_date, r.max_lag_days) == (0, 0, None, None) for r in got)

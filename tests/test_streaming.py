@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_over
@@ -54,18 +55,45 @@ def test_running_metrics_do_not_depend_on_batch_split(spark, odd_dir):
     assert one.count() > 1
 
 
-def test_restart_mid_stream_keeps_running_profit_exact(spark, sf_small):
-    raw = read_table(spark, sf_small, "raw_store_sales")
+def _in_two_runs(table, schema, root, start):
+    """Run ``start`` on the first half of a table's rows, and again from the
+    same checkpoint once the rest has arrived."""
+    half = F.pmod(F.xxhash64(*table.columns), F.lit(2))
+    for part in (0, 1):
+        table.filter(half == part).write.mode("append").parquet(f"{root}/source")
+        stream = table.sparkSession.readStream.schema(schema).parquet(f"{root}/source")
+        start(stream, f"{root}/out", f"{root}/ck").awaitTermination()
+
+
+def test_running_profit_survives_a_restart(spark, sf_small):
     root = new_run_folder(spark, "profit-restart")
-    _split_files(raw, f"{root}/source", 4)
-    ck, partials = f"{root}/ck", f"{root}/partials"
-    # First run sees two files, stops; the second run resumes from the checkpoint.
-    stream = spark.readStream.schema(RAW_STORE_SALES).option("maxFilesPerTrigger", 1).parquet(f"{root}/source")
-    q = stream.writeStream.foreachBatch(sales_ingest.ProfitBatch(partials, "t")).option("checkpointLocation", ck)
-    q.trigger(availableNow=True).start().awaitTermination()
-    sales_ingest.start_running_profit(stream, partials, ck).awaitTermination()
-    got = sales_ingest.running_profit_report(spark, partials, "store")
-    assert_same_rows(got, duckdb_over(sf_small), P.STREAMING_STORE_DAILY_PROFIT_SQL)
+    _in_two_runs(read_table(spark, sf_small, "raw_store_sales"), RAW_STORE_SALES, root, sales_ingest.start_running_profit)
+    for report, sql in (
+        ("store", P.STREAMING_STORE_DAILY_PROFIT_SQL), ("location", P.STREAMING_LOCATION_DAILY_PROFIT_SQL),
+    ):
+        assert_same_rows(sales_ingest.running_profit_report(spark, f"{root}/out", report), duckdb_over(sf_small), sql)
+
+
+def test_running_customer_metrics_survive_a_restart(spark, odd_dir):
+    root = new_run_folder(spark, "customers-restart")
+    tx = read_table(spark, odd_dir, "purchase_transactions")
+    _in_two_runs(tx, TRANSACTIONS, root, customer_metrics.start_month_counts)
+    con = duckdb_over(odd_dir)
+    assert_same_rows(customer_metrics.active_customers(spark, f"{root}/out"), con, P.STREAMING_MONTHLY_ACTIVE_CUSTOMERS_SQL)
+    assert_same_rows(customer_metrics.running_repurchase_rate(spark, f"{root}/out"), con, P.STREAMING_REPURCHASE_RATE_SQL)
+
+
+def test_first_arrival_wins_in_any_batch_order(spark, sf_small):
+    records = read_table(spark, sf_small, "purchase_messages")
+    root = new_run_folder(spark, "batch-order")
+    ingest.create_transaction_table(spark, f"{root}/t", read_table(spark, sf_small, "purchase_transactions"))
+    handler = ingest.IngestBatch(f"{root}/t", f"{root}/q", "tok")
+    third = F.ntile(3).over(Window.orderBy(F.desc("kafka_timestamp"), "kafka_partition", "kafka_offset"))
+    parts = records.withColumn("part", third).persist()
+    for part in (1, 2, 3, 3):
+        handler(parts.filter(F.col("part") == part).drop("part"), min(part, 3))
+    parts.unpersist()
+    assert_same_rows(ingest.read_transaction_table(spark, f"{root}/t"), duckdb_over(sf_small), P.TRANSACTION_STREAM_INGEST_SQL)
 
 
 def test_retried_batch_stores_nothing_twice(spark, sf_small):
@@ -131,12 +159,12 @@ def test_landing_folder_ingest_equals_table_stream(spark, sf_small):
     landing = root.replace("file:", "") + "/landing"
     _land(raw, landing)
     got = sales_ingest.ingest_arrived_files(
-        spark, landing, f"{root}/t", f"{root}/q", f"{root}/log", f"{root}/ck",
+        spark, landing, f"{root}/t", f"{root}/q", f"{root}/ck",
         initial=read_table(spark, sf_small, "loaded_store_sales"),
     )
     assert_same_rows(got, duckdb_over(sf_small), P.INGEST_ARRIVED_SALES_FILES_SQL)
     # A rerun finds nothing new and leaves the table as it is.
-    again = sales_ingest.ingest_arrived_files(spark, landing, f"{root}/t", f"{root}/q", f"{root}/log", f"{root}/ck")
+    again = sales_ingest.ingest_arrived_files(spark, landing, f"{root}/t", f"{root}/q", f"{root}/ck")
     assert again.count() == got.count()
     assert os.path.isdir(landing)
 
@@ -150,17 +178,24 @@ def test_fail_mode_stops_on_a_repeated_id(spark, sf_small):
         handler(records, 0)
 
 
-def test_file_ingest_quarantine_holds_the_invalid_lines(spark, sf_small):
-    raw = read_table(spark, sf_small, "raw_store_sales")
-    root = new_run_folder(spark, "file-quarantine")
-    sales_ingest.SalesFileBatch(f"{root}/t", f"{root}/q", f"{root}/log", "tok")(raw, 0)
+@pytest.mark.parametrize("parts", [1, 3])
+def test_every_invalid_line_is_quarantined_once(spark, sf_small, parts):
+    """Also those of replaced arrivals, and when another run reads all again."""
     from tillroll.operators.cleaning import quarantine_sales
+    from tillroll.sources import sales_table
 
-    latest = raw.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    expected = quarantine_sales(raw.join(latest, ["file_name", "arrived_at"], "left_semi"))
-    got = sales_ingest.read_sales_quarantine(spark, f"{root}/q")
+    raw = read_table(spark, sf_small, "raw_store_sales")
+    root = new_run_folder(spark, "file-quarantine")
+    sales_table.create_loaded_sales_table(spark, f"{root}/t", read_table(spark, sf_small, "loaded_store_sales"))
+    for run in ("one", "two"):
+        handler = sales_ingest.SalesFileBatch(f"{root}/t", f"{root}/q", run)
+        for part in range(parts):
+            handler(raw.filter(F.col("line_no") % parts == part), part)
+    expected = quarantine_sales(raw)
+    got = sales_table.read_sales_quarantine(spark, f"{root}/q")
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+    assert_same_rows(sales_table.read_loaded_sales(spark, f"{root}/t"), duckdb_over(sf_small), P.INGEST_ARRIVED_SALES_FILES_SQL)
 
 
 def test_landing_ingest_resumes_after_a_stop(spark, sf_small):
@@ -172,32 +207,9 @@ def test_landing_ingest_resumes_after_a_stop(spark, sf_small):
     arrivals = sorted(r.arrived_at for r in raw.select("arrived_at").distinct().collect())
     cut = arrivals[len(arrivals) // 2]
     _land(raw.filter(F.col("arrived_at") <= cut), landing)
-    args = (spark, landing, f"{root}/t", f"{root}/q", f"{root}/log", f"{root}/ck")
+    args = (spark, landing, f"{root}/t", f"{root}/q", f"{root}/ck")
     first = sales_ingest.ingest_arrived_files(*args, initial=read_table(spark, sf_small, "loaded_store_sales")).count()
     _land(raw.filter(F.col("arrived_at") > cut), landing, prefix="later")
     got = sales_ingest.ingest_arrived_files(*args)
     assert got.count() >= first
     assert_same_rows(got, duckdb_over(sf_small), P.INGEST_ARRIVED_SALES_FILES_SQL)
-
-
-def test_active_customers_survive_a_restart(spark, odd_dir):
-    tx = read_table(spark, odd_dir, "purchase_transactions")
-    root = new_run_folder(spark, "active-restart")
-    _split_files(tx, f"{root}/source", 4)
-    stream = spark.readStream.schema(TRANSACTIONS).option("maxFilesPerTrigger", 1).parquet(f"{root}/source")
-    # The first run stops after one file; the second resumes from the checkpoint.
-    token = "t"
-    from tillroll.streaming.batches import batch_tag, write_batch
-
-    def one(batch, epoch_id):
-        counts = batch.groupBy("month").agg(F.count("customer_id").alias("new_customers"), F.count(F.lit(1)).alias("new_pairs"))
-        write_batch(counts, f"{root}/counts", batch_tag(token, epoch_id))
-
-    firsts = stream.select("customer_id", F.trunc("transaction_date", "month").alias("month")).dropDuplicates(
-        ["customer_id", "month"]
-    )
-    q = firsts.writeStream.foreachBatch(one).option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start()
-    q.awaitTermination()
-    customer_metrics.start_active_customers(stream, f"{root}/counts", f"{root}/ck").awaitTermination()
-    got = customer_metrics.active_customers(spark, f"{root}/counts")
-    assert_same_rows(got, duckdb_over(odd_dir), P.STREAMING_MONTHLY_ACTIVE_CUSTOMERS_SQL)

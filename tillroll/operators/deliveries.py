@@ -9,11 +9,19 @@ from tillroll.operators.cleaning import typed_sales, valid_sales
 from tillroll.schemas import SALES_COLUMNS
 
 
-def latest_arrivals(deliveries: DataFrame) -> DataFrame:
-    """The latest arrival of every delivered file: (file_name, run_date, arrived_at)."""
-    return deliveries.groupBy("file_name").agg(
-        F.max_by("run_date", "arrived_at").alias("run_date"), F.max("arrived_at").alias("arrived_at")
-    )
+def latest_delivered_lines(raw: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The raw lines of the latest of ``arrivals`` of each file, among those
+    whose lines are there.
+
+    ``arrivals`` (file_name, arrived_at) comes from the delivery log, which may
+    name a copy before its lines have landed; the copy before it then counts.
+    The scan is limited to the span of the file names.
+    """
+    span = arrivals.agg(F.min("file_name").alias("first"), F.max("file_name").alias("last")).first()
+    near = raw.filter(F.col("file_name").between(span["first"], span["last"]))
+    landed = near.select("file_name", "arrived_at").join(arrivals, ["file_name", "arrived_at"], "left_semi")
+    latest = landed.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    return near.join(latest, ["file_name", "arrived_at"], "left_semi")
 
 
 def sales_delivery_audit(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -85,21 +93,24 @@ def redelivered_sales_files(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def late_sales_lines(raw: DataFrame, deliveries: DataFrame, max_days: int = 1) -> DataFrame:
-    """Valid lines of every arrival whose sales date lies more than
+    """Per arrival, the valid lines whose sales date lies more than
     ``max_days`` days before the arrival's run date.
 
     Stores are expected to deliver the previous day's sales; older lines
     land in old days' reports and restate them.  Per arrival: run_date,
     valid_lines, late_lines, the oldest sales date and the largest lag in
-    days.  Counted per arrival before the join with the delivery log.
+    days; an arrival without a valid line has zeros and nulls.  Lines are
+    counted per arrival and date before they meet the delivery log.
     """
-    lines = valid_sales(typed_sales(raw, ["file_name", "arrived_at"]), ["file_name", "arrived_at"])
+    valid = F.col("reason").isNull()
+    days = typed_sales(raw, ["file_name", "arrived_at"]).groupBy(
+        "file_name", "arrived_at", F.when(valid, F.col("date")).alias("date")
+    ).agg(F.count_if(valid).alias("lines"))
     log = deliveries.select("file_name", "arrived_at", "run_date").dropDuplicates(["file_name", "arrived_at"])
-    dated = lines.select("file_name", "arrived_at", "date").join(log, ["file_name", "arrived_at"], "left")
     lag = F.datediff("run_date", "date")
-    return dated.groupBy("file_name", "arrived_at", "run_date").agg(
-        F.count(F.lit(1)).alias("valid_lines"),
-        F.count_if(lag > max_days).cast("bigint").alias("late_lines"),
+    return days.join(log, ["file_name", "arrived_at"], "left").groupBy("file_name", "arrived_at", "run_date").agg(
+        F.sum("lines").cast("bigint").alias("valid_lines"),
+        F.sum(F.when(lag > max_days, F.col("lines")).otherwise(0)).cast("bigint").alias("late_lines"),
         F.min("date").alias("oldest_date"),
         F.max(lag).alias("max_lag_days"),
     )

@@ -113,15 +113,17 @@ def quarantine_messages(records: DataFrame, keep: list[str] = RECORD_KEY) -> Dat
 
 
 def first_arrivals(decoded: DataFrame) -> DataFrame:
-    """One row per transaction id: the payload of its first arrival."""
+    """One row per transaction id: the payload of its first arrival, and when
+    and where it arrived."""
     order = F.struct(*ARRIVAL_ORDER)
-    firsts = decoded.groupBy("transaction_id").agg(F.min_by(F.struct(*PAYLOAD), order).alias("p"))
-    return firsts.select("transaction_id", *[F.col("p")[c].alias(c) for c in PAYLOAD])
+    firsts = decoded.groupBy("transaction_id").agg(F.min_by(F.struct(*PAYLOAD, *ARRIVAL_ORDER), order).alias("p"))
+    return firsts.select("transaction_id", *[F.col("p")[c].alias(c) for c in PAYLOAD + ARRIVAL_ORDER])
 
 
 def new_transactions(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     """First arrivals of the ids not yet stored: what an ingest appends."""
-    return first_arrivals(decoded).join(stored.select("transaction_id"), "transaction_id", "left_anti")
+    firsts = first_arrivals(decoded).select("transaction_id", *PAYLOAD)
+    return firsts.join(stored.select("transaction_id"), "transaction_id", "left_anti")
 
 
 def table_after_ingest(decoded: DataFrame, stored: DataFrame) -> DataFrame:

@@ -49,6 +49,12 @@ def location_profit(sales: DataFrame) -> DataFrame:
     return sort_report(_daily(sales, "store_location", REPORTS["location"][1]), ["date", "store_location"])
 
 
+def folded_location_profit(sales: DataFrame) -> DataFrame:
+    """``location_profit`` with locations that differ only in case as one,
+    shown in lower case."""
+    return location_profit(sales.select("date", F.lower("store_location").alias("store_location"), "sp", "cp"))
+
+
 def store_profit(sales: DataFrame) -> DataFrame:
     """Revenue, cost and profit per (date, store_id), in key order."""
     return sort_report(_daily(sales, "store_id", REPORTS["store"][1]), ["date", "store_id"])

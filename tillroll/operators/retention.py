@@ -191,24 +191,30 @@ def cohort_retention_of(months: DataFrame) -> DataFrame:
 def cohort_sizes(tx: DataFrame) -> DataFrame:
     """Distinct known customers per cohort month, with a null cohort for
     customers whose dates are all null."""
-    firsts = first_purchases(tx.select("customer_id", "transaction_date")).filter(F.col("customer_id").isNotNull())
+    return _sizes_of(known_first_purchases(tx))
+
+
+def _sizes_of(firsts: DataFrame) -> DataFrame:
     return firsts.groupBy(month_label("first_purchase_date").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("cohort_size")
     )
 
 
-def assign_cohorts(tx: DataFrame) -> DataFrame:
+def known_first_purchases(tx: DataFrame) -> DataFrame:
+    """``first_purchases`` of known customers."""
+    return first_purchases(tx.select("customer_id", "transaction_date").filter(F.col("customer_id").isNotNull()))
+
+
+def assign_cohorts(tx: DataFrame, firsts: DataFrame) -> DataFrame:
     """Label every purchase of a known customer with cohort and purchase month.
 
-    The per-customer first dates are aggregated first (one row per customer)
-    and joined back on the customer.  A customer holding a large share of all
-    purchases makes that join skewed on the purchase side only; adaptive
-    execution splits such a partition, since the other side has one row per
-    key.
+    ``firsts`` is the stored result of ``known_first_purchases``, one row per
+    customer.  Stored, it has a shuffle of its own in the join, so adaptive
+    execution can split the purchases of a customer who holds a large share of
+    them.  Computed in the same plan, both sides would share one shuffle, which
+    is never split.
     """
-    known = tx.filter(F.col("customer_id").isNotNull())
-    firsts = first_purchases(known.select("customer_id", "transaction_date"))
-    return known.join(firsts, "customer_id", "inner").select(
+    return tx.filter(F.col("customer_id").isNotNull()).join(firsts, "customer_id", "inner").select(
         "transaction_id",
         "customer_id",
         month_label("first_purchase_date").alias("cohort_month"),
@@ -216,14 +222,14 @@ def assign_cohorts(tx: DataFrame) -> DataFrame:
     )
 
 
-def attach_cohort_sizes(tx: DataFrame) -> DataFrame:
+def attach_cohort_sizes(tx: DataFrame, firsts: DataFrame) -> DataFrame:
     """Every labelled purchase with a known cohort, plus that cohort's size.
 
     The sizes table has one row per calendar month of the data, a bound set
     by the calendar and not by the data volume, so it is broadcast.
     """
-    sizes = cohort_sizes(tx).filter(F.col("cohort_month").isNotNull())
-    labelled = assign_cohorts(tx).filter(F.col("cohort_month").isNotNull())
+    sizes = _sizes_of(firsts).filter(F.col("cohort_month").isNotNull())
+    labelled = assign_cohorts(tx, firsts).filter(F.col("cohort_month").isNotNull())
     return labelled.join(F.broadcast(sizes), "cohort_month", "inner").select(
         "transaction_id", "customer_id", "cohort_month", "transaction_month", "cohort_size"
     )

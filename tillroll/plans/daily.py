@@ -4,10 +4,11 @@ One daily run, for a run date D:
 
 1. wait until D's delivery is in the delivery log;
 2. create the sales table if it does not exist;
-3. clean and validate the lines of the latest arrival of each of D's files,
-   writing invalid lines with their reason to the quarantine table;
-4. load the valid lines under the file's load id, replacing what an earlier
-   run loaded under it, so a rerun changes nothing;
+3. clean and validate the lines of the latest arrival of each of D's files
+   whose lines have landed, writing invalid lines with their reason to the
+   quarantine table;
+4. load the valid lines, replacing what an earlier run for D loaded, so a
+   rerun changes nothing;
 5. report daily profit per location and per store over the whole table,
    store both reports as a snapshot under D (replacing only D's snapshot)
    and write them as headed CSV files.
@@ -22,15 +23,13 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import LINE_KEY, invalid_sales, typed_sales, valid_sales
-from tillroll.operators.deliveries import latest_arrivals
+from tillroll.operators.deliveries import latest_delivered_lines
 from tillroll.operators.profit import profit_reports
 from tillroll.plans.sales import CHECKED_SALES_SQL, read_profit_reports, write_profit_reports
-from tillroll.schemas import PROFIT_REPORT, SALES_COLUMNS
+from tillroll.schemas import PROFIT_REPORT
 from tillroll.sources import sales_table
 from tillroll.sources.snapshots import read_snapshots, snapshot_report
 from tillroll.sources.tables import read_table
@@ -42,24 +41,25 @@ class DeliveryMissing(RuntimeError):
 
 
 def delivered_files(deliveries: DataFrame, run_date: dt.date) -> DataFrame:
-    """The latest arrival of every file of ``run_date``."""
-    return latest_arrivals(deliveries.filter(F.col("run_date") == F.lit(run_date)))
+    """Every logged arrival (file_name, arrived_at) of the files of ``run_date``."""
+    return deliveries.filter(F.col("run_date") == F.lit(run_date)).select("file_name", "arrived_at").distinct()
 
 
 def wait_for_delivery(
-    deliveries: Callable[[], DataFrame], run_date: dt.date, timeout_s: float = 0.0, poll_s: float = 30.0
+    deliveries: Callable[[], DataFrame], run_date: dt.date, timeout_s: float = 0.0, poll_s: float = 30.0, files: int = 1
 ) -> DataFrame:
-    """Poll the delivery log until ``run_date`` has a file, or give up.
+    """Poll the delivery log until ``run_date`` has ``files`` files, or give up.
 
     ``deliveries`` re-reads the log on every poll.
     """
     deadline = time.monotonic() + timeout_s
     while True:
-        files = delivered_files(deliveries(), run_date)
-        if files.limit(1).count() > 0:
-            return files
+        arrivals = delivered_files(deliveries(), run_date)
+        found = arrivals.select("file_name").distinct().count()
+        if found >= files:
+            return arrivals
         if time.monotonic() >= deadline:
-            raise DeliveryMissing(f"no delivery for run date {run_date}")
+            raise DeliveryMissing(f"{found} of {files} files delivered for run date {run_date}")
         time.sleep(poll_s)
 
 
@@ -72,23 +72,10 @@ class DailyProfit:
         self.reports = f"{root}/reports"
         self.snapshots = f"{root}/snapshots"
 
-    def load(self, raw: DataFrame, files: DataFrame, quarantine_key: str) -> None:
-        """Clean and load the latest arrival of ``files`` under their load ids."""
-        spark = raw.sparkSession
-        lines = raw.join(files.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_semi")
-        typed = typed_sales(lines, LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            invalid_sales(typed, LINE_KEY).write.mode("overwrite").parquet(f"{self.quarantine}/load={quarantine_key}")
-            good = valid_sales(typed, LINE_KEY).withColumn("load_id", F.col("file_name"))
-            sales_table.replace_loads(good, self.table)
-            # Dynamic overwrite leaves a load id it does not write untouched;
-            # a file without any valid line is cleared explicitly.
-            emptied = files.join(good.select("file_name").distinct(), "file_name", "left_anti")
-            nothing = spark.createDataFrame([], good.drop("load_id").select(*SALES_COLUMNS).schema)
-            for row in emptied.select("file_name").collect():
-                sales_table.replace_load(nothing, self.table, row.file_name)
-        finally:
-            typed.unpersist()
+    def load(self, raw: DataFrame, arrivals: DataFrame, load: str) -> None:
+        """Clean the lines of each file's latest arrival and load them as
+        ``load``, replacing what an earlier run loaded under that name."""
+        sales_table.load_sales(latest_delivered_lines(raw, arrivals), self.table, self.quarantine, load, load)
 
     def report(self, spark: SparkSession, run_date: dt.date) -> DataFrame:
         """Snapshot both reports under ``run_date``, write the CSV files and
@@ -106,11 +93,13 @@ class DailyProfit:
         loaded: DataFrame,
         run_date: dt.date,
         wait_s: float = 0.0,
+        files: int = 1,
     ) -> DataFrame:
+        """One daily run, once ``files`` files of ``run_date`` are in the log."""
         spark = raw.sparkSession
-        files = wait_for_delivery(deliveries, run_date, wait_s)
+        arrivals = wait_for_delivery(deliveries, run_date, wait_s, files=files)
         sales_table.create_loaded_sales_table(spark, self.table, loaded)
-        self.load(raw, files, run_date.isoformat())
+        self.load(raw, arrivals, run_date.isoformat())
         return self.report(spark, run_date)
 
     def history(self, spark: SparkSession) -> DataFrame:
@@ -167,16 +156,16 @@ def _default_reload_file(deliveries: DataFrame) -> str:
 
 
 def reload_sales_delivery(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
-    """Load one delivered file twice under its load id; the table ends up as
+    """Load one delivered file twice; the table ends up as
     if it had been loaded once."""
     deliveries = read_table(spark, tables_dir, "store_deliveries")
     name = file_name or _default_reload_file(deliveries)
-    files = latest_arrivals(deliveries.filter(F.col("file_name") == name))
+    arrivals = deliveries.filter(F.col("file_name") == name).select("file_name", "arrived_at").distinct()
     job = DailyProfit(new_run_folder(spark, "reload_delivery"))
     sales_table.create_loaded_sales_table(spark, job.table, read_table(spark, tables_dir, "loaded_store_sales"))
     raw = read_table(spark, tables_dir, "raw_store_sales")
-    job.load(raw, files, "first")
-    job.load(raw, files, "second")
+    for _ in range(2):
+        job.load(raw, arrivals, "reload")
     return sales_table.read_loaded_sales(spark, job.table)
 
 
@@ -201,8 +190,11 @@ FROM ({table_sql}) t GROUP BY {lead}date, store_id
 
 _COLS = "store_id, store_location, product_category, product_id, mrp, cp, discount, sp, date"
 
+_LANDED_SQL = """store_deliveries
+           SEMI JOIN (SELECT file_name, arrived_at FROM raw_store_sales) landed USING (file_name, arrived_at)"""
+
 _LATEST_DAY_TABLE_SQL = f"""
-WITH f AS (SELECT file_name, MAX(arrived_at) AS arrived_at FROM store_deliveries
+WITH f AS (SELECT file_name, MAX(arrived_at) AS arrived_at FROM {_LANDED_SQL}
            WHERE run_date = (SELECT MAX(run_date) FROM store_deliveries) GROUP BY file_name)
 SELECT {_COLS} FROM loaded_store_sales
 UNION ALL
@@ -223,7 +215,7 @@ _SNAPSHOT_TABLES_SQL = f"""
 WITH r AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS k FROM (
              SELECT run_date FROM (SELECT DISTINCT run_date FROM store_deliveries) d
              ORDER BY run_date DESC LIMIT 3) t),
-f AS (SELECT file_name, MAX(run_date) AS run_date, MAX(arrived_at) AS arrived_at FROM store_deliveries
+f AS (SELECT file_name, MAX(run_date) AS run_date, MAX(arrived_at) AS arrived_at FROM {_LANDED_SQL}
       WHERE run_date IN (SELECT run_date FROM r) GROUP BY file_name),
 c AS (SELECT x.*, f.run_date AS load_date
       FROM ({CHECKED_SALES_SQL}) x JOIN f ON x.file_name = f.file_name AND x.arrived_at = f.arrived_at

@@ -44,9 +44,16 @@ def first_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.first_purchases(purchases(spark, tables_dir))
 
 
+def _stored_first_purchases(tx: DataFrame) -> DataFrame:
+    folder = new_run_folder(tx.sparkSession, "first_purchases")
+    R.known_first_purchases(tx).write.parquet(folder)
+    return tx.sparkSession.read.parquet(folder)
+
+
 def assign_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every purchase of a known customer with its cohort month and purchase month."""
-    return R.assign_cohorts(purchases(spark, tables_dir))
+    tx = purchases(spark, tables_dir)
+    return R.assign_cohorts(tx, _stored_first_purchases(tx))
 
 
 def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +63,8 @@ def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled purchases of known cohorts with their cohort's size."""
-    return R.attach_cohort_sizes(purchases(spark, tables_dir))
+    tx = purchases(spark, tables_dir)
+    return R.attach_cohort_sizes(tx, _stored_first_purchases(tx))
 
 
 def cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,6 +133,11 @@ def location_daily_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.location_profit(loaded_sales(spark, tables_dir))
 
 
+def location_report_by_folded_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost and profit per (sales date, location), upper and lower case alike."""
+    return P.folded_location_profit(loaded_sales(spark, tables_dir))
+
+
 def store_daily_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, cost and profit per (sales date, store) over the sales table."""
     return P.store_profit(loaded_sales(spark, tables_dir))
@@ -408,6 +413,13 @@ FROM loaded_store_sales GROUP BY date, store_location
 ORDER BY date NULLS FIRST, store_location NULLS FIRST
 """
 
+LOCATION_REPORT_BY_FOLDED_NAME_SQL = """
+SELECT date, lower(store_location) AS store_location, CAST(SUM(sp) AS DECIMAL(28,2)) AS lc_sp,
+       CAST(SUM(cp) AS DECIMAL(28,2)) AS lc_cp, CAST(SUM(sp) - SUM(cp) AS DECIMAL(29,2)) AS lc_profit
+FROM loaded_store_sales GROUP BY date, lower(store_location)
+ORDER BY date NULLS FIRST, lower(store_location) NULLS FIRST
+"""
+
 STORE_DAILY_PROFIT_SQL = """
 SELECT date, store_id, CAST(SUM(sp) AS DECIMAL(28,2)) AS st_sp, CAST(SUM(cp) AS DECIMAL(28,2)) AS st_cp,
        CAST(SUM(sp) - SUM(cp) AS DECIMAL(29,2)) AS st_profit
@@ -473,13 +485,13 @@ ORDER BY date NULLS FIRST, product_category NULLS FIRST
 
 LATE_SALES_LINES_SQL = f"""
 SELECT c.file_name, CAST(c.arrived_at AS TIMESTAMP) AS arrived_at, d.run_date,
-       CAST(COUNT(*) AS BIGINT) AS valid_lines,
-       CAST(COUNT(*) FILTER (WHERE d.run_date - c.date > 1) AS BIGINT) AS late_lines,
-       MIN(c.date) AS oldest_date, MAX(CAST(d.run_date - c.date AS INTEGER)) AS max_lag_days
+       CAST(COUNT(*) FILTER (WHERE c.reason IS NULL) AS BIGINT) AS valid_lines,
+       CAST(COUNT(*) FILTER (WHERE c.reason IS NULL AND d.run_date - c.date > 1) AS BIGINT) AS late_lines,
+       MIN(c.date) FILTER (WHERE c.reason IS NULL) AS oldest_date,
+       MAX(CAST(d.run_date - c.date AS INTEGER)) FILTER (WHERE c.reason IS NULL) AS max_lag_days
 FROM ({CHECKED_SALES_SQL}) c
 LEFT JOIN (SELECT DISTINCT file_name, arrived_at, run_date FROM store_deliveries) d
   ON c.file_name = d.file_name AND c.arrived_at = d.arrived_at
-WHERE c.reason IS NULL
 GROUP BY c.file_name, c.arrived_at, d.run_date
 """
 

@@ -1,8 +1,8 @@
 """Streaming jobs over the stored tables.
 
-The purchase topic is replayed into an offline topic folder in order of its
-append time, one calendar month of records at a time, and the ingest
-catches up after every append - as a consumer does while a producer writes.
+The purchase topic is replayed into an offline topic folder.  The live metrics
+get it one calendar month of records at a time, and the ingest catches up after
+every append - as a consumer does while a producer writes.
 Purchase and sales tables are streamed straight from their stored files.
 Every job returns its final table, read back from what it wrote.
 """
@@ -74,11 +74,10 @@ class _Ingest:
 
 
 def transaction_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the whole topic, month by month, into the purchase table."""
+    """Ingest the whole topic into the purchase table."""
     job = _Ingest(spark, tables_dir, "transaction_ingest")
-    for chunk in _month_chunks(job.records):
-        job.publish(chunk)
-        job.catch_up(f"{job.root}/checkpoint")
+    job.publish(job.records)
+    job.catch_up(f"{job.root}/checkpoint")
     return job.table()
 
 
@@ -116,7 +115,9 @@ def live_retention_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     def republish(session: SparkSession, epoch_id: int) -> None:
         version = batch_tag(token, epoch_id)
         publish_retention_metrics(job.table(), f"{metrics}/versions/{version}")
-        session.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(f"{metrics}/current")
+        # A new row for each version in full: readers always find the one before.
+        row = session.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+        row.write.mode("append").parquet(f"{metrics}/published")
 
     for chunk in _month_chunks(job.records):
         job.publish(chunk)
@@ -126,7 +127,8 @@ def live_retention_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_current_metrics(spark: SparkSession, metrics: str) -> DataFrame:
     """The metric tables of the version most recently published in full."""
-    version = spark.read.parquet(f"{metrics}/current").first().version
+    published = spark.read.parquet(f"{metrics}/published")
+    version = published.agg(F.max_by("version", "published_at").alias("version")).first().version
     return read_published_metrics(spark, f"{metrics}/versions/{version}")
 
 
@@ -134,7 +136,7 @@ def streaming_monthly_active_customers(spark: SparkSession, tables_dir: str) ->
     """Active customers per month, kept by a stream over the purchase table."""
     root = new_run_folder(spark, "running_active_customers")
     stream = table_stream(spark, table_path(tables_dir, "purchase_transactions"), TRANSACTIONS)
-    customer_metrics.start_active_customers(stream, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
+    customer_metrics.start_month_counts(stream, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
     return customer_metrics.active_customers(spark, f"{root}/counts")
 
 
@@ -171,7 +173,7 @@ def ingest_arrived_sales_files(spark: SparkSession, tables_dir: str) -> DataFram
     sales_table.create_loaded_sales_table(spark, table, read_table(spark, tables_dir, "loaded_store_sales"))
     stream = table_stream(spark, table_path(tables_dir, "raw_store_sales"), RAW_STORE_SALES)
     query = sales_ingest.start_sales_file_ingest(
-        stream, table, f"{root}/quarantine", f"{root}/loads", f"{root}/checkpoint"
+        stream, table, f"{root}/quarantine", f"{root}/checkpoint"
     )
     query.awaitTermination()
     return sales_table.read_loaded_sales(spark, table)

@@ -52,9 +52,6 @@ SALES = T.StructType(
     ]
 )
 
-# The sales table as incremental loads keep it: one extra load id column.
-SALES_WITH_LOAD_ID = T.StructType(SALES.fields + [T.StructField("load_id", T.StringType(), True)])
-
 STORE_DELIVERIES = T.StructType(
     [
         T.StructField("file_name", T.StringType(), False),

@@ -4,20 +4,25 @@ Two layouts are supported:
 
 * the plain nine-column table that a bulk load appends to (no key, repeats
   kept), and
-* the incremental table with a ``load_id`` partition column.  Each delivered
-  file is loaded under its own load id, and loading it again overwrites only
-  that partition, so reruns and re-deliveries never double rows.  Rows loaded
-  before load ids existed sit in the null partition.
+* the incremental table, which loads deliveries of raw files.  Every load
+  writes a partition of valid lines and a partition naming the arrivals it
+  read, and loading again under the same name replaces both.  Readers see the
+  lines of each file's latest arrival, whatever the order of the loads, and a
+  file whose latest copy has no valid line is empty.  The rows that the table
+  started with have no load id.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.schemas import SALES, SALES_COLUMNS, SALES_WITH_LOAD_ID
+from tillroll.operators.cleaning import LINE_KEY, invalid_sales, typed_sales, valid_sales
+from tillroll.schemas import RAW_STORE_SALES, SALES, SALES_COLUMNS
+from tillroll.streaming.batches import others, read_batches, write_batch
 
 # Characters Spark escapes as %XX in partition folder names.
 _PATH_SPECIAL = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
@@ -69,47 +74,67 @@ def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
 
 # -- incremental table with load ids ------------------------------------------
 
+LOADED_LINES = T.StructType(SALES.fields + RAW_STORE_SALES.fields[:3])
+ARRIVALS = T.StructType(RAW_STORE_SALES.fields[:2])
+QUARANTINE = T.StructType(RAW_STORE_SALES.fields + [T.StructField("reason", T.StringType(), True)])
+INITIAL = "initial"
 
-def create_loaded_sales_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
-    """Create the incremental sales table unless it exists.
 
-    ``initial`` rows (loaded before load ids existed) go to the null load id.
-    """
-    if table_exists(spark, path):
+def create_loaded_sales_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
+    """Create the incremental sales table, holding ``initial``, unless it exists."""
+    if table_exists(spark, f"{path}/lines"):
         return
     rows = initial if initial is not None else spark.createDataFrame([], SALES)
-    rows.select(*SALES_COLUMNS).write.mode("errorifexists").parquet(f"{path}/{partition_dir('load_id', None)}")
-
-
-def replace_loads(sales: DataFrame, path: str) -> None:
-    """Write rows carrying a ``load_id`` column, replacing every load id present.
-
-    Dynamic partition overwrite replaces exactly the partitions written and
-    keeps all others, so a rerun of one delivery leaves the rest untouched.
-    The rebalance hint clusters rows by load id, so a load is not scattered
-    as a small file from every task, while adaptive execution still splits a
-    load that is very large over several tasks.
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_STORE_SALES.fields[:3]]
+    write_batch(rows.select(*SALES_COLUMNS, *missing), f"{path}/lines", INITIAL)
+
+
+def _lines_of_other_runs(typed: DataFrame, path: str, quarantine: str, run: str) -> DataFrame | None:
+    """Keys of the lines that loads of other runs took from the same arrivals,
+    or None when they took none, which the small table of arrivals tells."""
+    spark = typed.sparkSession
+    foreign = ~F.col("batch").startswith(run)
+    seen = read_batches(spark, f"{path}/arrivals", ARRIVALS).filter(foreign)
+    again = typed.select("file_name", "arrived_at").distinct().join(seen, ["file_name", "arrived_at"], "left_semi")
+    span = again.agg(F.min("file_name").alias("first"), F.max("file_name").alias("last")).first()
+    if span["first"] is None:
+        return None
+    stored = [read_batches(spark, f"{path}/lines", LOADED_LINES), read_batches(spark, quarantine, QUARANTINE)]
+    keys = [x.filter(foreign & F.col("file_name").between(span["first"], span["last"])).select(*LINE_KEY) for x in stored]
+    return keys[0].unionByName(keys[1])
+
+
+def load_sales(raw: DataFrame, path: str, quarantine: str, run: str, load: str) -> None:
+    """Clean raw lines and load them as ``load``, replacing what it held.
+
+    Invalid lines go to ``quarantine``, those of replaced arrivals too.  A
+    run's loads have names that start with ``run`` and together read every line
+    once; lines that another run has taken are left out, so reading all
+    deliveries again adds nothing.  The arrivals are written last: until then
+    no reader sees the new lines.
     """
-    (
-        sales.select(*SALES_COLUMNS, "load_id")
-        .hint("rebalance", "load_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .parquet(path)
-    )
-
-
-def replace_load(sales: DataFrame, path: str, load_id: str) -> None:
-    """Replace the rows of one load id, also when ``sales`` is empty."""
-    sales.select(*SALES_COLUMNS).write.mode("overwrite").parquet(f"{path}/{partition_dir('load_id', load_id)}")
+    typed = typed_sales(raw, LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        taken = _lines_of_other_runs(typed, path, quarantine, run)
+        new = typed if taken is None else typed.join(taken, LINE_KEY, "left_anti")
+        write_batch(invalid_sales(new, LINE_KEY), quarantine, load)
+        write_batch(valid_sales(new, LINE_KEY).select(*LOADED_LINES.fieldNames()), f"{path}/lines", load)
+        write_batch(typed.select("file_name", "arrived_at").distinct(), f"{path}/arrivals", load)
+    finally:
+        typed.unpersist()
 
 
 def read_loaded_sales(spark: SparkSession, path: str) -> DataFrame:
-    """Read the incremental sales table with its load_id column."""
-    return spark.read.schema(SALES_WITH_LOAD_ID).option("basePath", path).parquet(path)
+    """The incremental sales table; load_id is the delivered file's name."""
+    lines = read_batches(spark, f"{path}/lines", LOADED_LINES)
+    latest = read_batches(spark, f"{path}/arrivals", ARRIVALS).groupBy("file_name").agg(
+        F.max("arrived_at").alias("arrived_at")
+    )
+    delivered = others(lines, INITIAL).join(latest, ["file_name", "arrived_at"], "left_semi")
+    rows = lines.filter(F.col("batch") == INITIAL).unionByName(delivered)
+    return rows.select(*SALES_COLUMNS, F.col("file_name").alias("load_id"))
 
 
-def typed_like(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select and cast ``df``'s columns to ``schema``."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def read_sales_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Raw lines that loads set aside, with the first failing field."""
+    return read_batches(spark, quarantine, QUARANTINE).drop("batch")

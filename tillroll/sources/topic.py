@@ -36,8 +36,9 @@ def publish_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     )
 
 
-def subscribe_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Stream a Kafka topic from its earliest offset (needs the Kafka connector).
+def subscribe_kafka(spark: SparkSession, servers: str, topic: str, batch_records: int = 100_000_000) -> DataFrame:
+    """Stream a Kafka topic from its earliest offset (needs the Kafka connector),
+    at most ``batch_records`` in a micro-batch.
 
     The record columns are renamed to the offline layout.
     """
@@ -46,6 +47,7 @@ def subscribe_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", str(batch_records))
         .load()
     )
     return stream.select(
@@ -63,9 +65,7 @@ def append_records(records: DataFrame, folder: str) -> None:
     records.select(*TOPIC_RECORD.fieldNames()).write.mode("append").parquet(folder)
 
 
-def subscribe_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream an offline topic folder, oldest files first."""
-    reader = spark.readStream.schema(TOPIC_RECORD)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+def subscribe_folder(spark: SparkSession, folder: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """Stream an offline topic folder, oldest files first, about ``batch_bytes``
+    of files in a micro-batch."""
+    return spark.readStream.schema(TOPIC_RECORD).option("maxBytesPerTrigger", str(batch_bytes)).parquet(folder)

@@ -56,21 +56,12 @@ def others(df: DataFrame, tag: str) -> DataFrame:
     return df.filter(F.col(BATCH) != tag)
 
 
-def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a stored Parquet table, whether a folder or a single file."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    is_single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
-    if is_single_file:
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, batch_bytes: int = 64 << 30) -> DataFrame:
+    """Stream a stored Parquet table, whether a folder or a single file, about
+    ``batch_bytes`` of files in a micro-batch."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(batch_bytes))
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(stored).isFile():
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
-
-
-def run_available(stream_writer, checkpoint: str):
-    """Start a query over everything available now and wait until it stops."""
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query

@@ -1,18 +1,8 @@
 """Running customer metrics over a stream of appended purchases.
 
-Both metrics are exact and independent of arrival order, batch split and
-restarts:
-
-* active customers per month: Spark's streaming ``dropDuplicates`` on
-  (customer, month) passes every customer-month once, ever; each batch
-  writes how many new ones it saw per month, and those counts add up.
-* repurchase rate: a streaming count per (customer, month) in update mode
-  emits the new count of every customer-month a batch touched.  Counts only
-  grow, so the latest count of a customer-month is its largest one, and the
-  rate follows from the largest counts.
-
-The state held by Spark is one row per customer-month, which is what an
-exact distinct count needs.
+Each batch writes its purchases per customer and month.  These counts add up,
+so both metrics are exact whatever the arrival order, the batch split and the
+restarts, and Spark keeps no state between batches.
 """
 
 from __future__ import annotations
@@ -25,14 +15,6 @@ from tillroll.functions.calendar import month_label, month_start, month_start_te
 from tillroll.functions.rates import percent_half_up
 from tillroll.streaming.batches import batch_tag, read_batches, run_token, write_batch
 
-NEW_MONTH_CUSTOMERS = T.StructType(
-    [
-        T.StructField("month", T.DateType(), True),
-        T.StructField("new_customers", T.LongType(), True),
-        T.StructField("new_pairs", T.LongType(), True),
-    ]
-)
-
 MONTH_COUNTS = T.StructType(
     [
         T.StructField("customer_id", T.LongType(), True),
@@ -42,61 +24,37 @@ MONTH_COUNTS = T.StructType(
 )
 
 
-def _with_month(purchases: DataFrame) -> DataFrame:
-    return purchases.select("customer_id", month_start("transaction_date").alias("month"))
-
-
-def start_active_customers(purchases: DataFrame, out: str, checkpoint: str):
-    """Count new customer-months per month of a purchase stream; returns the query."""
+def start_month_counts(purchases: DataFrame, out: str, checkpoint: str):
+    """Keep purchase counts per customer-month of a purchase stream; returns the query."""
     token = run_token(checkpoint)
-    firsts = _with_month(purchases).dropDuplicates(["customer_id", "month"])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        counts = batch.groupBy("month").agg(
-            F.count("customer_id").alias("new_customers"), F.count(F.lit(1)).alias("new_pairs")
-        )
-        write_batch(counts, out, batch_tag(token, epoch_id))
+        counts = batch.groupBy("customer_id", month_start("transaction_date").alias("month"))
+        write_batch(counts.agg(F.count(F.lit(1)).alias("purchases")), out, batch_tag(token, epoch_id))
 
     return (
-        firsts.writeStream.outputMode("append")
-        .foreachBatch(handle)
+        purchases.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def active_customers(spark: SparkSession, out: str) -> DataFrame:
-    """Distinct known customers per month ('yyyy-MM-01') over everything read."""
-    sums = read_batches(spark, out, NEW_MONTH_CUSTOMERS).groupBy("month").agg(
-        F.sum("new_customers").cast("bigint").alias("active_customers")
+def _month_counts(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, out, MONTH_COUNTS).groupBy("customer_id", "month").agg(
+        F.sum("purchases").alias("purchases")
     )
-    return sums.select(month_start_text("month").alias("month"), "active_customers")
 
 
-def start_month_counts(purchases: DataFrame, out: str, checkpoint: str):
-    """Keep purchase counts per customer-month of a purchase stream; returns the query."""
-    token = run_token(checkpoint)
-    counts = _with_month(purchases).groupBy("customer_id", "month").agg(F.count(F.lit(1)).alias("purchases"))
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_batch(batch, out, batch_tag(token, epoch_id))
-
-    return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def active_customers(spark: SparkSession, out: str) -> DataFrame:
+    """Distinct known customers per month ('yyyy-MM-01') over everything read."""
+    per_month = _month_counts(spark, out).groupBy("month").agg(F.count("customer_id").alias("active_customers"))
+    return per_month.select(month_start_text("month").alias("month"), "active_customers")
 
 
 def running_repurchase_rate(spark: SparkSession, out: str) -> DataFrame:
     """Monthly repurchase rate over everything read, null month first."""
-    latest = read_batches(spark, out, MONTH_COUNTS).groupBy("customer_id", "month").agg(
-        F.max("purchases").alias("purchases")
-    )
-    per_month = latest.groupBy("month").agg(
+    per_month = _month_counts(spark, out).groupBy("month").agg(
         F.count_if(F.col("purchases") >= 2).cast("bigint").alias("repeat_buyers"),
         F.count(F.lit(1)).alias("buyers"),
     )

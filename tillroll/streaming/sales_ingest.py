@@ -1,12 +1,9 @@
 """Streaming ingest of delivered raw sales files, and running profit reports.
 
 ``start_sales_file_ingest`` loads every arrival of a raw sales file exactly
-once into the incremental sales table (one ``load_id`` partition per file
-name).  A later arrival of a file replaces the rows of the earlier one; an
-arrival older than the one already loaded is ignored, so the result does
-not depend on how arrivals are split into micro-batches or in which order
-the batches see them.  A log of loaded arrivals, written per micro-batch,
-is what makes that decision.
+once into the incremental sales table, which shows the lines of each file's
+latest arrival.  The result does not depend on how arrivals, or the lines of
+one arrival, are split into micro-batches, nor on the order of the batches.
 
 ``start_running_profit`` keeps per-batch partial sums of revenue and cost per
 (date, location, store).  Sums add up across batches, so the daily reports
@@ -16,35 +13,15 @@ batch simply overwrites its own partials.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.cleaning import invalid_sales, typed_sales, valid_sales
+from tillroll.operators.cleaning import typed_sales, valid_sales
 from tillroll.operators.profit import REPORTS, TOTAL, with_profit
 from tillroll.sources import sales_table
 from tillroll.sources.csv_files import landed_sales_stream, with_line_numbers
-from tillroll.streaming.batches import batch_tag, others, read_batches, run_token, write_batch
-
-LINE_KEY = ["file_name", "arrived_at", "line_no"]
-
-LOADS_LOG = T.StructType(
-    [T.StructField("file_name", T.StringType(), True), T.StructField("arrived_at", T.TimestampType(), True)]
-)
-
-SALES_QUARANTINE = T.StructType(
-    [
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("arrived_at", T.TimestampType(), True),
-        T.StructField("line_no", T.LongType(), True),
-    ]
-    + [
-        T.StructField(c, T.StringType(), True)
-        for c in ["store_id", "store_location", "product_category", "product_id", "mrp", "cp", "discount", "sp", "date"]
-    ]
-    + [T.StructField("reason", T.StringType(), True)]
-)
+from tillroll.streaming.batches import batch_tag, read_batches, run_token, write_batch
 
 PARTIAL_SUMS = T.StructType(
     [
@@ -57,62 +34,26 @@ PARTIAL_SUMS = T.StructType(
 )
 
 
-def read_sales_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """Raw lines the file ingest set aside, with the first failing field."""
-    return read_batches(spark, quarantine, SALES_QUARANTINE).drop("batch")
-
-
 class SalesFileBatch:
     """The ``foreachBatch`` function of the file ingest."""
 
-    def __init__(self, table: str, quarantine: str, log: str, token: str):
-        self.table, self.quarantine, self.log, self.token = table, quarantine, log, token
+    def __init__(self, table: str, quarantine: str, token: str):
+        self.table, self.quarantine, self.token = table, quarantine, token
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = batch_tag(self.token, epoch_id)
         if "line_no" not in batch.columns:
             # Lines of landed CSV files: number them per file.  Each file is
             # read whole by one task, so the batch is already spread by file.
             batch = with_line_numbers(batch, "line_no", "_file").drop("_file")
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        newest = batch.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-        loaded = (
-            others(read_batches(spark, self.log, LOADS_LOG), tag)
-            .groupBy("file_name")
-            .agg(F.max("arrived_at").alias("loaded_at"))
-        )
-        todo = (
-            newest.join(loaded, "file_name", "left")
-            .filter(F.col("loaded_at").isNull() | (F.col("arrived_at") > F.col("loaded_at")))
-            .select("file_name", "arrived_at")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        lines = batch.join(todo, ["file_name", "arrived_at"], "left_semi")
-        typed = typed_sales(lines, LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(invalid_sales(typed, LINE_KEY), self.quarantine, tag)
-            good = valid_sales(typed, LINE_KEY).withColumn("load_id", F.col("file_name"))
-            sales_table.replace_loads(good, self.table)
-            # Dynamic overwrite only replaces partitions it writes, so a new
-            # arrival without any valid line clears its file's rows here.
-            emptied = todo.join(good.select("file_name").distinct(), "file_name", "left_anti")
-            nothing = spark.createDataFrame([], good.drop("load_id").schema)
-            for row in emptied.select("file_name").collect():
-                sales_table.replace_load(nothing, self.table, row.file_name)
-            write_batch(todo, self.log, tag)
-        finally:
-            typed.unpersist()
-            todo.unpersist()
-            batch.unpersist()
-
-
-def start_sales_file_ingest(lines: DataFrame, table: str, quarantine: str, log: str, checkpoint: str):
+        sales_table.load_sales(batch, self.table, self.quarantine, self.token, batch_tag(self.token, epoch_id))
+
+
+def start_sales_file_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str):
     """Ingest a stream of raw sales lines (file_name, arrived_at, line_no and
     the nine text columns, or ``_file`` in place of line_no) into the
     incremental sales table; returns the query, which stops once everything
     available is loaded."""
-    handler = SalesFileBatch(table, quarantine, log, run_token(checkpoint))
+    handler = SalesFileBatch(table, quarantine, run_token(checkpoint))
     return (
         lines.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -155,16 +96,14 @@ def running_profit_report(spark: SparkSession, partials: str, report: str) -> Da
     return with_profit(sums, sp, cp, profit).orderBy("date", key)
 
 
-
-
 def ingest_arrived_files(
-    spark: SparkSession, landing_dir: str, table: str, quarantine: str, log: str, checkpoint: str, initial=None
+    spark: SparkSession, landing_dir: str, table: str, quarantine: str, checkpoint: str, initial=None
 ):
     """Ingest every file that has arrived in ``landing_dir`` since the last
     run, exactly once, into the incremental sales table (created with
     ``initial`` rows if missing).  Run it after each delivery, or on a
     schedule; the checkpoint makes a rerun skip files already ingested."""
     sales_table.create_loaded_sales_table(spark, table, initial)
-    query = start_sales_file_ingest(landed_sales_stream(spark, landing_dir), table, quarantine, log, checkpoint)
+    query = start_sales_file_ingest(landed_sales_stream(spark, landing_dir), table, quarantine, checkpoint)
     query.awaitTermination()
     return sales_table.read_loaded_sales(spark, table)

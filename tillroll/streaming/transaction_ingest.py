@@ -3,19 +3,20 @@
 Each micro-batch is decoded and validated.  Invalid records go to the
 quarantine table with their reason (each record once, also across retries
 and restarts).  Valid records are reduced to the first arrival of every
-transaction id in the batch, and ids already in the target - from the
-initial table or from earlier batches - are dropped with an anti-join.
-
-The target is a Parquet folder partitioned by id range and by batch
-(``id_range=<id div 2^20>/batch=<name>``): ``batch=base`` holds the rows the
-table started with, and every micro-batch writes its own partitions.  The
-anti-join reads only the id ranges the batch touches (partition pruning)
-and, inside them, only the batch's id span (Parquet statistics), so its
-cost follows the batch, not the table - also when a sender restarts from old
-ids.  A retried batch overwrites its own partitions and excludes them from
-the anti-join, so no id is ever stored twice.  Replaying the topic from the
-earliest offset with a fresh checkpoint adds nothing, because every valid
-id is already in the target.
+transaction id in the batch.  An id that the table started with keeps its row.
+Any other id keeps the row of its first arrival, also when that record is read
+after a later one: topic partitions are not read in the order of their
+timestamps.  The row then names the batch whose row it replaces, and readers
+leave the replaced row out, so a single write both adds and replaces.
+
+The target is a Parquet folder partitioned by id bucket and by batch:
+``batch=base`` holds the rows the table started with, and every micro-batch
+writes its own partitions.  A bucket holds every 256th run of about a million
+ids, so the number of folders does not grow with the ids.  The lookup of stored
+ids reads only the buckets the batch touches (partition pruning) and, inside
+them, only the batch's id span (Parquet statistics).  A retried batch overwrites
+its own partitions and leaves them out of the lookup, so no id is ever stored
+twice.  Replaying the topic with a fresh checkpoint adds nothing.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.messages import RECORD_KEY, first_arrivals, parse_messages
-from tillroll.schemas import MESSAGE_FIELDS, TRANSACTIONS
+from tillroll.operators.messages import ARRIVAL_ORDER, RECORD_KEY, first_arrivals, parse_messages
+from tillroll.schemas import MESSAGE_FIELDS, TOPIC_RECORD, TRANSACTIONS
 from tillroll.streaming.batches import batch_tag, others, read_batches, run_token, write_batch
 
 QUARANTINE = T.StructType(
@@ -43,39 +44,51 @@ QUARANTINE = T.StructType(
 )
 
 
-# Transaction ids per partition of the target.
-ID_RANGE = 1 << 20
+# Neighbouring transaction ids that share a bucket, and the number of buckets.
+ID_RUN = 1 << 20
+ID_BUCKETS = 256
 
+ARRIVAL = T.StructType([f for f in TOPIC_RECORD.fields if f.name in ARRIVAL_ORDER])
+STORED = T.StructType(TRANSACTIONS.fields + ARRIVAL.fields + [T.StructField("replaces", T.StringType(), True)])
 TARGET = T.StructType(
-    TRANSACTIONS.fields
-    + [T.StructField("id_range", T.LongType(), True), T.StructField("batch", T.StringType(), True)]
+    STORED.fields + [T.StructField("id_bucket", T.IntegerType(), True), T.StructField("batch", T.StringType(), True)]
 )
+BASE = "base"
 
 
-def id_range(column: str = "transaction_id") -> Column:
+def id_bucket(column: str = "transaction_id") -> Column:
     """The target partition of an id."""
-    return F.expr(f"`{column}` div {ID_RANGE}")
+    return F.expr(f"cast(pmod(`{column}` div {ID_RUN}, {ID_BUCKETS}) as int)")
 
 
 def write_target(rows: DataFrame, target: str, tag: str) -> None:
-    """Write rows as batch ``tag``, replacing that batch's partitions only."""
+    """Write rows as batch ``tag``, replacing that batch's partitions only.
+
+    Rows are gathered by bucket, and adaptive execution splits large buckets.
+    """
     (
-        rows.select(*MESSAGE_FIELDS)
-        .withColumn("id_range", id_range())
+        rows.select(*STORED.fieldNames())
+        .withColumn("id_bucket", id_bucket())
         .withColumn("batch", F.lit(tag))
-        .repartition("id_range")
+        .hint("rebalance", "id_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("id_range", "batch")
+        .partitionBy("id_bucket", "batch")
         .parquet(target)
     )
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The target with its id_range and batch partition columns."""
+    """Every row ever stored, with its partition columns."""
     return spark.read.schema(TARGET).option("basePath", target).parquet(target)
 
 
+def current_rows(rows: DataFrame) -> DataFrame:
+    """The rows of ``read_target`` that no later batch has replaced."""
+    replaced = rows.filter(F.col("replaces").isNotNull()).select("transaction_id", F.col("replaces").alias("batch"))
+    return rows.join(replaced, ["transaction_id", "batch"], "left_anti")
+
+
 def create_transaction_table(spark: SparkSession, target: str, initial: DataFrame | None = None) -> None:
     """Create the keyed purchase table unless it exists, holding ``initial``."""
     try:
@@ -83,16 +96,17 @@ def create_transaction_table(spark: SparkSession, target: str, initial: DataFram
         return
     except AnalysisException:
         pass
-    rows = initial if initial is not None else spark.createDataFrame([], TRANSACTIONS)
-    write_target(rows, target, "base")
-    # An empty table still needs its folder, so that readers find it.
-    if initial is None or rows.limit(1).count() == 0:
-        spark.createDataFrame([], TRANSACTIONS).write.mode("overwrite").parquet(f"{target}/id_range=0/batch=base")
+    if initial is None or initial.isEmpty():
+        # An empty table still needs its folder, so that readers find it.
+        spark.createDataFrame([], STORED).write.mode("overwrite").parquet(f"{target}/id_bucket=0/batch={BASE}")
+        return
+    unknown = [F.lit(None).cast(f.dataType).alias(f.name) for f in STORED.fields[len(MESSAGE_FIELDS) :]]
+    write_target(initial.select(*MESSAGE_FIELDS, *unknown), target, BASE)
 
 
 def read_transaction_table(spark: SparkSession, target: str) -> DataFrame:
     """The purchase table: one row per transaction id."""
-    return read_target(spark, target).drop("id_range", "batch")
+    return current_rows(read_target(spark, target)).select(*MESSAGE_FIELDS)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
@@ -145,15 +159,13 @@ class IngestBatch:
         )
         write_batch(bad.join(seen, ["kafka_partition", "kafka_offset"], "left_anti"), self.quarantine, tag)
 
-    def stored_ids(self, spark: SparkSession, tag: str, ranges: list[int], lo: int, hi: int) -> DataFrame:
-        """Ids already in the target, other batches only, within the given
-        id ranges (partition pruning) and between ``lo`` and ``hi`` (Parquet
-        statistics)."""
-        return (
+    def stored_rows(self, spark: SparkSession, tag: str, buckets: list[int], lo: int, hi: int) -> DataFrame:
+        """Current rows of other batches, within the given buckets (partition
+        pruning) and between the ids ``lo`` and ``hi`` (Parquet statistics)."""
+        return current_rows(
             others(read_target(spark, self.target), tag)
-            .filter(F.col("id_range").isin(ranges))
+            .filter(F.col("id_bucket").isin(buckets))
             .filter(F.col("transaction_id").between(lo, hi))
-            .select("transaction_id")
         )
 
     def _store(self, spark: SparkSession, parsed: DataFrame, tag: str) -> None:
@@ -165,21 +177,25 @@ class IngestBatch:
             firsts.unpersist()
 
     def _store_firsts(self, spark: SparkSession, decoded: DataFrame, firsts: DataFrame, tag: str) -> None:
-        # One row per id range the batch touches: at most ids / 2^20 values.
-        touched = firsts.groupBy(id_range().alias("r")).agg(
+        # One row per bucket.
+        touched = firsts.groupBy(id_bucket().alias("b")).agg(
             F.min("transaction_id").alias("lo"), F.max("transaction_id").alias("hi")
         ).collect()
         if not touched:
-            write_target(firsts, self.target, tag)
             return
         lo, hi = min(r.lo for r in touched), max(r.hi for r in touched)
-        stored = self.stored_ids(spark, tag, [r.r for r in touched], lo, hi)
+        arrival = F.struct(*ARRIVAL_ORDER)
+        stored = self.stored_rows(spark, tag, [r.b for r in touched], lo, hi).select(
+            "transaction_id", arrival.alias("stored_arrival"), F.col("batch").alias("replaces")
+        )
         if self.on_duplicate == "fail":
             repeated = decoded.groupBy("transaction_id").count().filter(F.col("count") > 1).limit(1).count()
             known = firsts.join(stored, "transaction_id", "left_semi").limit(1).count()
             if repeated or known:
                 raise ValueError("duplicate transaction id in the topic")
-        write_target(firsts.join(stored, "transaction_id", "left_anti"), self.target, tag)
+        earlier = (F.col("replaces") != BASE) & (arrival < F.col("stored_arrival"))
+        new = firsts.join(stored, "transaction_id", "left").filter(F.col("replaces").isNull() | earlier)
+        write_target(new, self.target, tag)
 
 
 def start_transaction_ingest(
