@@ -173,7 +173,8 @@ def test_severity_grows_with_hostile_words(spark):
         return " ".join(draw.sample(words, len(words)))
 
     rows = [(i, text((i % 8 == 0) * (1 + i % 3 * 3)), int(i % 8 == 0)) for i in range(1600)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled, labelled)
     new = spark.createDataFrame([(0, text(0), "x"), (1, text(1), "x"), (2, text(8), "x"), (3, None, "x")], "doc_id long, text string, grade string")
     got = [r.severity for r in toxicity.grade(new, model).orderBy("doc_id").collect()]
     assert got[0] < 0.5 and got[3] < 0.5 and got[0] < got[1] < got[2] and got[2] > 1.5
@@ -187,6 +188,6 @@ def test_empty_tables_give_empty_results(spark):
         repeated_text.without_repeats(docs), repeated_words.without_repeated_words(docs), minhash.near_duplicates(docs),
         bpe.encode(docs, file), language_model.score_texts(docs, F.lit(True)), mixing.mix_sources(docs),
         near_vectors.near_vectors(vectors), neighbours.nearest(vectors, vectors),
-        quality.score(docs, quality.fit(docs, docs, 0.5)), toxicity.grade(docs, toxicity.fit(docs)),
+        quality.score(docs, quality.fit(docs, docs, 0.5)), toxicity.grade(docs, toxicity.fit(docs, docs)),
     ):
         assert result.count() == 0

@@ -90,7 +90,7 @@ def toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's expected severity, learned from labels outside fold 2 of 4."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").where(~in_fold(4, 2) & F.col("toxic").isNotNull())
-    model = toxicity.fit(docs.join(labels.select("doc_id", "toxic").distinct(), "doc_id"))
+    model = toxicity.fit(docs, labels)
     return toxicity.grade(docs, model).select(
         "doc_id", in_fold(4, 2).alias("held_out"), F.col("toxic_chance").alias("score"),
         (F.col("toxic_chance") >= 0.5).cast("int").alias("predicted"), "severity", "grade",

@@ -1,7 +1,7 @@
 """Severity of toxic text by cumulative-link ordinal regression.
 
 Labels only tell toxic texts from others.  The terms that set toxic texts apart
-are found by counting, over all labelled documents, how many of either kind
+are found by counting, over the labelled documents at hand, how many of either kind
 hold a term; a toxic text's grade, from 1 (mild) to 3 (severe), then follows
 from how many such terms it has among its words.  One weight for each term, shared by
 all grades, and an ordered threshold for each grade give the chance that a
@@ -64,7 +64,7 @@ def _terms(column: pa.Array):
 def telling_terms(labelled: DataFrame, most: int = TERMS) -> np.ndarray:
     """Slots of at most `most` terms that toxic texts hold much more often.
 
-    labelled: text and toxic (0 or 1).  Counts every labelled text.
+    labelled: text and toxic (0 or 1).  Counts every one of them.
     """
 
     def count(batches):
@@ -80,7 +80,7 @@ def telling_terms(labelled: DataFrame, most: int = TERMS) -> np.ndarray:
     clean, toxic = (max([r["count"] for r in sizes if r["toxic"] == k], default=0) for k in (0, 1))
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (clean + 1.0))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    counts = labelled.select(F.col("toxic").cast("int"), "text").mapInArrow(count, "slot long, clean long, toxic long")
+    counts = labelled.mapInArrow(count, "slot long, clean long, toxic long")
     best = (
         counts.groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .select("slot", (odds / error).alias("z"), odds.alias("odds")).where("z > 3 and odds > 3")
@@ -132,17 +132,28 @@ def fit_grades(grades: np.ndarray, rows: np.ndarray, terms: np.ndarray, values:
     return weights, thresholds
 
 
-def fit(labelled: DataFrame, sample: int = 10_000) -> SeverityModel:
-    """Learn severity from labelled texts.
+def drawn(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """toxic and text of about `most` labelled documents of either kind, or of all if fewer.
 
-    labelled: doc_id, text and toxic (0 or 1).  Terms come from all of them; the
-    regression uses a fixed random sample of at most `sample` of either kind.
+    A hash of doc_id decides, so the draw is the same in every run.  Only the ids
+    drawn go to the tasks that read the texts; the texts themselves stay in place.
+    """
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    share = F.when(F.col("toxic") == 1, most / max(sizes.get(1, 0), 1)).otherwise(most / max(sizes.get(0, 0), 1))
+    ids = labels.where(place < share).select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("toxic", "text")
+
+
+def fit(docs: DataFrame, labels: DataFrame, term_sample: int = 100_000, sample: int = 10_000) -> SeverityModel:
+    """Learn severity from the texts of `docs` that `labels` marks.
+
+    labels: doc_id and toxic (0 or 1).  Terms come from about `term_sample`
+    documents of either kind, and the regression uses about `sample` of either.
     Without toxic or without other texts, every text is as severe as the next.
     """
-    terms = telling_terms(labelled)
-    drawn = [
-        labelled.where(F.col("toxic") == kind).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for kind in (0, 1)
-    ]
+    labels = labels.where("doc_id is not null and toxic in (0, 1)")
+    terms = telling_terms(drawn(docs, labels, term_sample))
 
     def measure(batches):
         for batch in batches:
@@ -153,9 +164,7 @@ def fit(labelled: DataFrame, sample: int = 10_000) -> SeverityModel:
                 names=["toxic", "words", "terms", "found"],
             )
 
-    # At most 2 * sample ids, so they may be sent to every task.
-    chosen = labelled.join(F.broadcast(drawn[0].unionByName(drawn[1]).distinct()), "doc_id").select(F.col("toxic").cast("int"), "text")
-    table = chosen.mapInArrow(measure, "toxic int, words long, terms binary, found binary").toArrow()
+    table = drawn(docs, labels, sample).mapInArrow(measure, "toxic int, words long, terms binary, found binary").toArrow()
     toxic, words = table.column("toxic").to_numpy(), table.column("words").to_numpy()
     found = [np.frombuffer(x, np.int64) for x in table.column("terms").to_pylist()]
     values = np.concatenate([np.zeros(0), *(np.frombuffer(x, np.float64) for x in table.column("found").to_pylist())])
