@@ -76,6 +76,7 @@ class Encoder(Vocabulary):
         for token, i in self.ids.items():
             self.automaton.add_word(token, i)
         self.automaton.make_automaton()
+        self.longest = max(map(len, self.ids))
         self.packed = [np.int32(i).tobytes() for i in range(len(self.offsets) - 1)].__getitem__
         self.words = regex.compile(WORD_PATTERN)
         self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
@@ -122,7 +123,7 @@ class Encoder(Vocabulary):
         if word in self.ids:
             return self.packed(self.ids[word])
         pairs, at, size, found, dead = self.pairs, 0, len(word), [], set()
-        choice, last = self._longest(word), None
+        choice, last = self._longest(word[: self.longest]), None
         while at < size:
             while choice and (
                 at + choice[0] in dead
@@ -135,7 +136,7 @@ class Encoder(Vocabulary):
                 at += choice[0]
                 last = choice[1]
                 if at < size:
-                    choice = self._longest(word[at:])
+                    choice = self._longest(word[at : at + self.longest])
             else:  # nothing fits behind the last token: replace that
                 dead.add(at)
                 length, _ = found.pop()
