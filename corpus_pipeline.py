@@ -69,8 +69,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """Token ids of each document, and whether decoding them gives its text again."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     digest = F.xxhash64(F.coalesce("text", F.lit("")))
-    encoded = bpe.encode(docs.select("doc_id", "source", "text", digest.alias("digest")), file)
-    return bpe.decode(encoded, file).select(
+    return bpe.encode_and_decode(docs.select("doc_id", "source", "text", digest.alias("digest")), file).select(
         "doc_id", "source", F.size("ids").alias("n_tokens"), "ids", (digest == F.col("digest")).alias("lossless")
     )
 

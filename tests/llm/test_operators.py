@@ -93,6 +93,8 @@ def test_tokens_equal_the_library_and_decode_to_the_text(docs):
     for row in rows:
         assert row.ids == tokenizer.encode(row["copy"] or "", add_special_tokens=False).ids
         assert row.text == (row["copy"] or "")
+    both = bpe.encode_and_decode(odd.withColumn("copy", F.col("text")), file)
+    assert sorted(map(repr, both.select(rows[0].__fields__).collect())) == sorted(map(repr, rows))
 
 
 def test_text_scores_are_probabilities(spark):

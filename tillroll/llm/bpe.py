@@ -17,6 +17,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 
@@ -179,19 +180,10 @@ def _vocabulary(content: str) -> Vocabulary:
     return Vocabulary(content)
 
 
-def encode(docs: DataFrame, tokenizer_file: str, column: str = "text") -> DataFrame:
-    """Add `ids`, the token ids of each text, in place of the column that holds it.
-
-    tokenizer_file is read where this is called and reaches the tasks with the
-    code.  Ids equal those of the tokenizers library without added special
-    tokens; special tokens that a text spells out get their own id.  Null and
-    empty texts have no ids.  Other columns stay; one named ids is replaced.
-    """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        content = docs.sparkSession.sparkContext.broadcast(file.read())
-    kept = [f"`{c}`" for c in docs.columns if c not in (column, "ids")]
+def _encoded(content: Broadcast, column: str):
+    """Batches with ids in place of the text, which is their first column."""
 
-    def encoded(batches):
+    def run(batches):
         encoder = _encoder(content.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
@@ -204,21 +196,14 @@ def encode(docs: DataFrame, tokenizer_file: str, column: str = "text") -> DataFr
                     names=[*part.schema.names[1:], "ids"],
                 )
 
-    source = docs.select(f"`{column}`", *kept)
-    return source.mapInArrow(encoded, _schema(source, column, "ids array<int>"))
-
+    return run
 
-def decode(tokens: DataFrame, tokenizer_file: str, column: str = "text") -> DataFrame:
-    """Add the text that each row's `ids` stand for; other columns stay.
 
-    Bytes that are not valid UTF-8 become U+FFFD; null ids give an empty text.
-    """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        content = tokens.sparkSession.sparkContext.broadcast(file.read())
-    kept = [f"`{c}`" for c in tokens.columns if c not in (column, "ids")]
+def _decoded(content: Broadcast, column: str, vocabulary_of=_vocabulary):
+    """Batches with one more column, the text of their ids."""
 
-    def decoded(batches):
-        vocabulary = _vocabulary(content.value)
+    def run(batches):
+        vocabulary = vocabulary_of(content.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
@@ -231,8 +216,47 @@ def decode(tokens: DataFrame, tokenizer_file: str, column: str = "text") -> Data
                 ]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, column])
 
-    source = tokens.select("ids", *kept)
-    return source.mapInArrow(decoded, _schema(source, column, f"`{column}` string"))
+    return run
+
+
+def encode(docs: DataFrame, tokenizer_file: str, column: str = "text") -> DataFrame:
+    """Add `ids`, the token ids of each text, in place of the column that holds it.
+
+    tokenizer_file is read where this is called and reaches the tasks with the
+    code.  Ids equal those of the tokenizers library without added special
+    tokens; special tokens that a text spells out get their own id.  Null and
+    empty texts have no ids.  Other columns stay; one named ids is replaced.
+    """
+    source = _text_first(docs, column)
+    return source.mapInArrow(_encoded(_content(docs, tokenizer_file), column), _schema(source, column, "ids array<int>"))
+
+
+def decode(tokens: DataFrame, tokenizer_file: str, column: str = "text") -> DataFrame:
+    """Add the text that each row's `ids` stand for; other columns stay.
+
+    Bytes that are not valid UTF-8 become U+FFFD; null ids give an empty text.
+    """
+    source = tokens.select("ids", *(f"`{c}`" for c in tokens.columns if c not in (column, "ids")))
+    return source.mapInArrow(_decoded(_content(tokens, tokenizer_file), column), _schema(source, column, f"`{column}` string"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, column: str = "text") -> DataFrame:
+    """`encode`, then `decode`, in one pass: the ids of each text and what they
+    decode to, in place of the text."""
+    source, content = _text_first(docs, column), _content(docs, tokenizer_file)
+    encoded, decoded = _encoded(content, column), _decoded(content, column, _encoder)
+    return source.mapInArrow(
+        lambda batches: decoded(encoded(batches)), _schema(source, column, f"ids array<int>, `{column}` string")
+    )
+
+
+def _content(df: DataFrame, tokenizer_file: str) -> Broadcast:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return df.sparkSession.sparkContext.broadcast(file.read())
+
+
+def _text_first(docs: DataFrame, column: str) -> DataFrame:
+    return docs.select(f"`{column}`", *(f"`{c}`" for c in docs.columns if c not in (column, "ids")))
 
 
 def _schema(source: DataFrame, without: str, more: str) -> str:

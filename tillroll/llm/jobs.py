@@ -58,11 +58,11 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str | No
     """Token count and digests of every document's token ids and decoded text."""
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    ids = bpe.encode(docs, file).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+    return bpe.encode_and_decode(docs, file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    return bpe.decode(ids, file).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
