@@ -109,6 +109,15 @@ def test_text_scores_are_probabilities(spark):
     assert got[3].n_tokens == 1 and got[3].score == pytest.approx(np.log10(0.5 / 3 + 0.5 * base["end"]))
 
 
+def test_counts_of_word_pairs_stay_apart(spark):
+    # The keys of "git tot" and "furu gepu" have their lower 32 bits and their bucket in common.
+    rows = [(1, "git tot"), (2, "furu"), (3, "gepu"), (4, "furu gepu")]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 4, 0.5)
+    got = {r.doc_id: r.score for r in scored.collect()}
+    # Seven tokens of five kinds; furu and gepu each came once, but never in a row.
+    assert got[4] == pytest.approx(np.log10([0.5 / 3 + 0.5 * 0.15, 0.5 * 0.15, 0.5 + 0.5 * 0.35]).sum())
+
+
 def test_sources_reach_their_targets(spark):
     rows = [(i, "word " * (1 + i % 7), f"s{min(i % 9, 4)}" if i % 11 else None) for i in range(3000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))

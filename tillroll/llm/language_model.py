@@ -75,10 +75,10 @@ def score_texts(docs: DataFrame, training: Column, pair_weight: float = 0.25) ->
         *_, offsets, words, pairs = keys_of(table)
         learned = np.repeat(table.column("training").to_numpy(), np.diff(offsets))
         shelf, tables = table.column("shelf")[0].as_py(), []
-        for kind, keys, width in ((_WORDS, words, np.uint64), (_PAIRS, pairs, np.uint32)):
+        for kind, keys in ((_WORDS, words), (_PAIRS, pairs)):
             found, place = distinct(keys)
             counts = np.bincount(place[learned], minlength=len(found))
-            part = packed(shelf, shelves, found, keys=found.astype(width), counts=counts)
+            part = packed(shelf, shelves, found, keys=found, counts=counts)
             slim = [small(x).tobytes() for x in unpacked(part, "counts", np.int64)]
             part = part.set_column(part.schema.get_field_index("counts"), "counts", pa.array(slim, pa.binary()))
             tables.append(part.append_column("kind", pa.array(np.full(part.num_rows, kind), pa.int32())))
@@ -86,7 +86,7 @@ def score_texts(docs: DataFrame, training: Column, pair_weight: float = 0.25) ->
 
     def answer(asked: pa.Table) -> pa.Table:
         kind = asked.column("kind")[0].as_py()
-        keys = unpacked(asked, "keys", np.uint64 if kind == _WORDS else np.uint32)
+        keys = unpacked(asked, "keys", np.uint64)
         lengths = [len(x) for x in keys]
         found, place = distinct(np.concatenate(keys))
         counts = unpacked_counts(asked.column("counts").to_pylist(), lengths)
