@@ -165,6 +165,23 @@ def test_nearest_vectors_are_found(spark):
     assert hits >= 0.9 * 150 and len(found) == 150
 
 
+@pytest.mark.parametrize("n", [2, 4, 9])
+def test_small_tables_give_as_many_neighbours_as_they_hold(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 8))
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(vectors, vectors, 5).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {i: min(5, n - 1) for i in range(n)}
+
+
+def test_repeated_rows_are_one_neighbour(spark):
+    # Ids 1 to 8 lie ever further from id 0; 1 has many rows with slightly different vectors, and 2 many equal ones.
+    rows = [(i, [1.0, 0.1 * i]) for i in range(9)] + [(1, [1.0, 0.1 + 0.001 * j]) for j in range(20)] + [(2, [1.0, 0.2])] * 20
+    rows += [(20 + i, [1.0, 0.2]) for i in range(2)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id = 0"), 5, visited=1.0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 20, 21, 3]
+
+
 def test_quality_is_learned_from_good_texts_only(spark):
     draw = random.Random(1)
     clean = lambda: " ".join(draw.choice("the cat sat on a mat by some old tree".split()) for _ in range(60)) + "."
