@@ -131,6 +131,12 @@ def test_sources_reach_their_targets(spark):
     assert mixed.exceptAll(mixed).count() == 0
 
 
+def test_sources_of_one_size_and_weight_share_one_level(spark):
+    sizes = spark.createDataFrame([(x, 100) for x in ("a", "b", "c", "d", "e", None)], "source string, source_size long")
+    targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
+    assert targets == {"a": 50, "b": 100, "c": 150, "d": 50, "e": 100, None: 150}
+
+
 def test_near_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 16))

@@ -53,9 +53,10 @@ def source_targets(sizes: DataFrame) -> DataFrame:
             (F.sum("source_size").over(everything) - F.coalesce(F.sum(most).over(earlier), F.lit(0)))
             / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0))),
         )
+        .withColumn("place", F.row_number().over(by_limit))
     )
     # Sources whose limit lies below the level reached so far stop there.
-    level = F.min(F.when(F.col("limit") >= F.col("level"), F.struct("limit", "weight", "source", "level"))).over(everything)["level"]
+    level = F.min(F.when(F.col("limit") >= F.col("level"), F.struct("place", "level"))).over(everything)["level"]
     return weighed.withColumn("shared", level).select(
         "source", "source_size", F.least(most.cast("double"), F.col("shared") * F.col("weight")).alias("target")
     )
