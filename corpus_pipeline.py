@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, jobs, minhash, mixing, repeated_text
@@ -34,10 +34,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat a doc_id stay or go together; rows without one stay.
+    Rows that repeat a doc_id stay or go together, except that only one of those
+    that also have the same text stays.  Rows without a doc_id stay.
     """
     extra = minhash.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    # The order only makes the choice the same each time.
+    others = F.to_json(F.struct(*(f"`{c}`" for c in docs.columns if c != "text")))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(others))
+    rows = docs.join(extra, "doc_id", "left_anti").select(F.struct("*").alias("row"), copy.alias("copy"))
+    return rows.where("row.doc_id is null or copy = 1").select("row.*").select(*(f"`{c}`" for c in docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
