@@ -21,14 +21,26 @@ from tillroll.workspace import new_run_folder
 BATCH_ROWS = "1000"
 
 
+def with_others_packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The used columns, and the others in a struct, where no operator replaces them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used] or [F.lit(None).cast("int").alias("none")]
+    return docs.select(*used, F.struct(*others).alias("other"))
+
+
+def unpacked(rows: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """The given columns of rows whose others were packed."""
+    return rows.select(*(F.col(c if c in used else f"other.`{c}`").alias(c) for c in columns))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier finds more likely bad than good.
 
     As the first stage, it also sets how many rows go to Python at a time.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
-    scored = jobs.learned_quality(docs, read_table(spark, tables_dir, "labels"))
-    return scored.where("score >= 0.5").select(docs.columns)
+    used = "doc_id", "text"
+    scored = jobs.learned_quality(with_others_packed(docs, *used), read_table(spark, tables_dir, "labels"))
+    return unpacked(scored.where("score >= 0.5"), docs.columns, *used)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -66,8 +78,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their targets."""
-    mixed = mixing.mix_sources(docs).where("passes > 0")
-    return mixed.withColumn("passes", F.explode(F.array_repeat(F.lit(1), F.col("passes")))).select(docs.columns)
+    used = "doc_id", "text", "source"
+    mixed = mixing.mix_sources(with_others_packed(docs, *used)).where("passes > 0")
+    repeated = mixed.withColumn("passes", F.explode(F.array_repeat(F.lit(1), F.col("passes"))))
+    return unpacked(repeated, docs.columns, *used)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

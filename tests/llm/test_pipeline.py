@@ -12,3 +12,13 @@ def test_one_row_stays_of_a_document_loaded_twice(spark):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[0], *rows[2:4], *rows[5:]], key=repr)
+
+
+def test_other_columns_keep_their_values(spark, tmp_path):
+    names = "score", "size", "source_size", "target", "passes"
+    rows = [(i, f"a few words {i}", "s", *(f"{c} {i}" for c in names)) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    # No label belongs to a document, so all texts count as good.
+    spark.createDataFrame([(1000, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.keep_good_texts, corpus_pipeline.mix_by_source):
+        assert sorted(map(tuple, stage(spark, docs, str(tmp_path)).collect())) == rows
