@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
+from tests.llm.test_operators import SCHEMA, made_up_texts
 
 
 def test_one_row_stays_of_a_document_loaded_twice(spark):
@@ -22,3 +25,21 @@ def test_other_columns_keep_their_values(spark, tmp_path):
     spark.createDataFrame([(1000, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     for stage in (corpus_pipeline.keep_good_texts, corpus_pipeline.mix_by_source):
         assert sorted(map(tuple, stage(spark, docs, str(tmp_path)).collect())) == rows
+
+
+@pytest.mark.parametrize("rows", [made_up_texts(), []], ids=["odd", "empty"])
+def test_stages_take_odd_and_empty_tables(spark, tmp_path, rows):
+    spark.createDataFrame([(1000, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    good, single, cut, mixed = (stage for _, stage in corpus_pipeline.STAGES[:-1])
+    taken = {stage: stage(spark, docs, str(tmp_path)) for stage in (good, single, cut, mixed)}
+    assert all(kept.columns == docs.columns for kept in taken.values())
+    got = {stage: [tuple(r) for r in kept.collect()] for stage, kept in taken.items()}
+    assert sorted(got[good], key=repr) == sorted(rows, key=repr)
+    assert set(got[single]) <= set(rows) and len(got[single]) == len(set(got[single]))
+    given = {(r[0], *r[2:]): len(r[1] or "") for r in rows}
+    assert all(len(r[1] or "") <= given[r[0], *r[2:]] for r in got[cut])
+    assert set(got[mixed]) <= set(rows)
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert bool(tokens) == bool(rows) and all(r.lossless and r.n_tokens == len(r.ids) for r in tokens)
