@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    bpe, language_model, minhash, mixing, near_vectors, neighbours, quality, repeated_text, repeated_words, toxicity,
+    bpe, collocations, language_model, middle, minhash, mixing, near_vectors, neighbours, packing, quality, repeated_text,
+    repeated_words, toxicity,
 )
 from tillroll.sources.tables import read_table
 
@@ -106,3 +107,26 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors found nearest to every fiftieth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def gap_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document with its middle moved to the end, and moved back."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return middle.fill_in_middle(docs, restored=True).select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def telling_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of two and three words of each language."""
+    found = collocations.collocations(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 4096 tokens."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(read_table(spark, tables_dir, "documents"), file).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
