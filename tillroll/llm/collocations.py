@@ -3,8 +3,10 @@
 Every run of up to `longest` words gets a fingerprint from prefix polynomials
 (Rabin-Karp) modulo primes.  Tasks count equal fingerprints in their part of
 the corpus, and one shuffle adds the counts up and keeps the place of one
-occurrence.  Only phrases that come often enough are then read from their places
-in the texts; whatever follows compares their words, not fingerprints.
+occurrence.  A longer phrase comes no more often than the word pairs in it, so a
+second pass over the texts counts only those whose pairs all come often enough.
+Only frequent phrases are then read from their places in the texts; whatever
+follows compares their words, not fingerprints.
 
 Phrases of no words stand for the words themselves: their count is the number
 of all words of a language.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,9 @@ _BASES = ((1203948573, 982451653, 1640531527), (1597334677, 1103515245, 74779640
 _BLOCK = 3 << 22
 #: Codes that share one running polynomial.
 _STEP = 1 << 17
+#: Bits that tell which word pairs may be frequent, and those of one page.  Pairs
+#: that share a bit only cost the second pass some work: its counts are exact.
+_BITS, _PAGE = 1 << 27, 1 << 19
 #: Parts of a language's phrases that are ranked before all of them.
 _RANKED_PARTS = 64
 
@@ -102,6 +108,13 @@ class _Phrases:
         """The text of each word."""
         return np.searchsorted(self.at, first, side="right") - 1
 
+    def join_only(self, bits: np.ndarray) -> None:
+        """Let phrases hold only word pairs that have a bit."""
+        first, _, prints, *_ = self.of_length(2)
+        slots = prints & np.uint64(_BITS - 1)
+        self.joined = np.zeros_like(self.joined)
+        self.joined[first] = bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1
+
     def of_length(self, n: int):
         """First word, text, fingerprint, mark and weight of each phrase of n words."""
         if not n:
@@ -128,14 +141,19 @@ def _blocks(batch: pa.RecordBatch):
         yield a, b, _Phrases(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], languages[a:b])
 
 
-def _counted(longest: int):
-    """One row for each phrase of a block of texts, in the order of the texts."""
+def _counted(lengths: range, pairs: Broadcast | None = None):
+    """One row for each phrase of a block of texts, in the order of the texts.
+
+    With pairs, phrases that hold a pair without a bit there are left out.
+    """
 
     def run(batches):
         for batch in batches:
             places = batch.column("place").to_numpy()
             for a, _, phrases in _blocks(batch):
-                for n in range(longest + 1):
+                if pairs is not None:
+                    phrases.join_only(pairs.value)
+                for n in lengths:
                     _, owner, prints, marks, weights = phrases.of_length(n)
                     if not len(prints):
                         continue
@@ -190,6 +208,22 @@ def _spelled(longest: int):
     return run
 
 
+def _pair_bits(frequent: DataFrame) -> Broadcast:
+    """A bit for each frequent phrase; their number is fixed, and so is what the driver gets."""
+
+    def page(table: pa.Table) -> pa.Table:
+        bits = np.zeros(_PAGE, np.uint8)
+        bits[table.column("slot").to_numpy() % _PAGE] = 1
+        return pa.table({"page": table.column("page")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+
+    slots = frequent.select(F.col("print").bitwiseAND(F.lit(_BITS - 1)).alias("slot")).distinct()
+    pages = slots.withColumn("page", F.expr(f"slot div {_PAGE}")).groupBy("page").applyInArrow(page, "page long, bits binary")
+    found = np.zeros((_BITS // _PAGE, _PAGE // 8), np.uint8)
+    for row in pages.collect():
+        found[row.page] = np.frombuffer(row.bits, np.uint8)
+    return frequent.sparkSession.sparkContext.broadcast(found.ravel())
+
+
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     """lang, words (their number), phrase and seen (its count) of each phrase of
     up to `longest` words that comes at least `least` times in its language."""
@@ -200,13 +234,17 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("place"), F.coalesce("text", F.lit("")).alias("text"),
         lang.alias("lang"), F.xxhash64(lang).alias("language"),
     )
-    (
-        texts.select("place", "text", "language").mapInArrow(_counted(longest), "print long, mark int, seen long, place long")
-        # Counts were added up within the tasks; what is left is mostly distinct.
-        .repartition("print").groupBy("print", "mark").agg(F.sum("seen").alias("seen"), F.min("place").alias("place"))
-        .where(F.col("seen") >= least).write.parquet(f"{folder}/counts")
-    )
-    wanted = spark.read.parquet(f"{folder}/counts").groupBy("place").agg(F.collect_list(F.struct("print", "mark", "seen")).alias("wanted"))
+    pairs = None
+    for name, lengths in (("pairs", range(min(longest, 2) + 1)), ("longer", range(3, longest + 1))):
+        (
+            texts.select("place", "text", "language").mapInArrow(_counted(lengths, pairs), "print long, mark int, seen long, place long")
+            # Counts were added up within the tasks; what is left is mostly distinct.
+            .repartition("print").groupBy("print", "mark").agg(F.sum("seen").alias("seen"), F.min("place").alias("place"))
+            .where(F.col("seen") >= least).write.parquet(f"{folder}/counts/{name}")
+        )
+        pairs = pairs or _pair_bits(spark.read.parquet(f"{folder}/counts/{name}"))
+    counts = spark.read.parquet(f"{folder}/counts/pairs", f"{folder}/counts/longer")
+    wanted = counts.groupBy("place").agg(F.collect_list(F.struct("print", "mark", "seen")).alias("wanted"))
     # Rows that share a doc_id spell the same phrases.
     texts.join(wanted, "place").select("text", "lang", "language", "wanted").mapInArrow(
         _spelled(longest), "lang string, words int, phrase string, seen long"
