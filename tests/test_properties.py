@@ -36,14 +36,16 @@ RETENTION_CASES = [
     (R.retention_counts, P.RETENTION_COUNTS_SQL, False),
     (R.mom_retention, P.MOM_RETENTION_SQL, True),
     (R.first_purchases, P.FIRST_PURCHASES_SQL, False),
-    (R.assign_cohorts, P.ASSIGN_COHORTS_SQL, False),
+    (lambda tx: R.assign_cohorts(tx, R.known_first_purchases(tx)), P.ASSIGN_COHORTS_SQL, False),
     (R.cohort_sizes, P.COHORT_SIZES_SQL, False),
-    (R.attach_cohort_sizes, P.ATTACH_COHORT_SIZES_SQL, False),
+    (lambda tx: R.attach_cohort_sizes(tx, R.known_first_purchases(tx)), P.ATTACH_COHORT_SIZES_SQL, False),
     (R.cohort_activity, P.COHORT_ACTIVITY_SQL, False),
     (R.cohort_retention, P.COHORT_RETENTION_SQL, True),
     (R.monthly_purchase_counts, P.MONTHLY_PURCHASE_COUNTS_SQL, False),
     (R.repeat_buyer_counts, P.REPEAT_BUYER_COUNTS_SQL, False),
     (R.repurchase_rate, P.REPURCHASE_RATE_SQL, True),
+    (R.monthly_customer_movements, P.MONTHLY_CUSTOMER_MOVEMENTS_SQL, True),
+    (R.repurchase_timing, P.REPURCHASE_TIMING_SQL, True),
 ]
 
 

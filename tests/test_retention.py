@@ -29,6 +29,8 @@ CASES = [
     (P.repurchase_rate, P.REPURCHASE_RATE_SQL, True),
     (P.retention_metrics_refresh, P.RETENTION_METRICS_LONG_SQL, False),
     (P.cohort_revenue, P.COHORT_REVENUE_SQL, True),
+    (P.monthly_customer_movements, P.MONTHLY_CUSTOMER_MOVEMENTS_SQL, True),
+    (P.repurchase_timing, P.REPURCHASE_TIMING_SQL, True),
 ]
 
 

@@ -22,6 +22,8 @@ CASES = [
     (S.sales_delivery_audit, S.SALES_DELIVERY_AUDIT_SQL, False),
     (S.redelivered_sales_files, S.REDELIVERED_SALES_FILES_SQL, False),
     (S.late_sales_lines, S.LATE_SALES_LINES_SQL, False),
+    (S.redelivery_profit_changes, S.REDELIVERY_PROFIT_CHANGES_SQL, False),
+    (S.double_loaded_sales, S.DOUBLE_LOADED_SALES_SQL, True),
     (S.store_location_variants, S.STORE_LOCATION_VARIANTS_SQL, False),
     (S.write_clean_sales_csv, S.WRITE_CLEAN_SALES_CSV_SQL, False),
     (S.bulk_load_sales, S.BULK_LOAD_SALES_SQL, False),

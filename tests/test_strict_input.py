@@ -15,13 +15,17 @@ from tillroll.streaming.batches import run_token
 
 GOOD = '{"transaction_id": 1, "customer_id": 2, "transaction_date": "2024-01-02", "amount": 3}'
 
+REPEATED = GOOD[:-1] + ', "note": 1, "note": 2}'
+
 
 def test_only_one_json_object_is_a_message(spark):
     # Values made up for this test.
     values = {
         GOOD: None, f" {GOOD}\n": None, GOOD[:-1] + ', "amount": 3}': None,
         GOOD + "}": "not_json", GOOD + ",{}": "not_json", GOOD + GOOD: "not_json", GOOD.replace('"', "'"): "not_json",
-        GOOD.replace("2024-01-02", "2024\t01"): "not_json", f"[{GOOD}]": "not_json", "": "not_json",
+        GOOD.replace("2024-01-02", "2024\t01"): "not_json", REPEATED: None, REPEATED.replace('"', "'"): "not_json",
+        REPEATED.replace('"transaction_id": 1', '"transaction_id": null, "note": "a\tb"'): "not_json",
+        GOOD.replace("1,", '"1\\n",'): "bad_value", GOOD.replace("3}", '"3\\n"}'): "bad_value", f"[{GOOD}]": "not_json", "": "not_json",
     }
     now = dt.datetime(2024, 10, 1)
     rows = [(0, i, now, v.encode()) for i, v in enumerate(values)]

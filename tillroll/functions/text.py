@@ -32,13 +32,13 @@ DIGIT_RUN = r"\p{Nd}+"
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent.  Thousands separators, 'nan', 'inf' and letters fail.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A JSON-style integer, as an id must be written.
-INTEGER_NUMBER = r"^-?[0-9]+$"
+INTEGER_NUMBER = r"^-?[0-9]+\z"
 
 # An ISO calendar date with four-digit year and two-digit month and day.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -82,7 +82,7 @@ def product_number(text: Column | str) -> Column:
     scripts' digits, empty text and overflow give null.
     """
     text = _col(text)
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def _decimal(text: Column, precision: int, scale: int) -> Column:
@@ -90,18 +90,20 @@ def _decimal(text: Column, precision: int, scale: int) -> Column:
 
     Converting a number such as 1e-100000000 digit by digit takes minutes.
     Where the exponent outweighs the digits written, the value is zero or does
-    not fit, whatever the digits are.
+    not fit, whatever the digits are.  Few amounts have an exponent, so only
+    those are looked at that closely.
     """
     kind = f"decimal({precision},{scale})"
-    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1)
     # An exponent beyond an int is as extreme as its sign says.
     extreme = F.when(exponent.startswith("-"), F.lit(-(2**31) + 1)).otherwise(F.lit(2**31 - 1))
     power = F.when(exponent == "", F.lit(0)).otherwise(F.coalesce(exponent.try_cast("int"), extreme)).cast("long")
     is_zero = ~text.rlike(r"^[^eE]*[1-9]")
     reach = F.length(text) + precision
+    scientific = F.when(is_zero | (power < -reach), F.lit(0).cast(kind)).when(power <= reach, text.try_cast(kind))
     return F.when(
         text.rlike(DECIMAL_NUMBER),
-        F.when(is_zero | (power < -reach), F.lit(0).cast(kind)).when(power <= reach, text.try_cast(kind)),
+        F.when(text.contains("e") | text.contains("E"), scientific).otherwise(text.try_cast(kind)),
     )
 
 

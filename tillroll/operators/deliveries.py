@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import typed_sales, valid_sales
+from tillroll.operators.profit import PROFIT
 from tillroll.schemas import SALES_COLUMNS
 
 
@@ -92,6 +93,34 @@ def redelivered_sales_files(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def redelivery_profit_changes(raw: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Daily store profits that differ once corrected copies replace the first.
+
+    The old version of the sales table holds ``loaded`` and the valid lines of
+    each file's first arrival, the new version those of its last arrival.  Per
+    (date, store_id) whose profit differs: old_profit and new_profit, null where
+    that version has no line.  Each line is read once and adds to the sums of
+    the versions that hold it.
+    """
+    copies = raw.groupBy("file_name").agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+    marked = raw.join(copies, "file_name").select(
+        *SALES_COLUMNS, (F.col("arrived_at") == F.col("first")).alias("old"), (F.col("arrived_at") == F.col("last")).alias("new")
+    ).filter("old or new")
+    versions = ["old", "new"]
+    lines = valid_sales(typed_sales(marked, versions), versions).select("date", "store_id", "sp", "cp", *versions).unionByName(
+        loaded.select("date", "store_id", "sp", "cp", *[F.lit(True).alias(v) for v in versions])
+    )
+    sums = lines.groupBy("date", "store_id").agg(
+        *[
+            (F.sum(F.when(F.col(v), F.col("sp"))) - F.sum(F.when(F.col(v), F.col("cp")))).cast(PROFIT).alias(f"{v}_profit")
+            for v in versions
+        ],
+        *[F.max(v).alias(f"in_{v}") for v in versions],
+    )
+    same = F.col("old_profit").eqNullSafe(F.col("new_profit")) & (F.col("in_old") == F.col("in_new"))
+    return sums.filter(~same).select("date", "store_id", "old_profit", "new_profit")
+
+
 def late_sales_lines(raw: DataFrame, deliveries: DataFrame, max_days: int = 1) -> DataFrame:
     """Per arrival, the valid lines whose sales date lies more than
     ``max_days`` days before the arrival's run date.

@@ -15,7 +15,7 @@ sent many times costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import iso_date, json_decimal, json_integer
@@ -25,6 +25,9 @@ from tillroll.schemas import MESSAGE_FIELDS, MESSAGE_TEXT
 RECORD_KEY = ["kafka_partition", "kafka_offset", "kafka_timestamp"]
 ARRIVAL_ORDER = ["kafka_timestamp", "kafka_partition", "kafka_offset"]
 PAYLOAD = ["customer_id", "transaction_date", "amount"]
+STRICT_JSON = {
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken", "mode": "PERMISSIVE",
+}
 
 
 def _reason(text: Column, keys: Column, raw: Column) -> Column:
@@ -34,8 +37,11 @@ def _reason(text: Column, keys: Column, raw: Column) -> Column:
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     framed = F.try_parse_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')))
     strict = F.try_variant_get(framed, "$.end", "int") == 1
-    # An object that repeats a key is valid, but no variant holds it.
+    # An object that repeats a key is valid, but no variant holds it.  With
+    # options set, Spark's reader is as strict, and reads every field.
     repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    read = F.from_json(text, "transaction_id string, broken string", STRICT_JSON)
+    repeats &= F.coalesce(read.isNotNull() & read["broken"].isNull(), F.lit(False))
     closes = F.regexp_like(text, F.lit(r"\}[ \t\n\r]*\z"))
     is_object = F.coalesce(
         text.isNotNull() & F.is_valid_utf8(text) & keys.isNotNull() & closes & alone & (F.coalesce(strict, F.lit(False)) | repeats),
@@ -132,6 +138,39 @@ def table_after_ingest(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.select(*cols).unionByName(new_transactions(decoded, stored).select(*cols))
 
 
+def record_outcomes(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """What becomes of the records of each topic partition in an ingest.
+
+    ``parsed`` comes from ``parse_messages``, and ``stored`` is the purchase
+    table before the ingest.  Per kafka_partition: last_offset, records, and how
+    many of them are stored (the first arrival of a new id), already_stored,
+    repeated (a later arrival of a new id) or quarantined.  Records are counted
+    per id and partition first, so an id sent very often is a few rows.
+    """
+    valid = F.col("reason").isNull()
+    counts = parsed.groupBy("kafka_partition", valid.alias("valid"), F.when(valid, F.col("transaction_id")).alias("transaction_id")).agg(
+        F.count(F.lit(1)).alias("records"), F.max("kafka_offset").alias("last_offset"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first")
+    )
+    known = stored.select("transaction_id", F.lit(True).alias("known"))
+    outcome = counts.join(known, "transaction_id", "left").withColumn(
+        "earliest", F.min("first").over(Window.partitionBy("valid", "transaction_id", F.when(~F.col("valid"), F.col("kafka_partition"))))
+    )
+    new = F.col("valid") & F.col("known").isNull()
+    stored_now = F.when(new & (F.col("first") == F.col("earliest")), F.lit(1)).otherwise(F.lit(0))
+
+    def total(column: Column, name: str) -> Column:
+        return F.sum(column).cast("bigint").alias(name)
+
+    return outcome.groupBy("kafka_partition").agg(
+        F.max("last_offset").alias("last_offset"),
+        total(F.col("records"), "records"),
+        total(stored_now, "stored"),
+        total(F.when(F.col("valid") & F.col("known"), F.col("records")).otherwise(0), "already_stored"),
+        total(F.when(new, F.col("records") - stored_now).otherwise(0), "repeated"),
+        total(F.when(~F.col("valid"), F.col("records")).otherwise(0), "quarantined"),
+    )
+
+
 def conflicting_payloads(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     """Transaction ids carried with two or more distinct payloads, counting
     the valid messages and the stored row (null equal to null)."""

@@ -11,10 +11,11 @@ grouping-sets aggregate, so the large table is scanned and shuffled once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.rates import round_money
+from tillroll.schemas import SALES_COLUMNS
 
 TOTAL = "decimal(28,2)"
 PROFIT = "decimal(29,2)"
@@ -147,6 +148,30 @@ def profit_report_preview(sales: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def double_loaded_sales(sales: DataFrame) -> DataFrame:
+    """Lines of each sales date that repeat others exactly, and their profit.
+
+    The table has no key, so a load that ran twice shows only as equal rows.  In
+    a group of rows that agree in all nine columns, all but one are repeats;
+    they may also be separate sales, so this only reports.  Equal rows are
+    counted within the tasks first, so a block loaded many times stays small.
+    """
+    alike = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("lines"))
+    repeats = F.col("lines") - 1
+
+    def profit_of(times: Column) -> Column:
+        n = times.cast("decimal(15,0)")
+        return (F.sum(F.col("sp") * n) - F.sum(F.col("cp") * n)).cast(PROFIT)
+
+    return sort_report(
+        alike.groupBy("date").agg(
+            F.sum("lines").alias("sales_lines"), F.sum(repeats).alias("repeated_lines"),
+            profit_of(F.col("lines")).alias("profit"), profit_of(repeats).alias("repeated_profit"),
+        ),
+        ["date"],
+    )
+
+
 def category_profit(sales: DataFrame) -> DataFrame:
     """Revenue, cost and profit per (date, product_category), in key order.
 

@@ -235,6 +235,46 @@ def attach_cohort_sizes(tx: DataFrame, firsts: DataFrame) -> DataFrame:
     )
 
 
+# -- movements --------------------------------------------------------------
+
+
+def monthly_customer_movements(tx: DataFrame) -> DataFrame:
+    """How the active customers of each month differ from those of the month before.
+
+    Per calendar month from the first purchase to the last, months without
+    purchases included: active_customers, and of them those who are new, were
+    retained from the month before, or returned after a gap; and the
+    lost_customers of the month before.  Unknown customers and dates are left out.
+
+    Each active month tells what the customer did in it, and when the next month
+    is not active either, it also sends a loss there, so nothing is joined.
+    """
+    known = tx.select("customer_id", "transaction_date").filter(
+        F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
+    )
+    by_customer = Window.partitionBy("customer_id").orderBy("month")
+    before = F.lag("month").over(by_customer)
+    kind = F.when(before.isNull(), "new").when(before == F.add_months("month", -1), "retained").otherwise("returned")
+    stays = F.coalesce(F.lead("month").over(by_customer) == next_month("month"), F.lit(False))
+    moves = customer_months(known).select("month", kind.alias("kind"), stays.alias("stays"))
+    lost = F.struct(next_month("month").alias("month"), F.lit("lost").alias("kind"))
+    events = moves.select(F.inline(F.when(F.col("stays"), F.array(F.struct("month", "kind"))).otherwise(F.array(F.struct("month", "kind"), lost))))
+    kinds = ["new", "retained", "returned", "lost"]
+    counts = events.groupBy("month").agg(*[F.count_if(F.col("kind") == k).cast("bigint").alias(k) for k in kinds])
+    # One row per calendar month: small enough to be held as one map.
+    active = F.when(F.col("new") + F.col("retained") + F.col("returned") > 0, F.col("month"))
+    calendar = counts.agg(
+        F.min(active).alias("first"), F.max(active).alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct(*kinds)))).alias("counts"),
+    )
+    months = calendar.select("counts", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    new, retained, returned, gone = (F.coalesce(F.col("counts")[F.col("month")][k], F.lit(0).cast("bigint")) for k in kinds)
+    return months.select(
+        month_start_text("month").alias("month"), (new + retained + returned).alias("active_customers"), new.alias("new_customers"),
+        retained.alias("retained_customers"), returned.alias("returned_customers"), gone.alias("lost_customers"),
+    ).orderBy("month")
+
+
 # -- repurchase rate --------------------------------------------------------
 
 
@@ -280,6 +320,42 @@ def repurchase_rate_of(months: DataFrame) -> DataFrame:
     )
 
 
+def repurchase_timing(tx: DataFrame) -> DataFrame:
+    """How many customers of each cohort buy again, and after how many days.
+
+    Per cohort month: customers, repeat_customers (two purchases or more) and
+    exact quartiles of the days from the first purchase to the second, which are
+    never interpolated.  Unknown customers and dates are left out.
+
+    Purchases are reduced to days first, and each task keeps the two earliest
+    days of a customer before anything is shuffled by customer.  Waits are
+    counted before they are ranked, so a cohort is one row per length of wait.
+    """
+    days = tx.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()).groupBy(
+        "customer_id", "transaction_date"
+    ).agg(F.count(F.lit(1)).alias("purchases"))
+    day = F.row_number().over(Window.partitionBy("customer_id").orderBy("transaction_date"))
+    customers = days.withColumn("day", day).filter(F.col("day") <= 2).groupBy("customer_id").agg(
+        F.min("transaction_date").alias("first"), F.max("transaction_date").alias("second"),
+        F.max(F.when(F.col("day") == 1, F.col("purchases"))).alias("on_first"), F.count(F.lit(1)).alias("days"),
+    )
+    wait = F.when(F.col("on_first") > 1, F.lit(0)).when(F.col("days") > 1, F.datediff("second", "first"))
+    waits = customers.groupBy(month_label("first").alias("cohort_month"), wait.alias("wait")).agg(F.count(F.lit(1)).alias("customers"))
+    repeat = F.when(F.col("wait").isNotNull(), F.col("customers")).otherwise(F.lit(0))
+    cohort = Window.partitionBy("cohort_month")
+    ranked = waits.select(
+        "*", repeat.alias("repeat"), F.sum(repeat).over(cohort.orderBy(F.col("wait").asc_nulls_first())).alias("reached"),
+        F.sum(repeat).over(cohort).alias("total"),
+    )
+    quartiles = [
+        F.min(F.when((F.col("repeat") > 0) & (4 * F.col("reached") >= q * F.col("total")), F.col("wait"))).alias(f"days_p{25 * q}")
+        for q in (1, 2, 3)
+    ]
+    return ranked.groupBy("cohort_month").agg(
+        F.sum("customers").alias("customers"), F.sum("repeat").alias("repeat_customers"), *quartiles
+    ).orderBy("cohort_month")
+
+
 def approx_monthly_active_customers(tx: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct known customers per month, from HyperLogLog++ sketches.
 

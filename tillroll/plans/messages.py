@@ -17,7 +17,7 @@ from tillroll.workspace import new_run_folder
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The recorded topic, spread over all cores for JSON parsing."""
+    """The recorded topic."""
     return read_table(spark, tables_dir, "purchase_messages")
 
 

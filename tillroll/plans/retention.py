@@ -97,6 +97,16 @@ def cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.cohort_revenue(purchases(spark, tables_dir))
 
 
+def monthly_customer_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, retained, returned and lost customers of every calendar month."""
+    return R.monthly_customer_movements(purchases(spark, tables_dir))
+
+
+def repurchase_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat customers of each cohort, and quartiles of the days until they buy again."""
+    return R.repurchase_timing(purchases(spark, tables_dir))
+
+
 def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of the distinct active customers per month."""
     return R.approx_monthly_active_customers(purchases(spark, tables_dir))
@@ -266,3 +276,32 @@ FROM (
   FROM cells JOIN s ON cells.cohort_month = s.cohort_month) x
 ORDER BY cohort_month, transaction_month NULLS FIRST
 """
+
+MONTHLY_CUSTOMER_MOVEMENTS_SQL = """
+WITH a AS (SELECT DISTINCT customer_id AS c, date_trunc('month', transaction_date)::DATE AS m FROM purchase_transactions
+           WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+f AS (SELECT c, MIN(m) AS first FROM a GROUP BY c),
+k AS (SELECT unnest(generate_series((SELECT MIN(m) FROM a), (SELECT MAX(m) FROM a), INTERVAL 1 MONTH))::DATE AS m)
+SELECT strftime(k.m, '%Y-%m-01') AS month,
+       (SELECT COUNT(*) FROM a WHERE a.m = k.m) AS active_customers,
+       (SELECT COUNT(*) FROM f WHERE f.first = k.m) AS new_customers,
+       (SELECT COUNT(*) FROM a JOIN a b ON a.c = b.c AND b.m = a.m - INTERVAL 1 MONTH WHERE a.m = k.m) AS retained_customers,
+       (SELECT COUNT(*) FROM a JOIN f ON a.c = f.c LEFT JOIN a b ON a.c = b.c AND b.m = a.m - INTERVAL 1 MONTH
+        WHERE a.m = k.m AND f.first < k.m AND b.c IS NULL) AS returned_customers,
+       (SELECT COUNT(*) FROM a LEFT JOIN a b ON a.c = b.c AND b.m = a.m + INTERVAL 1 MONTH
+        WHERE a.m = k.m - INTERVAL 1 MONTH AND b.c IS NULL) AS lost_customers
+FROM k ORDER BY month
+"""
+
+REPURCHASE_TIMING_SQL = """
+WITH p AS (SELECT customer_id, transaction_date AS d,
+                  row_number() OVER (PARTITION BY customer_id ORDER BY transaction_date) AS n
+           FROM purchase_transactions WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+w AS (SELECT customer_id, strftime(MIN(d), '%Y-%m') AS cohort_month,
+             datediff('day', MIN(d), MAX(d) FILTER (WHERE n = 2)) AS wait
+      FROM p WHERE n <= 2 GROUP BY customer_id)
+SELECT cohort_month, COUNT(*) AS customers, COUNT(wait) AS repeat_customers,
+       CAST(quantile_disc(wait, 0.25) AS INT) AS days_p25, CAST(quantile_disc(wait, 0.5) AS INT) AS days_p50,
+       CAST(quantile_disc(wait, 0.75) AS INT) AS days_p75
+FROM w GROUP BY cohort_month ORDER BY cohort_month
+"""

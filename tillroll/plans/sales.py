@@ -23,7 +23,7 @@ from tillroll.workspace import new_run_folder
 
 
 def raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered raw lines, spread over all cores for text cleaning."""
+    """Delivered raw lines, all cells text."""
     return read_table(spark, tables_dir, "raw_store_sales")
 
 
@@ -84,6 +84,16 @@ def late_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.late_sales_lines(raw_sales(spark, tables_dir), deliveries(spark, tables_dir))
 
 
+def redelivery_profit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily store profits that change when the last copy of each file replaces the first."""
+    return D.redelivery_profit_changes(raw_sales(spark, tables_dir), loaded_sales(spark, tables_dir))
+
+
+def double_loaded_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly repeated lines per sales date, and the profit they add."""
+    return P.double_loaded_sales(loaded_sales(spark, tables_dir))
+
+
 def store_location_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores whose valid lines carry more than one cleaned location text."""
     return D.store_location_variants(raw_sales(spark, tables_dir))
@@ -502,3 +512,27 @@ FROM ({CLEAN_STORE_SALES_SQL}) c
 GROUP BY store_id
 HAVING COUNT(DISTINCT store_location) >= 2
 """
+
+REDELIVERY_PROFIT_CHANGES_SQL = f"""
+WITH c AS (SELECT * FROM ({CHECKED_SALES_SQL}) x WHERE reason IS NULL),
+a AS (SELECT file_name, MIN(arrived_at) AS first, MAX(arrived_at) AS last FROM raw_store_sales GROUP BY file_name),
+o AS (SELECT date, store_id, SUM(sp) - SUM(cp) AS profit, COUNT(*) AS n FROM (
+        SELECT date, store_id, sp, cp FROM loaded_store_sales UNION ALL
+        SELECT date, store_id, sp, cp FROM c JOIN a ON c.file_name = a.file_name AND c.arrived_at = a.first) x GROUP BY ALL),
+l AS (SELECT date, store_id, SUM(sp) - SUM(cp) AS profit, COUNT(*) AS n FROM (
+        SELECT date, store_id, sp, cp FROM loaded_store_sales UNION ALL
+        SELECT date, store_id, sp, cp FROM c JOIN a ON c.file_name = a.file_name AND c.arrived_at = a.last) x GROUP BY ALL)
+SELECT coalesce(o.date, l.date) AS date, coalesce(o.store_id, l.store_id) AS store_id,
+       CAST(o.profit AS DECIMAL(29,2)) AS old_profit, CAST(l.profit AS DECIMAL(29,2)) AS new_profit
+FROM o FULL JOIN l ON o.date IS NOT DISTINCT FROM l.date AND o.store_id IS NOT DISTINCT FROM l.store_id
+WHERE o.profit IS DISTINCT FROM l.profit OR o.n IS NULL OR l.n IS NULL
+"""
+
+DOUBLE_LOADED_SALES_SQL = """
+SELECT date, COUNT(*) AS sales_lines, COUNT(*) FILTER (WHERE n > 1) AS repeated_lines,
+       CAST(SUM(sp) - SUM(cp) AS DECIMAL(29,2)) AS profit,
+       CAST(COALESCE(SUM(sp) FILTER (WHERE n > 1) - SUM(cp) FILTER (WHERE n > 1), 0) AS DECIMAL(29,2)) AS repeated_profit
+FROM (SELECT *, row_number() OVER (PARTITION BY store_id, store_location, product_category, product_id, mrp, cp, discount,
+                                   sp, date) AS n FROM loaded_store_sales) t
+GROUP BY date ORDER BY date NULLS FIRST
+"""

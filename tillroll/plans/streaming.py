@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.messages import TABLE_AFTER_INGEST_SQL
+from tillroll.operators.messages import parse_messages, record_outcomes
+from tillroll.plans.messages import PARSED_MESSAGES_SQL, TABLE_AFTER_INGEST_SQL
 from tillroll.plans.retention import (
     REPURCHASE_RATE_SQL,
     RETENTION_METRICS_LONG_SQL,
@@ -104,6 +105,19 @@ def transaction_topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.table()
 
 
+def topic_ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the whole topic, account for every record of each topic partition,
+    and fail unless the tables that the ingest wrote agree."""
+    job = _Ingest(spark, tables_dir, "ingest_reconciliation")
+    job.publish(job.records)
+    job.catch_up(f"{job.root}/checkpoint")
+    before = read_table(spark, tables_dir, "purchase_transactions")
+    record_outcomes(parse_messages(job.records), before).write.parquet(f"{job.root}/outcomes")
+    outcomes = spark.read.parquet(f"{job.root}/outcomes")
+    ingest.check_ingest(outcomes, before.count(), job.target, job.quarantine)
+    return outcomes
+
+
 def live_retention_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the topic and republish the three retention metrics after every
     committed batch; return the metrics as last published."""
@@ -187,6 +201,19 @@ TRANSACTION_STREAM_INGEST_SQL = TABLE_AFTER_INGEST_SQL
 TRANSACTION_INGEST_RESTART_SQL = TABLE_AFTER_INGEST_SQL
 TRANSACTION_TOPIC_REPLAY_SQL = TABLE_AFTER_INGEST_SQL
 
+TOPIC_INGEST_RECONCILIATION_SQL = f"""
+WITH p AS (
+  SELECT *, transaction_id IN (SELECT transaction_id FROM purchase_transactions) AS known,
+         row_number() OVER (PARTITION BY reason IS NULL, transaction_id ORDER BY kafka_timestamp, kafka_partition, kafka_offset) AS n
+  FROM ({PARSED_MESSAGES_SQL}) m)
+SELECT kafka_partition, MAX(kafka_offset) AS last_offset, COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE reason IS NULL AND NOT known AND n = 1) AS stored,
+       COUNT(*) FILTER (WHERE reason IS NULL AND known) AS already_stored,
+       COUNT(*) FILTER (WHERE reason IS NULL AND NOT known AND n > 1) AS repeated,
+       COUNT(*) FILTER (WHERE reason IS NOT NULL) AS quarantined
+FROM p GROUP BY kafka_partition
+"""
+
 LIVE_RETENTION_REFRESH_SQL = f"WITH purchase_transactions AS ({TABLE_AFTER_INGEST_SQL}) {RETENTION_METRICS_LONG_SQL}"
 
 STREAMING_MONTHLY_ACTIVE_CUSTOMERS_SQL = """

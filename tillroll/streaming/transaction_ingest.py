@@ -113,6 +113,35 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     return read_batches(spark, quarantine, QUARANTINE).drop("batch")
 
 
+class IngestMismatch(RuntimeError):
+    """The purchase table or the quarantine does not hold what the topic says."""
+
+
+def check_ingest(outcomes: DataFrame, before: int, target: str, quarantine: str) -> None:
+    """Compare ``record_outcomes`` with the tables that the ingest wrote.
+
+    Per topic partition, the table must hold as many rows as records were
+    stored, and the quarantine as many as were set aside; the ``before`` rows
+    that the table started with must still be there.
+    """
+    spark = outcomes.sparkSession
+    rows = current_rows(read_target(spark, target)).groupBy((F.col("batch") == BASE).alias("old"), "kafka_partition").count()
+    kept = rows.filter("old").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    if kept != before:
+        raise IngestMismatch(f"the purchase table started with {before} rows and now holds {kept} of them")
+    found = rows.filter("not old").select("kafka_partition", F.col("count").alias("stored"), F.lit(0).alias("quarantined")).unionByName(
+        read_quarantine(spark, quarantine).groupBy("kafka_partition").count()
+        .select("kafka_partition", F.lit(0).alias("stored"), F.col("count").alias("quarantined"))
+    )
+    expected = outcomes.select("kafka_partition", (-F.col("stored")).alias("stored"), (-F.col("quarantined")).alias("quarantined"))
+    differences = found.unionByName(expected).groupBy("kafka_partition").agg(F.sum("stored").alias("stored"), F.sum("quarantined").alias("quarantined"))
+    wrong = differences.filter("stored <> 0 or quarantined <> 0").orderBy("kafka_partition").first()
+    if wrong is not None:
+        raise IngestMismatch(
+            f"partition {wrong.kafka_partition}: {wrong.stored:+d} stored and {wrong.quarantined:+d} quarantined records against the topic"
+        )
+
+
 class IngestBatch:
     """The ``foreachBatch`` function of the ingest."""
 
