@@ -34,6 +34,10 @@ DIGIT_RUN = r"\p{Nd}+"
 # optional exponent.  Thousands separators, 'nan', 'inf' and letters fail.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# The same without an exponent, and the usual form of a dollar amount.
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+DOLLARS = r"^\$[0-9]+\.[0-9]+\z"
+
 # A JSON-style integer, as an id must be written.
 INTEGER_NUMBER = r"^-?[0-9]+\z"
 
@@ -101,10 +105,7 @@ def _decimal(text: Column, precision: int, scale: int) -> Column:
     is_zero = ~text.rlike(r"^[^eE]*[1-9]")
     reach = F.length(text) + precision
     scientific = F.when(is_zero | (power < -reach), F.lit(0).cast(kind)).when(power <= reach, text.try_cast(kind))
-    return F.when(
-        text.rlike(DECIMAL_NUMBER),
-        F.when(text.contains("e") | text.contains("E"), scientific).otherwise(text.try_cast(kind)),
-    )
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(kind)).when(text.rlike(DECIMAL_NUMBER), scientific)
 
 
 def money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
@@ -113,9 +114,13 @@ def money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     Every ``$`` is deleted wherever it stands, white space is stripped from
     both ends, and what is left must be a plain decimal number.  The value is
     rounded half up to ``scale`` places and is null when it does not fit.
+
+    Most amounts read like ``$12.34`` and need no cleaning.
     """
-    text = strip_space(F.replace(_col(c), F.lit("$"), F.lit("")))
-    return _decimal(text, precision, scale)
+    c = _col(c)
+    text = strip_space(F.replace(c, F.lit("$"), F.lit("")))
+    usual = F.substr(c, F.lit(2)).try_cast(f"decimal({precision},{scale})")
+    return F.when(c.rlike(DOLLARS), usual).otherwise(_decimal(text, precision, scale))
 
 
 def iso_date(c: Column | str) -> Column:
