@@ -192,6 +192,7 @@ def test_every_invalid_line_is_quarantined_once(spark, sf_small, parts):
         handler = sales_ingest.SalesFileBatch(f"{root}/t", f"{root}/q", run)
         for part in range(parts):
             handler(raw.filter(F.col("line_no") % parts == part), part)
+        sales_table.publish_arrivals(spark, f"{root}/t")
     expected = quarantine_sales(raw)
     got = sales_table.read_sales_quarantine(spark, f"{root}/q")
     assert got.count() == expected.count()

@@ -165,7 +165,7 @@ def reload_sales_delivery(spark: SparkSession, tables_dir: str, file_name: str |
     sales_table.create_loaded_sales_table(spark, job.table, read_table(spark, tables_dir, "loaded_store_sales"))
     raw = read_table(spark, tables_dir, "raw_store_sales")
     for _ in range(2):
-        job.load(raw, arrivals, "reload")
+        job.load(raw, arrivals, name)
     return sales_table.read_loaded_sales(spark, job.table)
 
 

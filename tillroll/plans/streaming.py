@@ -186,15 +186,10 @@ def ingest_arrived_sales_files(spark: SparkSession, tables_dir: str) -> DataFram
     table = f"{root}/sales"
     sales_table.create_loaded_sales_table(spark, table, read_table(spark, tables_dir, "loaded_store_sales"))
     stream = table_stream(spark, table_path(tables_dir, "raw_store_sales"), RAW_STORE_SALES)
-    query = sales_ingest.start_sales_file_ingest(
-        stream, table, f"{root}/quarantine", f"{root}/checkpoint"
-    )
-    query.awaitTermination()
+    sales_ingest.ingest_sales_lines(stream, table, f"{root}/quarantine", f"{root}/checkpoint")
     return sales_table.read_loaded_sales(spark, table)
 
 
-
-
 # -- the same final results in SQL, over views named like the stored tables ---
 
 TRANSACTION_STREAM_INGEST_SQL = TABLE_AFTER_INGEST_SQL

@@ -5,11 +5,12 @@ Two layouts are supported:
 * the plain nine-column table that a bulk load appends to (no key, repeats
   kept), and
 * the incremental table, which loads deliveries of raw files.  Every load
-  writes a partition of valid lines and a partition naming the arrivals it
-  read, and loading again under the same name replaces both.  Readers see the
-  lines of each file's latest arrival, whatever the order of the loads, and a
-  file whose latest copy has no valid line is empty.  The rows that the table
-  started with have no load id.
+  writes a partition of valid lines and then names the arrivals it read.
+  Loading again under the same name replaces both.  Readers see the lines of
+  each file's latest arrival, whatever the order of the loads, and a file whose
+  latest copy has no valid line is empty.  Lines of a load that stopped before
+  it named its arrivals never show.  The rows that the table started with have
+  no load id.
 """
 
 from __future__ import annotations
@@ -24,21 +25,6 @@ from tillroll.operators.cleaning import LINE_KEY, invalid_sales, typed_sales, va
 from tillroll.schemas import RAW_STORE_SALES, SALES, SALES_COLUMNS
 from tillroll.streaming.batches import others, read_batches, write_batch
 
-# Characters Spark escapes as %XX in partition folder names.
-_PATH_SPECIAL = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
-
-# Folder name Spark uses for a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def partition_dir(column: str, value: str | None) -> str:
-    """Folder name of one partition value, escaped the way Spark escapes it."""
-    if value is None:
-        return f"{column}={NULL_PARTITION}"
-    escaped = "".join(f"%{ord(ch):02X}" if ch in _PATH_SPECIAL else ch for ch in value)
-    return f"{column}={escaped}"
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -75,7 +61,9 @@ def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
 # -- incremental table with load ids ------------------------------------------
 
 LOADED_LINES = T.StructType(SALES.fields + RAW_STORE_SALES.fields[:3])
-ARRIVALS = T.StructType(RAW_STORE_SALES.fields[:2])
+# Which load read the lines of an arrival.
+ARRIVALS = T.StructType(RAW_STORE_SALES.fields[:2] + [T.StructField("load", T.StringType(), True)])
+ARRIVAL_KEY = ["file_name", "arrived_at", "load"]
 QUARANTINE = T.StructType(RAW_STORE_SALES.fields + [T.StructField("reason", T.StringType(), True)])
 INITIAL = "initial"
 
@@ -89,29 +77,35 @@ def create_loaded_sales_table(spark: SparkSession, path: str, initial: DataFrame
     write_batch(rows.select(*SALES_COLUMNS, *missing), f"{path}/lines", INITIAL)
 
 
+def _arrivals(spark: SparkSession, path: str, kind: str = "arrivals") -> DataFrame:
+    return read_batches(spark, f"{path}/{kind}", ARRIVALS).select(*ARRIVAL_KEY)
+
+
 def _lines_of_other_runs(typed: DataFrame, path: str, quarantine: str, run: str) -> DataFrame | None:
-    """Keys of the lines that loads of other runs took from the same arrivals,
-    or None when they took none, which the small table of arrivals tells."""
+    """Keys of the lines that finished loads of other runs took from the same
+    arrivals, or None when they took none, which the small tables of arrivals tell."""
     spark = typed.sparkSession
-    foreign = ~F.col("batch").startswith(run)
-    seen = read_batches(spark, f"{path}/arrivals", ARRIVALS).filter(foreign)
-    again = typed.select("file_name", "arrived_at").distinct().join(seen, ["file_name", "arrived_at"], "left_semi")
+    seen = _arrivals(spark, path).unionByName(_arrivals(spark, path, "pending")).filter(~F.col("load").startswith(run)).distinct()
+    again = seen.join(typed.select("file_name", "arrived_at").distinct(), ["file_name", "arrived_at"], "left_semi")
     span = again.agg(F.min("file_name").alias("first"), F.max("file_name").alias("last")).first()
     if span["first"] is None:
         return None
     stored = [read_batches(spark, f"{path}/lines", LOADED_LINES), read_batches(spark, quarantine, QUARANTINE)]
-    keys = [x.filter(foreign & F.col("file_name").between(span["first"], span["last"])).select(*LINE_KEY) for x in stored]
-    return keys[0].unionByName(keys[1])
+    near = F.col("file_name").between(span["first"], span["last"])
+    keys = [x.filter(near).select(*LINE_KEY, F.col("batch").alias("load")) for x in stored]
+    return keys[0].unionByName(keys[1]).join(seen, ARRIVAL_KEY, "left_semi").select(*LINE_KEY)
 
 
-def load_sales(raw: DataFrame, path: str, quarantine: str, run: str, load: str) -> None:
+def load_sales(raw: DataFrame, path: str, quarantine: str, run: str, load: str, whole: bool = True) -> None:
     """Clean raw lines and load them as ``load``, replacing what it held.
 
     Invalid lines go to ``quarantine``, those of replaced arrivals too.  A
     run's loads have names that start with ``run`` and together read every line
     once; lines that another run has taken are left out, so reading all
     deliveries again adds nothing.  The arrivals are written last: until then
-    no reader sees the new lines.
+    no reader sees the new lines.  When other loads may bring more lines of the
+    same arrivals (``whole`` is false), they stay pending until
+    ``publish_arrivals``.
     """
     typed = typed_sales(raw, LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -119,19 +113,31 @@ def load_sales(raw: DataFrame, path: str, quarantine: str, run: str, load: str)
         new = typed if taken is None else typed.join(taken, LINE_KEY, "left_anti")
         write_batch(invalid_sales(new, LINE_KEY), quarantine, load)
         write_batch(valid_sales(new, LINE_KEY).select(*LOADED_LINES.fieldNames()), f"{path}/lines", load)
-        write_batch(typed.select("file_name", "arrived_at").distinct(), f"{path}/arrivals", load)
+        arrivals = typed.select("file_name", "arrived_at", F.lit(load).alias("load")).distinct()
+        write_batch(arrivals, f"{path}/{'arrivals' if whole else 'pending'}", load)
     finally:
         typed.unpersist()
 
 
+def publish_arrivals(spark: SparkSession, path: str) -> None:
+    """Show the lines of all pending arrivals, which are whole by now.
+
+    One file names them all, so a reader sees either every new copy or none.
+    """
+    new = _arrivals(spark, path, "pending").join(_arrivals(spark, path), ARRIVAL_KEY, "left_anti")
+    last = new.agg(F.max("load")).first()[0]
+    if last is not None:
+        write_batch(new.coalesce(1), f"{path}/arrivals", f"{last}-published")
+
+
 def read_loaded_sales(spark: SparkSession, path: str) -> DataFrame:
     """The incremental sales table; load_id is the delivered file's name."""
     lines = read_batches(spark, f"{path}/lines", LOADED_LINES)
-    latest = read_batches(spark, f"{path}/arrivals", ARRIVALS).groupBy("file_name").agg(
-        F.max("arrived_at").alias("arrived_at")
-    )
-    delivered = others(lines, INITIAL).join(latest, ["file_name", "arrived_at"], "left_semi")
-    rows = lines.filter(F.col("batch") == INITIAL).unionByName(delivered)
+    arrivals = _arrivals(spark, path)
+    latest = arrivals.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    shown = arrivals.join(latest, ["file_name", "arrived_at"], "left_semi").withColumnRenamed("load", "batch")
+    delivered = others(lines, INITIAL).join(shown, ["file_name", "arrived_at", "batch"], "left_semi")
+    rows = lines.filter(F.col("batch") == INITIAL).unionByName(delivered.select(*lines.columns))
     return rows.select(*SALES_COLUMNS, F.col("file_name").alias("load_id"))
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillroll.sources.sales_table import partition_dir
+from tillroll.streaming.batches import partition_dir
 
 
 def snapshot_report(report: DataFrame, root: str, run_date: dt.date) -> str:

@@ -12,6 +12,21 @@ from pyspark.sql import types as T
 BATCH = "batch"
 
 
+# Characters Spark escapes as %XX in partition folder names.
+_PATH_SPECIAL = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
+
+# Folder name Spark uses for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_dir(column: str, value: str | None) -> str:
+    """Folder name of one partition value, escaped the way Spark escapes it."""
+    if value is None:
+        return f"{column}={NULL_PARTITION}"
+    escaped = "".join(f"%{ord(ch):02X}" if ch in _PATH_SPECIAL else ch for ch in value)
+    return f"{column}={escaped}"
+
+
 def run_token(checkpoint: str) -> str:
     """A random name for the batches of one checkpoint, kept inside its folder.
 
@@ -39,7 +54,7 @@ def batch_tag(token: str, epoch_id: int) -> str:
 
 def write_batch(df: DataFrame, root: str, tag: str) -> None:
     """Replace the partition of one micro-batch below ``root``."""
-    df.write.mode("overwrite").parquet(f"{root}/{BATCH}={tag}")
+    df.write.mode("overwrite").parquet(f"{root}/{partition_dir(BATCH, tag)}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

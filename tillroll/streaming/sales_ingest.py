@@ -1,9 +1,10 @@
 """Streaming ingest of delivered raw sales files, and running profit reports.
 
-``start_sales_file_ingest`` loads every arrival of a raw sales file exactly
-once into the incremental sales table, which shows the lines of each file's
-latest arrival.  The result does not depend on how arrivals, or the lines of
-one arrival, are split into micro-batches, nor on the order of the batches.
+``ingest_sales_lines`` loads every arrival of a raw sales file exactly once into
+the incremental sales table, which shows the lines of each file's latest
+arrival.  The result does not depend on how arrivals, or the lines of one
+arrival, are split into micro-batches, nor on the order of the batches.  New
+copies show once everything available is loaded, so never in part.
 
 ``start_running_profit`` keeps per-batch partial sums of revenue and cost per
 (date, location, store).  Sums add up across batches, so the daily reports
@@ -45,21 +46,23 @@ class SalesFileBatch:
             # Lines of landed CSV files: number them per file.  Each file is
             # read whole by one task, so the batch is already spread by file.
             batch = with_line_numbers(batch, "line_no", "_file").drop("_file")
-        sales_table.load_sales(batch, self.table, self.quarantine, self.token, batch_tag(self.token, epoch_id))
+        load = batch_tag(self.token, epoch_id)
+        sales_table.load_sales(batch, self.table, self.quarantine, self.token, load, whole=False)
 
 
-def start_sales_file_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str):
+def ingest_sales_lines(lines: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
     """Ingest a stream of raw sales lines (file_name, arrived_at, line_no and
     the nine text columns, or ``_file`` in place of line_no) into the
-    incremental sales table; returns the query, which stops once everything
-    available is loaded."""
+    incremental sales table, until everything available is loaded."""
     handler = SalesFileBatch(table, quarantine, run_token(checkpoint))
-    return (
+    query = (
         lines.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+    query.awaitTermination()
+    sales_table.publish_arrivals(lines.sparkSession, table)
 
 
 class ProfitBatch:
@@ -104,6 +107,5 @@ def ingest_arrived_files(
     ``initial`` rows if missing).  Run it after each delivery, or on a
     schedule; the checkpoint makes a rerun skip files already ingested."""
     sales_table.create_loaded_sales_table(spark, table, initial)
-    query = start_sales_file_ingest(landed_sales_stream(spark, landing_dir), table, quarantine, checkpoint)
-    query.awaitTermination()
+    ingest_sales_lines(landed_sales_stream(spark, landing_dir), table, quarantine, checkpoint)
     return sales_table.read_loaded_sales(spark, table)
