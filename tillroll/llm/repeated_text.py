@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import text
-from tillroll.llm.shelves import SHELVES, answered, distinct, packed, replies, shelf_of, unpacked
+from tillroll.llm.shelves import answered, distinct, packed, replies, shelf_of, shelves_and_buckets, unpacked
 
 TRIGGER = 24
 _NO_ID = np.iinfo(np.int64).max
@@ -106,8 +106,7 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     """
     if width < TRIGGER:
         raise ValueError(f"width must be at least {TRIGGER}")
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shelves = SHELVES * buckets
+    shelves, buckets = shelves_and_buckets(docs)
     rest: list[Column] = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     dealt = docs.select(
         shelf_of("doc_id", shelves),

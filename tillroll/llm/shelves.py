@@ -11,12 +11,23 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-#: Shelves for each shuffle partition; more of them need less memory at a time.
-SHELVES = 4
+#: Bytes of text on a shelf, and shelves for each bucket.
+SHELF_BYTES, SHELVES = 4 << 20, 4
+
+
+def shelves_and_buckets(docs: DataFrame) -> tuple[int, int]:
+    """How many shelves and buckets the texts of docs need.
+
+    The amount of text alone decides, not how Spark is set up, so a task holds
+    one shelf of about SHELF_BYTES, or one longer text, at any time.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shelves = -(-size // SHELF_BYTES) or 1
+    return shelves, -(-shelves // SHELVES)
 
 
 def shelf_of(doc_id: str, shelves: int) -> Column:
