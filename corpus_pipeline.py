@@ -18,7 +18,10 @@ from tillroll.workspace import new_run_folder
 
 #: Rows that Spark hands to Python at a time.  Texts are long, and each task
 #: holds a few such batches on either side.
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = "1000"
+#: What stands for a broken character, and a code point that texts never use.
+REPLACEMENT, SET_ASIDE = "\ufffd", "\ufdd0"
 
 
 def with_others_packed(docs: DataFrame, *used: str) -> DataFrame:
@@ -35,9 +38,10 @@ def unpacked(rows: DataFrame, columns: list[str], *used: str) -> DataFrame:
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier finds more likely bad than good.
 
-    As the first stage, it also sets how many rows go to Python at a time.
+    A null text is scored as an empty one and stays null.  As the first stage,
+    it also sets how many rows go to Python at a time.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
     used = "doc_id", "text"
     scored = jobs.learned_quality(with_others_packed(docs, *used), read_table(spark, tables_dir, "labels"))
     return unpacked(scored.where("score >= 0.5"), docs.columns, *used)
@@ -61,10 +65,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Cut strings of 50 bytes and more that an earlier document holds.
 
     Bytes of characters that a cut splits go too, and so do documents of which
-    nothing but white space is left.
+    nothing but white space is left.  A null text becomes an empty one, and texts
+    without a cut stay as they are.
     """
     cut = repeated_text.without_repeats(docs, 50)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    # Replacement characters that a text held before are set aside while those of split characters go.
+    held = F.replace(F.col("kept").cast("string"), F.lit(REPLACEMENT), F.lit(SET_ASIDE))
+    whole = F.replace(F.make_valid_utf8(held), F.lit(REPLACEMENT), F.lit(""))
+    text = F.replace(whole, F.lit(SET_ASIDE), F.lit(REPLACEMENT))
     changed = F.size("spans") > 0
     columns = {
         "doc_id": F.col("doc_id"),
@@ -77,7 +85,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their targets."""
+    """Repeat or leave out documents so that sources reach their targets.
+
+    Null and empty texts are as long as no words, so they change no source's share.
+    """
     used = "doc_id", "text", "source"
     mixed = mixing.mix_sources(with_others_packed(docs, *used)).where("passes > 0")
     repeated = mixed.withColumn("passes", F.explode(F.array_repeat(F.lit(1), F.col("passes"))))
@@ -85,7 +96,10 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, and whether decoding them gives its text again."""
+    """Token ids of each document, and whether decoding them gives its text again.
+
+    A null or empty text has no ids.
+    """
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     digest = F.xxhash64(F.coalesce("text", F.lit("")))
     return bpe.encode_and_decode(docs.select("doc_id", "source", "text", digest.alias("digest")), file).select(
@@ -106,7 +120,11 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents table, each written before the next reads it."""
     folder = new_run_folder(spark, "corpus")
     docs = read_table(spark, tables_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    rows_before = spark.conf.get(BATCH_SETTING)
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+            docs = spark.read.parquet(f"{folder}/{number}")
+    finally:
+        spark.conf.set(BATCH_SETTING, rows_before)
     return docs
