@@ -43,3 +43,12 @@ def test_stages_take_odd_and_empty_tables(spark, tmp_path, rows):
     assert set(got[mixed]) <= set(rows)
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert bool(tokens) == bool(rows) and all(r.lossless and r.n_tokens == len(r.ids) for r in tokens)
+
+
+def test_cuts_leave_older_replacement_characters(spark):
+    # The second text begins and ends the shared passage within a character of its own.
+    shared = "ä" + "0123456789" * 6 + "ö"
+    rows = [(1, "x" + shared, None), (2, "a�b ã" + shared[1:-1] + "õ c�", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, note string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert kept == {1: rows[0][1], 2: "a�b ã c�", 3: ""}
