@@ -109,7 +109,10 @@ def mom_retention(tx: DataFrame) -> DataFrame:
 
 def mom_retention_of(months: DataFrame) -> DataFrame:
     """``mom_retention`` from the ``customer_months`` reduction."""
-    counts = _retention_counts(months)
+    return _mom_rates(_retention_counts(months))
+
+
+def _mom_rates(counts: DataFrame) -> DataFrame:
     rate = F.when(F.col("month").isNull(), F.lit(0.0)).otherwise(
         percent_half_up("retained_customers", "current_month_customers")
     )
@@ -151,6 +154,10 @@ def _cohort_cells(months: DataFrame) -> DataFrame:
         .groupBy("cohort", "month")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
+    return _with_cohort_size(cells)
+
+
+def _with_cohort_size(cells: DataFrame) -> DataFrame:
     own_month = F.when(F.col("month") == F.col("cohort"), F.col("customers"))
     return cells.withColumn("cohort_size", F.max(own_month).over(Window.partitionBy("cohort")))
 
@@ -177,7 +184,10 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
 
 def cohort_retention_of(months: DataFrame) -> DataFrame:
     """``cohort_retention`` from the ``customer_months`` reduction."""
-    cells = _cohort_cells(months)
+    return _cohort_rates(_cohort_cells(months))
+
+
+def _cohort_rates(cells: DataFrame) -> DataFrame:
     return cells.select(
         "cohort",
         "month",
@@ -310,7 +320,10 @@ def repurchase_rate(tx: DataFrame) -> DataFrame:
 
 def repurchase_rate_of(months: DataFrame) -> DataFrame:
     """``repurchase_rate`` from the ``customer_months`` reduction."""
-    counts = _repeat_buyers(months)
+    return _repurchase_rates(_repeat_buyers(months))
+
+
+def _repurchase_rates(counts: DataFrame) -> DataFrame:
     return counts.select(
         "month",
         month_label("month").alias("month_label"),
@@ -417,6 +430,54 @@ def long_form(mom: DataFrame, cohorts: DataFrame, repurchase: DataFrame) -> Data
     )
 
 
+# -- the metrics kept up by differences --------------------------------------
+
+CELL_KEY = ["kind", "cohort", "month"]
+CELL_COUNTS = ["customers", "retained", "buyers", "repeat_buyers"]
+
+
+def metric_cells(months: DataFrame) -> DataFrame:
+    """The counts behind the three metrics, from ``customer_months`` rows.
+
+    A row of kind 'month' has the customers of a month, those retained in the
+    next, its buyers (all unknown customers are one) and repeat buyers; a row of
+    kind 'cohort' has the members of a cohort active in a month.  Every count is
+    a sum over customers, so the cells of two groups of customers add up.
+    """
+    labelled = with_next_month_flag(months).withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    monthly = labelled.groupBy("month").agg(
+        F.count("customer_id").alias("customers"), F.count_if("retained").cast("bigint").alias("retained"),
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("purchases") >= 2).cast("bigint").alias("repeat_buyers"),
+    )
+    members = labelled.filter("customer_id is not null and cohort is not null").groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    none = F.lit(0).cast("bigint")
+    return monthly.select(F.lit("month").alias("kind"), F.lit(None).cast("date").alias("cohort"), "month", *CELL_COUNTS).unionByName(
+        members.select(F.lit("cohort").alias("kind"), "cohort", "month", "customers", *[none.alias(c) for c in CELL_COUNTS[1:]])
+    )
+
+
+def sum_cells(cells: DataFrame) -> DataFrame:
+    """Cells added up, without those that come to nothing."""
+    sums = cells.groupBy(*CELL_KEY).agg(*[F.sum(c).alias(c) for c in CELL_COUNTS])
+    return sums.filter(" or ".join(f"{c} <> 0" for c in CELL_COUNTS))
+
+
+def metrics_of_cells(cells: DataFrame) -> dict[str, DataFrame]:
+    """The three metric tables from all cells of the purchase table."""
+    total = sum_cells(cells)
+    monthly = total.filter("kind = 'month'")
+    members = _with_cohort_size(total.filter("kind = 'cohort'").select("cohort", "month", "customers"))
+    return {
+        "mom_retention": _mom_rates(
+            monthly.select("month", F.col("customers").alias("current_month_customers"), F.col("retained").alias("retained_customers"))
+        ),
+        "cohort_retention": _cohort_rates(members),
+        "repurchase_rate": _repurchase_rates(monthly.select("month", "repeat_buyers", "buyers")),
+    }
+
+
 def cohort_revenue(tx: DataFrame) -> DataFrame:
     """Spend of each first-purchase cohort in each month it bought in.
 

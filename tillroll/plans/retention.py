@@ -122,14 +122,21 @@ def publish_retention_metrics(tx: DataFrame, folder: str) -> DataFrame:
     spark = tx.sparkSession
     R.customer_months(tx).write.mode("overwrite").parquet(f"{folder}/customer_months")
     months = spark.read.parquet(f"{folder}/customer_months")
-    metrics = {
-        "mom_retention": R.mom_retention_of(months),
-        "cohort_retention": R.cohort_retention_of(months),
-        "repurchase_rate": R.repurchase_rate_of(months),
-    }
+    write_metrics(
+        {
+            "mom_retention": R.mom_retention_of(months),
+            "cohort_retention": R.cohort_retention_of(months),
+            "repurchase_rate": R.repurchase_rate_of(months),
+        },
+        folder,
+    )
+    return read_published_metrics(spark, folder)
+
+
+def write_metrics(metrics: dict[str, DataFrame], folder: str) -> None:
+    """Write each metric as its own table below ``folder``."""
     for name, df in metrics.items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return read_published_metrics(spark, folder)
 
 
 def read_published_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,14 +19,14 @@ from tillroll.plans.messages import PARSED_MESSAGES_SQL, TABLE_AFTER_INGEST_SQL
 from tillroll.plans.retention import (
     REPURCHASE_RATE_SQL,
     RETENTION_METRICS_LONG_SQL,
-    publish_retention_metrics,
     read_published_metrics,
+    write_metrics,
 )
 from tillroll.plans.sales import CLEAN_STORE_SALES_SQL
 from tillroll.schemas import RAW_STORE_SALES, TRANSACTIONS
 from tillroll.sources import sales_table, topic
 from tillroll.sources.tables import read_table, table_path
-from tillroll.streaming import customer_metrics, sales_ingest
+from tillroll.streaming import customer_metrics, live_retention, sales_ingest
 from tillroll.streaming import transaction_ingest as ingest
 from tillroll.streaming.batches import batch_tag, run_token, table_stream
 from tillroll.workspace import new_run_folder
@@ -120,15 +120,20 @@ def topic_ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 
 def live_retention_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the topic and republish the three retention metrics after every
-    committed batch; return the metrics as last published."""
+    committed batch; return the metrics as last published.
+
+    Only the customers of a batch are counted again, see ``live_retention``.
+    """
     job = _Ingest(spark, tables_dir, "live_retention")
     metrics = f"{job.root}/metrics"
     checkpoint = f"{job.root}/checkpoint"
     token = run_token(checkpoint)
+    live_retention.start(spark, job.target, metrics)
 
     def republish(session: SparkSession, epoch_id: int) -> None:
         version = batch_tag(token, epoch_id)
-        publish_retention_metrics(job.table(), f"{metrics}/versions/{version}")
+        live_retention.add_batch(session, job.target, metrics, version)
+        write_metrics(live_retention.current(session, metrics), f"{metrics}/versions/{version}")
         # A new row for each version in full: readers always find the one before.
         row = session.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
         row.write.mode("append").parquet(f"{metrics}/published")
