@@ -66,7 +66,8 @@ def test_empty_rerun_replaces_snapshot(spark, sf_small):
     job.run(raw, lambda: log, loaded, real_day)
     empty = spark.createDataFrame([], loaded.schema)
     for load in (sales_table.INITIAL, real_day.isoformat()):
-        write_batch(empty, f"{job.table}/lines", load)
+        for kind in ("lines", "sums"):
+            write_batch(empty, f"{job.table}/{kind}", load)
     job.report(spark, real_day)
     assert job.history(spark).filter(F.col("run_date") == real_day).count() == 0
 

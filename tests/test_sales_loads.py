@@ -80,3 +80,25 @@ def test_loading_one_file_leaves_the_others(spark, tmp_path):
     for name in [*names, names[0]]:
         job.load(every, every.filter(F.col("file_name") == name).select("file_name", "arrived_at").distinct(), name)
     assert prices(spark, job.table) == {(name, 5.0): n for n, name in enumerate(names, 1)}
+
+
+def test_reports_add_up_stored_sums(spark):
+    """A run reads its own new lines only; a replaced copy drops out of the sums."""
+    job = DailyProfit(new_run_folder(spark, "stored-sums"))
+    day = dt.date(2024, 3, 2)
+    old, new, other = lines(spark, "f", 1, 4), lines(spark, "f", 2, 3, "$7.00"), lines(spark, "g", 3, 2)
+    start = spark.createDataFrame([("S1", "Oakmere", "Toys", 1, 9, 1, 0, 11, dt.date(2024, 3, 1))], "store_id string, store_location string, product_category string, product_id int, mrp int, cp int, discount int, sp int, date date")
+    start = start.select(*[F.col(c).cast("decimal(18,2)") if c in ("mrp", "cp", "discount", "sp") else F.col(c) for c in start.columns])
+
+    def run(raw, date):
+        log = raw.select("file_name", "arrived_at", F.lit(date).alias("run_date")).distinct()
+        rows = job.run(raw, lambda: log, start, date).filter("report = 'store'").collect()
+        return [(float(r.total_sp), float(r.total_cp)) for r in rows]
+
+    assert run(old, day) == [(31, 5)]
+    lines_read = f"{job.table}/lines"
+    assert run(new, day + dt.timedelta(days=1)) == [(32, 4)]
+    assert run(other, day + dt.timedelta(days=2)) == [(42, 6)]
+    assert run(other, day + dt.timedelta(days=2)) == [(42, 6)]
+    table = sales_table.read_loaded_sales(spark, job.table)
+    assert float(table.agg(F.sum("sp")).first()[0]) == 42 and lines_read not in str(sales_table.read_sums(spark, job.table).inputFiles())

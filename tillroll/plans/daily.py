@@ -9,8 +9,9 @@ One daily run, for a run date D:
    quarantine table;
 4. load the valid lines, replacing what an earlier run for D loaded, so a
    rerun changes nothing;
-5. report daily profit per location and per store over the whole table,
-   store both reports as a snapshot under D (replacing only D's snapshot)
+5. report daily profit per location and per store over the whole table, from
+   the sums that every load stores beside its lines, so only new lines are
+   read; store both reports as a snapshot under D (replacing only D's snapshot)
    and write them as headed CSV files.
 
 Cleaning, loading and reporting are each one distributed job; the driver
@@ -75,12 +76,12 @@ class DailyProfit:
     def load(self, raw: DataFrame, arrivals: DataFrame, load: str) -> None:
         """Clean the lines of each file's latest arrival and load them as
         ``load``, replacing what an earlier run loaded under that name."""
-        sales_table.load_sales(latest_delivered_lines(raw, arrivals), self.table, self.quarantine, load, load)
+        sales_table.load_sales(latest_delivered_lines(raw, arrivals), self.table, self.quarantine, load, load, sums=True)
 
     def report(self, spark: SparkSession, run_date: dt.date) -> DataFrame:
         """Snapshot both reports under ``run_date``, write the CSV files and
         return the snapshot."""
-        long = profit_reports(sales_table.read_loaded_sales(spark, self.table))
+        long = profit_reports(sales_table.read_sums(spark, self.table))
         path = snapshot_report(long, self.snapshots, run_date)
         snapshot = spark.read.schema(PROFIT_REPORT).parquet(path)
         write_profit_reports(snapshot, self.reports)
@@ -98,7 +99,7 @@ class DailyProfit:
         """One daily run, once ``files`` files of ``run_date`` are in the log."""
         spark = raw.sparkSession
         arrivals = wait_for_delivery(deliveries, run_date, wait_s, files=files)
-        sales_table.create_loaded_sales_table(spark, self.table, loaded)
+        sales_table.create_loaded_sales_table(spark, self.table, loaded, sums=True)
         self.load(raw, arrivals, run_date.isoformat())
         return self.report(spark, run_date)
 

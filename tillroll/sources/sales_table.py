@@ -10,7 +10,8 @@ Two layouts are supported:
   each file's latest arrival, whatever the order of the loads, and a file whose
   latest copy has no valid line is empty.  Lines of a load that stopped before
   it named its arrivals never show.  The rows that the table started with have
-  no load id.
+  no load id.  On request, each load also stores the sums that profit reports
+  add up, so that a report reads no lines again.
 """
 
 from __future__ import annotations
@@ -64,17 +65,31 @@ LOADED_LINES = T.StructType(SALES.fields + RAW_STORE_SALES.fields[:3])
 # Which load read the lines of an arrival.
 ARRIVALS = T.StructType(RAW_STORE_SALES.fields[:2] + [T.StructField("load", T.StringType(), True)])
 ARRIVAL_KEY = ["file_name", "arrived_at", "load"]
+# Revenue and cost per arrival, date, location and store.
+SUM_KEY = ["file_name", "arrived_at", "date", "store_location", "store_id"]
+SUMS = T.StructType(
+    [f for c in SUM_KEY for f in LOADED_LINES.fields if f.name == c]
+    + [T.StructField(c, T.DecimalType(28, 2), True) for c in ("sp", "cp")]
+)
 QUARANTINE = T.StructType(RAW_STORE_SALES.fields + [T.StructField("reason", T.StringType(), True)])
 INITIAL = "initial"
 
 
-def create_loaded_sales_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
+def _write_sums(lines: DataFrame, path: str, load: str) -> None:
+    sums = lines.groupBy(*SUM_KEY).agg(*[F.sum(c).cast("decimal(28,2)").alias(c) for c in ("sp", "cp")])
+    write_batch(sums, f"{path}/sums", load)
+
+
+def create_loaded_sales_table(spark: SparkSession, path: str, initial: DataFrame | None = None, sums: bool = False) -> None:
     """Create the incremental sales table, holding ``initial``, unless it exists."""
     if table_exists(spark, f"{path}/lines"):
         return
     rows = initial if initial is not None else spark.createDataFrame([], SALES)
     missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_STORE_SALES.fields[:3]]
-    write_batch(rows.select(*SALES_COLUMNS, *missing), f"{path}/lines", INITIAL)
+    rows = rows.select(*SALES_COLUMNS, *missing)
+    if sums:
+        _write_sums(rows, path, INITIAL)
+    write_batch(rows, f"{path}/lines", INITIAL)
 
 
 def _arrivals(spark: SparkSession, path: str, kind: str = "arrivals") -> DataFrame:
@@ -96,7 +111,9 @@ def _lines_of_other_runs(typed: DataFrame, path: str, quarantine: str, run: str)
     return keys[0].unionByName(keys[1]).join(seen, ARRIVAL_KEY, "left_semi").select(*LINE_KEY)
 
 
-def load_sales(raw: DataFrame, path: str, quarantine: str, run: str, load: str, whole: bool = True) -> None:
+def load_sales(
+    raw: DataFrame, path: str, quarantine: str, run: str, load: str, whole: bool = True, sums: bool = False
+) -> None:
     """Clean raw lines and load them as ``load``, replacing what it held.
 
     Invalid lines go to ``quarantine``, those of replaced arrivals too.  A
@@ -105,7 +122,7 @@ def load_sales(raw: DataFrame, path: str, quarantine: str, run: str, load: str,
     deliveries again adds nothing.  The arrivals are written last: until then
     no reader sees the new lines.  When other loads may bring more lines of the
     same arrivals (``whole`` is false), they stay pending until
-    ``publish_arrivals``.
+    ``publish_arrivals``.  ``sums`` stores the load's sums for ``read_sums`` too.
     """
     typed = typed_sales(raw, LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -113,6 +130,9 @@ def load_sales(raw: DataFrame, path: str, quarantine: str, run: str, load: str,
         new = typed if taken is None else typed.join(taken, LINE_KEY, "left_anti")
         write_batch(invalid_sales(new, LINE_KEY), quarantine, load)
         write_batch(valid_sales(new, LINE_KEY).select(*LOADED_LINES.fieldNames()), f"{path}/lines", load)
+        if sums:
+            lines = read_batches(raw.sparkSession, f"{path}/lines", LOADED_LINES)
+            _write_sums(lines.filter(F.col("batch") == load), path, load)
         arrivals = typed.select("file_name", "arrived_at", F.lit(load).alias("load")).distinct()
         write_batch(arrivals, f"{path}/{'arrivals' if whole else 'pending'}", load)
     finally:
@@ -130,15 +150,25 @@ def publish_arrivals(spark: SparkSession, path: str) -> None:
         write_batch(new.coalesce(1), f"{path}/arrivals", f"{last}-published")
 
 
-def read_loaded_sales(spark: SparkSession, path: str) -> DataFrame:
-    """The incremental sales table; load_id is the delivered file's name."""
-    lines = read_batches(spark, f"{path}/lines", LOADED_LINES)
+def _shown(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """The rows of the initial table and of each file's latest arrival."""
     arrivals = _arrivals(spark, path)
     latest = arrivals.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
     shown = arrivals.join(latest, ["file_name", "arrived_at"], "left_semi").withColumnRenamed("load", "batch")
-    delivered = others(lines, INITIAL).join(shown, ["file_name", "arrived_at", "batch"], "left_semi")
-    rows = lines.filter(F.col("batch") == INITIAL).unionByName(delivered.select(*lines.columns))
-    return rows.select(*SALES_COLUMNS, F.col("file_name").alias("load_id"))
+    delivered = others(rows, INITIAL).join(shown, ["file_name", "arrived_at", "batch"], "left_semi")
+    return rows.filter(F.col("batch") == INITIAL).unionByName(delivered.select(*rows.columns))
+
+
+def read_loaded_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The incremental sales table; load_id is the delivered file's name."""
+    lines = _shown(spark, path, read_batches(spark, f"{path}/lines", LOADED_LINES))
+    return lines.select(*SALES_COLUMNS, F.col("file_name").alias("load_id"))
+
+
+def read_sums(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue (sp) and cost (cp) of the same table, per date, location, store
+    and arrival, from what the loads stored; a replaced arrival drops out."""
+    return _shown(spark, path, read_batches(spark, f"{path}/sums", SUMS)).select("date", "store_location", "store_id", "sp", "cp")
 
 
 def read_sales_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
