@@ -19,6 +19,7 @@ CASES = [
     (P.transaction_stream_ingest, P.TRANSACTION_STREAM_INGEST_SQL, False),
     (P.transaction_ingest_restart, P.TRANSACTION_INGEST_RESTART_SQL, False),
     (P.transaction_topic_replay, P.TRANSACTION_TOPIC_REPLAY_SQL, False),
+    (P.merge_purchase_batches, P.MERGE_PURCHASE_BATCHES_SQL, False),
     (P.topic_ingest_reconciliation, P.TOPIC_INGEST_RECONCILIATION_SQL, False),
     (P.live_retention_refresh, P.LIVE_RETENTION_REFRESH_SQL, False),
     (P.streaming_monthly_active_customers, P.STREAMING_MONTHLY_ACTIVE_CUSTOMERS_SQL, False),

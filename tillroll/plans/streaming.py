@@ -60,9 +60,9 @@ class _Ingest:
     def publish(self, records: DataFrame) -> None:
         topic.append_records(records, self.topic)
 
-    def catch_up(self, checkpoint: str, after_batch=None) -> None:
+    def catch_up(self, checkpoint: str, after_batch=None, batch_bytes: int = 64 << 30) -> None:
         query = ingest.start_transaction_ingest(
-            topic.subscribe_folder(self.spark, self.topic),
+            topic.subscribe_folder(self.spark, self.topic, batch_bytes),
             self.target,
             self.quarantine,
             checkpoint,
@@ -118,6 +118,24 @@ def topic_ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     return outcomes
 
 
+def merge_purchase_batches(spark: SparkSession, tables_dir: str, batches: int = 24, merge_every: int = 8) -> DataFrame:
+    """Ingest the topic in many small batches, and merge their files now and
+    then and once at the end; the table is the same as without merges."""
+    job = _Ingest(spark, tables_dir, "merge_batches")
+    checkpoint = f"{job.root}/checkpoint"
+    merger = ingest.BatchMerger(job.target, run_token(checkpoint))
+
+    def merge_some(session: SparkSession, epoch_id: int) -> None:
+        if epoch_id % merge_every == merge_every - 1:
+            merger.merge(session)
+
+    job.publish(job.records.repartition(batches))
+    # Files of at least one byte make a batch each.
+    job.catch_up(checkpoint, after_batch=merge_some, batch_bytes=1)
+    merger.merge(spark)
+    return job.table()
+
+
 def live_retention_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the topic and republish the three retention metrics after every
     committed batch; return the metrics as last published.
@@ -200,6 +218,7 @@ def ingest_arrived_sales_files(spark: SparkSession, tables_dir: str) -> DataFram
 TRANSACTION_STREAM_INGEST_SQL = TABLE_AFTER_INGEST_SQL
 TRANSACTION_INGEST_RESTART_SQL = TABLE_AFTER_INGEST_SQL
 TRANSACTION_TOPIC_REPLAY_SQL = TABLE_AFTER_INGEST_SQL
+MERGE_PURCHASE_BATCHES_SQL = TABLE_AFTER_INGEST_SQL
 
 TOPIC_INGEST_RECONCILIATION_SQL = f"""
 WITH p AS (

@@ -54,6 +54,8 @@ TARGET = T.StructType(
     STORED.fields + [T.StructField("id_bucket", T.IntegerType(), True), T.StructField("batch", T.StringType(), True)]
 )
 BASE = "base"
+MERGED = "merged"
+MERGES = T.StructType([T.StructField(c, T.StringType(), True) for c in ("old", "new")])
 
 
 def id_bucket(column: str = "transaction_id") -> Column:
@@ -79,8 +81,20 @@ def write_target(rows: DataFrame, target: str, tag: str) -> None:
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """Every row ever stored, with its partition columns."""
-    return spark.read.schema(TARGET).option("basePath", target).parquet(target)
+    """Every row ever stored, with its partition columns.
+
+    Rows of merged batches count to the batch that holds them now, and ``replaces``
+    names that batch too.
+    """
+    merged = merged_batches(spark, target)
+    rows = spark.read.schema(TARGET).option("basePath", target).parquet(target)
+    if not merged:
+        return rows.filter(~F.col("batch").startswith(MERGED))
+    whole = F.col("batch").isin(sorted(set(merged.values()))) | ~F.col("batch").startswith(MERGED)
+    now = F.create_map(*[F.lit(name) for pair in merged.items() for name in pair])
+    return rows.filter(whole & ~F.col("batch").isin(list(merged))).withColumn(
+        "replaces", F.coalesce(F.element_at(now, F.col("replaces")), F.col("replaces"))
+    )
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
@@ -109,6 +123,61 @@ def read_transaction_table(spark: SparkSession, target: str) -> DataFrame:
     return current_rows(read_target(spark, target)).select(*MESSAGE_FIELDS)
 
 
+def merged_batches(spark: SparkSession, target: str) -> dict[str, str]:
+    """The batch that now holds the rows of each batch merged lately.
+
+    Few names: those of the last merges, whose files may still be there.
+    """
+    found = {r.old: r.new for r in read_batches(spark, f"{target}-merges", MERGES).orderBy("new").collect()}
+    for old, new in found.items():
+        while new in found:
+            new = found[new]
+        found[old] = new
+    return found
+
+
+class BatchMerger:
+    """Merges the files of finished batches while readers and the ingest go on.
+
+    A merge writes the current rows of all batches but the first into a new one,
+    which no reader sees until one small file names the batches that it stands
+    for.  From then on, readers take the new batch in place of those.  A merge
+    that stops before that leaves the table as it was, and the next one writes
+    the same batch again.  Merged files stay for readers that began before, and
+    go with the next merge; only files of the ingest run ``token``, which owns
+    the merger, and of its own merges are removed.
+
+    Call ``merge`` between batches, for example as ``after_batch`` of the ingest.
+    """
+
+    def __init__(self, target: str, token: str):
+        self.target, self.token = target, token
+        self.unneeded: list[str] = []
+
+    def merge(self, spark: SparkSession) -> None:
+        rows = current_rows(read_target(spark, self.target)).filter(F.col("batch") != BASE)
+        old = [r.batch for r in read_target(spark, self.target).select("batch").distinct().collect() if r.batch != BASE]
+        if len(old) < 2:
+            self._remove(spark)
+            return
+        known = read_batches(spark, f"{self.target}-merges", MERGES).agg(F.max("new")).first()[0]
+        name = f"{MERGED}-{int(known.rsplit('-', 1)[1]) + 1 if known else 0:09d}"
+        write_target(rows.withColumn("replaces", F.lit(None).cast("string")), self.target, name)
+        write_batch(spark.createDataFrame([(x, name) for x in old], MERGES).coalesce(1), f"{self.target}-merges", name)
+        self._remove(spark)
+        self.unneeded = [x for x in old if x.startswith((self.token, MERGED))]
+
+    def _remove(self, spark: SparkSession) -> None:
+        """Remove the files that the merge before this one made unneeded."""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self.target)
+        store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        for batch in self.unneeded:
+            pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.target}/id_bucket=*/batch={batch}")
+            for found in store.globStatus(pattern):
+                store.delete(found.getPath(), True)
+        self.unneeded = []
+
+
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     return read_batches(spark, quarantine, QUARANTINE).drop("batch")
 
