@@ -118,7 +118,7 @@ def topic_ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     return outcomes
 
 
-def merge_purchase_batches(spark: SparkSession, tables_dir: str, batches: int = 24, merge_every: int = 8) -> DataFrame:
+def merge_purchase_batches(spark: SparkSession, tables_dir: str, batches: int = 20, merge_every: int = 8) -> DataFrame:
     """Ingest the topic in many small batches, and merge their files now and
     then and once at the end; the table is the same as without merges."""
     job = _Ingest(spark, tables_dir, "merge_batches")
