@@ -108,3 +108,11 @@ def test_append_lag_against_exact_quartiles(spark, odd_dir):
             rank_lo = np.searchsorted(values, value, side="left") / len(values)
             rank_hi = np.searchsorted(values, value, side="right") / len(values)
             assert rank_lo - 1e-4 - 1 / len(values) <= q <= rank_hi + 1e-4 + 1 / len(values)
+
+
+def test_conflicts_parse_the_topic_once(spark, odd_dir):
+    from tests.test_plans import physical_plan
+    from tillroll.plans import messages
+
+    plan = physical_plan(messages.conflicting_transaction_payloads(spark, odd_dir))
+    assert plan.count("purchase_messages.parquet") == 1

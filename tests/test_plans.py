@@ -26,6 +26,10 @@ BATCH_JOBS = [
     retention.repeat_buyer_counts,
     retention.repurchase_rate,
     retention.approx_monthly_active_customers,
+    retention.monthly_customer_movements,
+    retention.repurchase_timing,
+    sales.redelivery_profit_changes,
+    sales.double_loaded_sales,
     sales.clean_store_locations,
     sales.extract_product_ids,
     sales.parse_money_amounts,

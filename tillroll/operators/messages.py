@@ -174,21 +174,18 @@ def record_outcomes(parsed: DataFrame, stored: DataFrame) -> DataFrame:
 def conflicting_payloads(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     """Transaction ids carried with two or more distinct payloads, counting
     the valid messages and the stored row (null equal to null)."""
-    payload = F.struct(*PAYLOAD).alias("payload")
-    sent = decoded.select("transaction_id", payload, F.lit(1).alias("message"), F.lit(False).alias("is_stored"))
-    ids = decoded.select("transaction_id").distinct()
-    kept = stored.join(ids, "transaction_id", "left_semi").select(
-        "transaction_id", payload, F.lit(0).alias("message"), F.lit(True).alias("is_stored")
-    )
-    per_payload = sent.unionByName(kept).groupBy("transaction_id", "payload").agg(
-        F.sum("message").alias("messages"), F.max("is_stored").alias("is_stored")
-    )
+    payload = F.struct(*PAYLOAD)
+    sent = decoded.groupBy("transaction_id", payload.alias("payload")).agg(F.count(F.lit(1)).alias("messages"))
+    kept = stored.select("transaction_id", payload.alias("stored_payload"), F.lit(True).alias("known"))
+    known = F.coalesce(F.max("known"), F.lit(False))
+    agrees = F.max(F.col("payload").eqNullSafe(F.col("stored_payload")))
     return (
-        per_payload.groupBy("transaction_id")
+        sent.join(kept, "transaction_id", "left")
+        .groupBy("transaction_id")
         .agg(
             F.sum("messages").cast("bigint").alias("messages"),
-            F.count(F.lit(1)).alias("payloads"),
-            F.max("is_stored").alias("stored"),
+            (F.count(F.lit(1)) + F.when(known & ~agrees, 1).otherwise(0)).cast("bigint").alias("payloads"),
+            known.alias("stored"),
         )
         .filter(F.col("payloads") >= 2)
     )

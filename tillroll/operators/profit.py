@@ -136,9 +136,11 @@ def preview(report: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
 def profit_report_preview(sales: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows of each daily report, in (date, key) order, with
     their 1-based position."""
-    long = profit_reports(sales)
-    keys = ["date", "group_key"]
-    tops = [preview(long.filter(F.col("report") == report), keys, n) for report in REPORTS]
+    keys, totals = ["date", "group_key"], ("total_sp", "total_cp", "profit")
+    tops = [
+        preview(_daily(sales, key, totals).select(F.lit(report).alias("report"), "date", F.col(key).alias("group_key"), *totals), keys, n)
+        for report, (key, _) in REPORTS.items()
+    ]
     order = [F.col(k).asc_nulls_first() for k in keys]
     numbered = tops[0].unionByName(tops[1]).withColumn(
         "position", F.row_number().over(Window.partitionBy("report").orderBy(*order))

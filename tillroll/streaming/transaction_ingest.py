@@ -88,6 +88,8 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
     """
     merged = merged_batches(spark, target)
     rows = spark.read.schema(TARGET).option("basePath", target).parquet(target)
+    if merged is None:
+        return rows
     if not merged:
         return rows.filter(~F.col("batch").startswith(MERGED))
     whole = F.col("batch").isin(sorted(set(merged.values()))) | ~F.col("batch").startswith(MERGED)
@@ -123,12 +125,13 @@ def read_transaction_table(spark: SparkSession, target: str) -> DataFrame:
     return current_rows(read_target(spark, target)).select(*MESSAGE_FIELDS)
 
 
-def merged_batches(spark: SparkSession, target: str) -> dict[str, str]:
-    """The batch that now holds the rows of each batch merged lately.
-
-    Few names: those of the last merges, whose files may still be there.
-    """
-    found = {r.old: r.new for r in read_batches(spark, f"{target}-merges", MERGES).orderBy("new").collect()}
+def merged_batches(spark: SparkSession, target: str) -> dict[str, str] | None:
+    """The batch that now holds the rows of each merged batch, or None when no
+    merge has ever begun.  One name for each batch, however large."""
+    rows = read_batches(spark, f"{target}-merges", MERGES).orderBy("new").collect()
+    if not rows:
+        return None
+    found = {r.old: r.new for r in rows if r.old is not None}
     for old, new in found.items():
         while new in found:
             new = found[new]
@@ -162,6 +165,9 @@ class BatchMerger:
             return
         known = read_batches(spark, f"{self.target}-merges", MERGES).agg(F.max("new")).first()[0]
         name = f"{MERGED}-{int(known.rsplit('-', 1)[1]) + 1 if known else 0:09d}"
+        if merged_batches(spark, self.target) is None:
+            # From now on, readers look whether a merge is complete.
+            write_batch(spark.createDataFrame([(None, None)], MERGES), f"{self.target}-merges", "begun")
         write_target(rows.withColumn("replaces", F.lit(None).cast("string")), self.target, name)
         write_batch(spark.createDataFrame([(x, name) for x in old], MERGES).coalesce(1), f"{self.target}-merges", name)
         self._remove(spark)
