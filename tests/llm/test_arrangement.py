@@ -68,8 +68,8 @@ def test_every_text_can_have_a_gap(spark, tables):
 @pytest.mark.parametrize("cuts", [(0, 0), (0, 9), (3, 3), (2, 7), (9, 9)])
 @pytest.mark.parametrize("form", ["psm", "spm"])
 def test_blocks_swap_back(cuts, form):
-    value = b"S><P><S><"[:9]
-    assert middle.restore(bytes(middle.arrange(b"S>< P M< ", *cuts, form)), form) == b"S>< P M< " and len(value) == 9
+    value = b"S>< P M< "
+    assert middle.restore(bytes(middle.arrange(value, *cuts, form)), form) == value
 
 
 def test_packed_sequences_hold_every_token_once(spark, tables):
