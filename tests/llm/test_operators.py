@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -97,25 +100,66 @@ def test_tokens_equal_the_library_and_decode_to_the_text(docs):
     assert sorted(map(repr, both.select(rows[0].__fields__).collect())) == sorted(map(repr, rows))
 
 
-def test_text_scores_are_probabilities(spark):
-    rows = [(1, "a b a"), (2, "A b"), (3, None), (4, "b zz")]
-    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 4, 0.5)
-    got = {r.doc_id: r for r in scored.collect()}
-    base = {"a": 3.5 / 10, "b": 2.5 / 10, "end": 3.5 / 10, "other": 0.5 / 10}
-    assert got[4].train_tokens == 8 and got[4].n_tokens == 3 and got[4].n_known == 2
-    assert got[4].base_score == pytest.approx(np.log10([base["b"], base["other"], base["end"]]).sum())
-    # After an end: b never came, so half the base; zz is unknown after b, and nothing follows zz.
-    assert got[4].score == pytest.approx(np.log10([base["b"] / 2, base["other"] / 2, base["end"]]).sum())
-    assert got[3].n_tokens == 1 and got[3].score == pytest.approx(np.log10(0.5 / 3 + 0.5 * base["end"]))
+class PlainModel:
+    """Counts of phrases of up to three words in dictionaries, and the probabilities they give."""
+
+    def __init__(self, texts, pair_doubt, triple_doubt):
+        self.doubt, self.counts, self.histories = (pair_doubt, triple_doubt), Counter(), Counter()
+        for tokens in map(self.tokens, texts):
+            for i in range(1, len(tokens)):
+                for n in range(min(i, 2) + 1):
+                    self.counts[tokens[i - n : i + 1]] += 1
+                    self.histories[tokens[i - n : i]] += 1
+        self.kinds = {phrase[0] for phrase in self.counts if len(phrase) == 1}
+
+    @staticmethod
+    def tokens(text):
+        lower = re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
+        return ("", *re.findall(r"[^\x20\x09-\x0D]+", lower), "")
+
+    def chance(self, history, word):
+        if not history:
+            return (self.counts[(word,)] + 0.5) / (self.histories[()] + 0.5 * (len(self.kinds) + 1))
+        doubt = self.doubt[len(history) - 1]
+        shorter = self.chance(history[1:], word)
+        return (self.counts[(*history, word)] + doubt * shorter) / (self.histories[history] + doubt)
+
+    def score(self, text, most=2):
+        tokens = self.tokens(text)
+        return sum(math.log10(self.chance(tokens[max(i - most, 0) : i], tokens[i])) for i in range(1, len(tokens)))
+
+
+@pytest.mark.parametrize("shelf_bytes", [language_model.SHELF_BYTES, 40_000])
+def test_text_scores_equal_a_plain_model(docs, monkeypatch, shelf_bytes):
+    monkeypatch.setattr(language_model, "SHELF_BYTES", shelf_bytes)
+    learned = F.col("doc_id") % 5 != 1
+    rows = docs.select("doc_id", "text").collect()
+    plain = PlainModel([r.text for r in rows if r.doc_id is not None and r.doc_id % 5 != 1], 3.0, 2.0)
+    want = sorted(
+        (-1 if r.doc_id is None else r.doc_id, len(plain.tokens(r.text)) - 1, plain.score(r.text), plain.score(r.text, 0)) for r in rows
+    )
+    got = language_model.score_texts(docs, learned, 3.0, 2.0).collect()
+    found = sorted((-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.score, r.base_score) for r in got)
+    assert [x[:2] for x in found] == [x[:2] for x in want]
+    assert np.array(found) == pytest.approx(np.array(want), rel=1e-9)
+    assert {r.train_tokens for r in got} == {plain.histories[()]}
+
+
+def test_probabilities_after_any_history_sum_to_one():
+    plain = PlainModel(["a b a b c", "b c a", "", "a b d"], 3.0, 2.0)
+    histories = [(), ("",), ("a",), ("zz",), ("a", "b"), ("", "a"), ("c", "b"), ("zz", "a")]
+    for history in histories:  # "other" stands for all unknown words
+        assert sum(plain.chance(history, word) for word in [*plain.kinds, "other"]) == pytest.approx(1)
 
 
 def test_counts_of_word_pairs_stay_apart(spark):
     # The keys of "git tot" and "furu gepu" have their lower 32 bits and their bucket in common.
     rows = [(1, "git tot"), (2, "furu"), (3, "gepu"), (4, "furu gepu")]
-    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 4, 0.5)
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 4, 1.0, 1.0)
     got = {r.doc_id: r.score for r in scored.collect()}
-    # Seven tokens of five kinds; furu and gepu each came once, but never in a row.
-    assert got[4] == pytest.approx(np.log10([0.5 / 3 + 0.5 * 0.15, 0.5 * 0.15, 0.5 + 0.5 * 0.35]).sum())
+    # Seven tokens of five kinds.  furu and gepu each came once in three texts, never in a row: from the state
+    # "start furu", two failure arcs of one half each lead to gepu.
+    assert got[4] == pytest.approx(np.log10([(1 + 0.15) / 4, 0.15 / 2 / 2, (1 + 0.35) / 2]).sum())
 
 
 def test_sources_reach_their_targets(spark):

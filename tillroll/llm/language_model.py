@@ -1,13 +1,16 @@
 """Scoring texts with a word n-gram model learned from the corpus.
 
-The model is a weighted automaton.  Its states are the words just read; from a
-state, an arc leads to every word seen after it, and a failure arc with a
-weight of its own leads to the state without history, which has an arc for
-every word and one for all unknown words.  Reading a text from left to right
-takes one arc for a known pair, and a failure arc first for any other.
-
-Counts of words and pairs cover all training documents.  A group of documents
-asks for those that its texts need; the automaton is never in one place.
+The model is a weighted automaton over phrases of up to three words.  Its
+states are the histories that training holds: two words, one word or none.
+From a state, an arc leads to every word seen after it.  For all other words a
+failure arc, with a weight of its own, leads to the state with one word less;
+the state without history has an arc for every word and one for unknown words.
+A text is read once from left to right, carrying the state along.
+
+Counts cover all training documents.  A group of documents asks for those that
+its texts need, so the automaton is never in one place.  It asks for words and
+pairs first.  Where no other group holds one of the pairs in a phrase of three
+words, none holds the phrase, and its count needs no question.
 """
 
 from __future__ import annotations
@@ -18,11 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import text
-from tillroll.llm.shelves import distinct, packed, shelf_of, small, unpacked, unpacked_counts
+from tillroll.llm.shelves import (
+    as_gaps, distinct, from_gaps, packed, shelf_of, shelves_and_buckets, small, unpacked, unpacked_counts,
+)
 
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(1)
-_WORDS, _PAIRS, _TOTALS = 0, 1, 2
+#: Bytes of text on a shelf, and shelves for each bucket of counts.
+SHELF_BYTES, SHELVES = 16 << 20, 2
+_WORDS, _PAIRS, _TRIPLES = 1, 2, 3
 
 
 def _tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,111 +44,199 @@ def _tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(codes), np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
 
 
-def _history(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The token before each token; a text begins after an end."""
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[offsets[:-1]] = END
-    return before
+def _before(values: np.ndarray, offsets: np.ndarray, first) -> np.ndarray:
+    """The value before each one; a text begins after `first`."""
+    out = np.empty_like(values)
+    out[1:] = values[:-1]
+    out[offsets[:-1]] = first
+    return out
 
 
-def score_texts(docs: DataFrame, training: Column, pair_weight: float = 0.25) -> DataFrame:
+class _Phrases:
+    """The phrases of n words that end at each token of a shelf, and how often training holds them."""
+
+    def __init__(self, keys: np.ndarray, learned: np.ndarray):
+        self.keys, self.place = distinct(keys)
+        self.own = np.bincount(self.place[learned], minlength=len(self.keys))
+        self.counts, self.shared = self.own.copy(), np.zeros(len(self.keys), bool)
+
+    def at_tokens(self) -> np.ndarray:
+        return self.counts[self.place]
+
+
+class _Shelf:
+    """The tokens of a group of documents with their phrases of one, two and three words."""
+
+    def __init__(self, table: pa.Table):
+        self.tokens, self.offsets = _tokens(table.column("text"))
+        self.learned = np.repeat(table.column("training").to_numpy(), np.diff(self.offsets))
+        self.pair_keys = text.mix(text.mix(_before(self.tokens, self.offsets, END), 2) + self.tokens, 3)
+        self.words = _Phrases(text.mix(self.tokens, 1), self.learned)
+        self.pairs = _Phrases(self.pair_keys, self.learned)
+
+    def read_counts(self, answers: pa.Table) -> None:
+        for kind, phrases in ((_WORDS, self.words), (_PAIRS, self.pairs)):
+            phrases.counts, phrases.shared = _counts(answers, kind)
+
+    def triples(self) -> _Phrases:
+        """The phrases of three words; only those whose pairs both stand on other shelves may be shared."""
+        # A first word has one end before it and no phrase of three: it gets a key that is never learned.
+        first = np.zeros(len(self.tokens), bool)
+        first[self.offsets[:-1]] = True
+        keys = text.mix(text.mix(_before(self.pair_keys, self.offsets, 0), 4) + self.tokens, 5)
+        keys[first] = 0
+        found = _Phrases(keys, self.learned & ~first)
+        shared = self.pairs.shared[self.pairs.place]
+        found.shared[found.place] = shared & _before(shared, self.offsets, False)
+        return found
+
+
+def _questions(shelf: int, buckets: int, kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """A row to each bucket with the keys that it counts and how often this shelf trains on them."""
+    rows = packed(shelf, buckets, keys, keys=keys, counts=counts)
+    slices = [unpacked(rows, *x) for x in (("keys", np.uint64), ("counts", np.int64))]
+    return pa.table({
+        "bucket": rows.column("bucket"), "shelf": rows.column("shelf"), "kind": pa.array(np.full(rows.num_rows, kind), pa.int32()),
+        "lengths": pa.array([len(x) for x in slices[0]], pa.int64()),
+        "keys": pa.array([as_gaps(x) for x in slices[0]], pa.binary()),
+        "counts": pa.array([small(x).tobytes() for x in slices[1]], pa.binary()),
+    })
+
+
+def _counts(answers: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often training holds each phrase that the shelf asked about, and whether other shelves hold it."""
+    own = answers.filter(pa.compute.equal(answers.column("kind"), kind)).sort_by("bucket")
+    counts = unpacked_counts(own.column("counts").to_pylist(), own.column("lengths").to_pylist())
+    return counts >> 1, counts & 1 > 0
+
+
+def traverse(known: list[int], arcs: list[float], after_one: list[float], after_two: list[float]) -> float:
+    """The log10 probability of one text, read from left to right.
+
+    For each token: how many words of its history the longest known phrase with
+    it has (-1 for an unknown word), the weight of that phrase's arc, and the
+    weights of the failure arcs that leave the states of one and two words.
+    """
+    state, total = 1, 0.0
+    for history, arc, one, two in zip(known, arcs, after_one, after_two):
+        if state == 2 and history < 2:
+            total += two
+            state = 1
+        if state == 1 and history < 1:
+            total += one
+        total += arc
+        state = min(history + 1, 2)
+    return total
+
+
+def score_texts(docs: DataFrame, training: Column, pair_doubt: float = 50.0, triple_doubt: float = 20.0) -> DataFrame:
     """The log10 probability of every text.
 
     docs: doc_id, text and what `training` needs; training tells which rows the
     model learns from.  Tokens are the words of a text, A-Z lower-cased, and one
-    end.  A word w after h has the probability
-    pair_weight * count(h w) / count(h) + (1 - pair_weight) * base(w), where
-    base(w) is (count(w) + 0.5) / (all tokens + 0.5 * (distinct tokens + 1)); after
-    an unseen h it is base(w).
+    end.  With c for counts in training, a word w has the probability
+
+    * base(w) = (c(w) + 0.5) / (all tokens + 0.5 * (distinct tokens + 1)) without history,
+    * p(w | h) = (c(h w) + pair_doubt * base(w)) / (c(h) + pair_doubt) after h,
+    * p(w | g h) = (c(g h w) + triple_doubt * p(w | h)) / (c(g h) + triple_doubt) after g h,
+
+    so the probabilities after any history sum to one.  An end stands before the
+    first word of a text, and nothing before that end.
 
     Returns doc_id, training, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (of base alone) and score.  A null text is empty,
     and an empty text is one end.
     """
-    if not 0 <= pair_weight < 1:
-        raise ValueError("pair_weight must be at least 0 and below 1")
-    shelves = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if min(pair_doubt, triple_doubt) <= 0:
+        raise ValueError("pair_doubt and triple_doubt must be above 0")
+    shelves, buckets = shelves_and_buckets(docs, SHELF_BYTES, SHELVES)
     dealt = docs.select(
         shelf_of("doc_id", shelves), F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training")
     )
 
-    def keys_of(table: pa.Table):
-        tokens, offsets = _tokens(table.column("text"))
-        before = _history(tokens, offsets)
-        return tokens, before, offsets, text.mix(tokens, 1), text.mix(text.mix(before, 2) + tokens, 3)
-
     def ask(table: pa.Table) -> pa.Table:
-        *_, offsets, words, pairs = keys_of(table)
-        learned = np.repeat(table.column("training").to_numpy(), np.diff(offsets))
-        shelf, tables = table.column("shelf")[0].as_py(), []
-        for kind, keys in ((_WORDS, words), (_PAIRS, pairs)):
-            found, place = distinct(keys)
-            counts = np.bincount(place[learned], minlength=len(found))
-            part = packed(shelf, shelves, found, keys=found, counts=counts)
-            slim = [small(x).tobytes() for x in unpacked(part, "counts", np.int64)]
-            part = part.set_column(part.schema.get_field_index("counts"), "counts", pa.array(slim, pa.binary()))
-            tables.append(part.append_column("kind", pa.array(np.full(part.num_rows, kind), pa.int32())))
-        return pa.concat_tables(tables)
+        shelf, number = _Shelf(table), table.column("shelf")[0].as_py()
+        return pa.concat_tables(
+            _questions(number, buckets, kind, x.keys, x.own) for kind, x in ((_WORDS, shelf.words), (_PAIRS, shelf.pairs))
+        )
+
+    def ask_triples(table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return questions.empty_table()
+        shelf = _Shelf(table)
+        shelf.read_counts(answers)
+        triples = shelf.triples()
+        return _questions(
+            table.column("shelf")[0].as_py(), buckets, _TRIPLES, triples.keys[triples.shared], triples.own[triples.shared]
+        )
 
     def answer(asked: pa.Table) -> pa.Table:
-        kind = asked.column("kind")[0].as_py()
-        keys = unpacked(asked, "keys", np.uint64)
-        lengths = [len(x) for x in keys]
-        found, place = distinct(np.concatenate(keys))
-        counts = unpacked_counts(asked.column("counts").to_pylist(), lengths)
+        kind, lengths = asked.column("kind")[0].as_py(), asked.column("lengths").to_pylist()
+        keys = np.concatenate([from_gaps(*x) for x in zip(asked.column("keys").to_pylist(), lengths)])
+        found, place = distinct(keys)
         # Sums of whole numbers below 2**53 are exact.
-        counts = np.bincount(place, counts, len(found)).astype(np.int64)
-        parts = [small(x).tobytes() for x in np.split(counts[place], np.cumsum(lengths)[:-1])]
-        rows, once = len(parts), np.zeros(len(parts), np.int64)
-        tokens, types = once.copy(), once
-        tokens[0], types[0] = counts.sum(), (counts > 0).sum()
+        counts = np.bincount(place, unpacked_counts(asked.column("counts").to_pylist(), lengths), len(found)).astype(np.int64)
+        # The last bit of an answer tells whether several shelves hold the phrase.
+        answers = (2 * counts + (np.bincount(place) > 1))[place]
+        parts = [small(x).tobytes() for x in np.split(answers, np.cumsum(lengths)[:-1])]
+        to = asked.column("shelf").to_numpy()
+        if kind == _WORDS:  # every shelf needs the totals of every bucket
+            others = np.setdiff1d(np.arange(shelves), to)
+            to, parts, lengths = np.concatenate([to, others]), parts + [b""] * len(others), lengths + [0] * len(others)
         return pa.table({
-            "shelf": asked.column("shelf"), "bucket": asked.column("bucket"), "kind": pa.array(np.full(rows, kind), pa.int32()),
-            "counts": pa.array(parts, pa.binary()), "lengths": pa.array(lengths, pa.int64()), "tokens": tokens, "types": types,
+            "shelf": pa.array(to, pa.int64()), "bucket": pa.array(np.full(len(to), asked.column("bucket")[0].as_py()), pa.int64()),
+            "kind": pa.array(np.full(len(to), kind), pa.int32()), "counts": pa.array(parts, pa.binary()),
+            "lengths": pa.array(lengths, pa.int64()),
+            "tokens": np.full(len(to), counts.sum()), "types": np.full(len(to), (counts > 0).sum()),
         })
 
     def read(table: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, before, offsets, words, pairs = keys_of(table)
-        seen = {}
-        for kind, keys in ((_WORDS, words), (_PAIRS, pairs)):
-            own = answers.filter(pa.compute.equal(answers.column("kind"), kind)).sort_by("bucket")
-            _, place = distinct(keys)
-            seen[kind] = unpacked_counts(own.column("counts").to_pylist(), own.column("lengths").to_pylist())[place]
-        totals = answers.filter(pa.compute.equal(answers.column("kind"), _TOTALS))
-        all_tokens, all_types = totals.column("tokens")[0].as_py(), totals.column("types")[0].as_py()
-        base = (seen[_WORDS] + 0.5) / (all_tokens + 0.5 * (all_types + 1))
-        # How often training met the state that each token is read in.
-        _, first, place = np.unique(tokens, return_index=True, return_inverse=True)
-        known, order = tokens[first], seen[_WORDS][first]
-        state = order[np.searchsorted(known, before)]
-        failure = np.where(state > 0, 1 - pair_weight, 1.0)
-        arc = pair_weight * seen[_PAIRS] / np.maximum(state, 1) + failure * base
-        sums = [np.add.reduceat(x, offsets[:-1]) for x in (np.log10(base), np.log10(arc), (seen[_WORDS] > 0).astype(np.int64))]
+        if not table.num_rows:
+            return result.empty_table()
+        shelf = _Shelf(table)
+        shelf.read_counts(answers)
+        triples = shelf.triples()
+        triples.counts[triples.shared] = _counts(answers, _TRIPLES)[0]
+        totals = answers.filter(pa.compute.equal(answers.column("kind"), _WORDS))
+        all_tokens, all_types = (pa.compute.sum(totals.column(x)).as_py() for x in ("tokens", "types"))
+
+        offsets = shelf.offsets
+        words, pairs, phrases = (x.at_tokens() for x in (shelf.words, shelf.pairs, triples))
+        all_ends = int(words[offsets[1] - 1])
+        base = (words + 0.5) / (all_tokens + 0.5 * (all_types + 1))
+        one = _before(words, offsets, all_ends) + pair_doubt
+        two = _before(pairs, offsets, 0) + triple_doubt
+        after_one = (pairs + pair_doubt * base) / one
+        after_two = (phrases + triple_doubt * after_one) / two
+        known = np.select([phrases > 0, pairs > 0, words > 0], [2, 1, 0], -1)
+        arcs = np.log10(np.select([known == 2, known == 1], [after_two, after_one], base))
+        weights = known, arcs, np.log10(pair_doubt / one), np.log10(triple_doubt / two)
+        scores = [traverse(*(x[a:b].tolist() for x in weights)) for a, b in zip(offsets[:-1], offsets[1:])]
         return pa.table({
-            "doc_id": table.column("doc_id"), "training": table.column("training"), "n_tokens": np.diff(offsets), "n_known": sums[2],
-            "train_tokens": np.full(table.num_rows, all_tokens), "base_score": sums[0], "score": sums[1],
+            "doc_id": table.column("doc_id"), "training": table.column("training"), "n_tokens": np.diff(offsets),
+            "n_known": np.add.reduceat((words > 0).astype(np.int64), offsets[:-1]),
+            "train_tokens": np.full(table.num_rows, all_tokens), "base_score": np.add.reduceat(np.log10(base), offsets[:-1]),
+            "score": pa.array(scores, pa.float64()),
         })
 
-    shelf = dealt.repartition(shelves, "shelf").groupBy("shelf")
-    answers = (
-        shelf.applyInArrow(ask, "bucket long, shelf long, keys binary, counts binary, kind int")
-        .groupBy("bucket", "kind")
-        .applyInArrow(answer, "shelf long, bucket long, kind int, counts binary, lengths long, tokens long, types long")
-    )
-    totals = answers.where(F.col("kind") == _WORDS).agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types"))
-    to_all = totals.select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shelves - 1).cast("long"))).alias("shelf"), F.lit(0).cast("long").alias("bucket"),
-        F.lit(_TOTALS).alias("kind"), F.lit(b"").alias("counts"), F.lit(0).cast("long").alias("lengths"), "tokens", "types",
-    )
-
-    def read_shelf(table: pa.Table, answers: pa.Table) -> pa.Table:
-        return read(table, answers) if table.num_rows else result.empty_table()
-
+    questions = pa.schema([
+        ("bucket", pa.int64()), ("shelf", pa.int64()), ("kind", pa.int32()), ("lengths", pa.int64()), ("keys", pa.binary()),
+        ("counts", pa.binary()),
+    ])
     result = pa.schema([
         ("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
         ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()),
     ])
-    return shelf.cogroup(answers.unionByName(to_all).groupBy("shelf")).applyInArrow(
-        read_shelf, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    asked = "bucket long, shelf long, kind int, lengths long, keys binary, counts binary"
+
+    def answered(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("bucket", "kind").applyInArrow(
+            answer, "shelf long, bucket long, kind int, counts binary, lengths long, tokens long, types long"
+        ).repartition(shelves, "shelf")
+
+    shelf = dealt.repartition(shelves, "shelf").groupBy("shelf")
+    short = answered(shelf.applyInArrow(ask, asked))
+    long = answered(shelf.cogroup(short.groupBy("shelf")).applyInArrow(ask_triples, asked))
+    return shelf.cogroup(short.unionByName(long).groupBy("shelf")).applyInArrow(
+        read, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 SHELF_BYTES, SHELVES = 4 << 20, 4
 
 
-def shelves_and_buckets(docs: DataFrame) -> tuple[int, int]:
+def shelves_and_buckets(docs: DataFrame, shelf_bytes: int = SHELF_BYTES, to_a_bucket: int = SHELVES) -> tuple[int, int]:
     """How many shelves and buckets the texts of docs need.
 
     The amount of text alone decides, not how Spark is set up, so a task holds
-    one shelf of about SHELF_BYTES, or one longer text, at any time.
+    one shelf of about shelf_bytes, or one longer text, at any time.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shelves = -(-size // SHELF_BYTES) or 1
-    return shelves, -(-shelves // SHELVES)
+    shelves = -(-size // shelf_bytes) or 1
+    return shelves, -(-shelves // to_a_bucket)
 
 
 def shelf_of(doc_id: str, shelves: int) -> Column:
@@ -88,3 +88,18 @@ def unpacked_counts(values: list[bytes], lengths: list[int]) -> np.ndarray:
     """Counts that `small` packed, joined."""
     parts = [np.frombuffer(x, f"u{len(x) // n}").astype(np.int64) for x, n in zip(values, lengths) if n]
     return np.concatenate([np.zeros(0, np.int64), *parts])
+
+
+def as_gaps(keys: np.ndarray) -> bytes:
+    """Ascending keys as the first one and the gaps between them, in the fewest bytes that hold the widest gap."""
+    gaps = np.diff(keys)
+    width = (int(gaps.max(initial=0)).bit_length() + 7) // 8
+    return bytes([width]) + keys[:1].tobytes() + gaps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def from_gaps(value: bytes, n: int) -> np.ndarray:
+    """The n keys that `as_gaps` packed."""
+    keys = np.zeros((n, 8), np.uint8)
+    keys[0] = np.frombuffer(value, np.uint8, 8, 1)
+    keys[1:, : value[0]] = np.frombuffer(value, np.uint8, offset=9).reshape(n - 1, value[0])
+    return np.cumsum(keys.view(np.uint64)[:, 0], dtype=np.uint64)
