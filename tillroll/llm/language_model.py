@@ -129,7 +129,7 @@ def traverse(known: list[int], arcs: list[float], after_one: list[float], after_
     return total
 
 
-def score_texts(docs: DataFrame, training: Column, pair_doubt: float = 50.0, triple_doubt: float = 20.0) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, pair_doubt: float = 500.0, triple_doubt: float = 100.0) -> DataFrame:
     """The log10 probability of every text.
 
     docs: doc_id, text and what `training` needs; training tells which rows the
