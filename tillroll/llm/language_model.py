@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import text
 from tillroll.llm.shelves import (
-    as_gaps, distinct, from_gaps, packed, shelf_of, shelves_and_buckets, small, unpacked, unpacked_counts,
+    as_gaps, distinct, from_gaps, packed, packed_counts, shelf_of, shelves_and_buckets, unpacked, unpacked_counts,
 )
 
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(1)
 #: Bytes of text on a shelf, and shelves for each bucket of counts.
 SHELF_BYTES, SHELVES = 16 << 20, 2
+#: Tokens whose weights are worked out at a time.
+_BLOCK = 1 << 17
 _WORDS, _PAIRS, _TRIPLES = 1, 2, 3
 
 
@@ -56,7 +58,8 @@ class _Phrases:
     """The phrases of n words that end at each token of a shelf, and how often training holds them."""
 
     def __init__(self, keys: np.ndarray, learned: np.ndarray):
-        self.keys, self.place = distinct(keys)
+        self.keys, place = distinct(keys)
+        self.place = place.astype(np.min_scalar_type(len(keys)))
         self.own = np.bincount(self.place[learned], minlength=len(self.keys))
         self.counts, self.shared = self.own.copy(), np.zeros(len(self.keys), bool)
 
@@ -99,7 +102,7 @@ def _questions(shelf: int, buckets: int, kind: int, keys: np.ndarray, counts: np
         "bucket": rows.column("bucket"), "shelf": rows.column("shelf"), "kind": pa.array(np.full(rows.num_rows, kind), pa.int32()),
         "lengths": pa.array([len(x) for x in slices[0]], pa.int64()),
         "keys": pa.array([as_gaps(x) for x in slices[0]], pa.binary()),
-        "counts": pa.array([small(x).tobytes() for x in slices[1]], pa.binary()),
+        "counts": pa.array([packed_counts(x) for x in slices[1]], pa.binary()),
     })
 
 
@@ -110,23 +113,28 @@ def _counts(answers: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
     return counts >> 1, counts & 1 > 0
 
 
-def traverse(known: list[int], arcs: list[float], after_one: list[float], after_two: list[float]) -> float:
-    """The log10 probability of one text, read from left to right.
+def traverse(blocks) -> list[float]:
+    """The log10 probability of each text, read from left to right.
 
-    For each token: how many words of its history the longest known phrase with
-    it has (-1 for an unknown word), the weight of that phrase's arc, and the
-    weights of the failure arcs that leave the states of one and two words.
+    blocks yields columns of a stream of tokens: whether a text ends with the
+    token, how many words of its history the longest known phrase with it has
+    (-1 for an unknown word), the weight of that phrase's arc, and the weights of
+    the failure arcs that leave the states of one and two words.
     """
-    state, total = 1, 0.0
-    for history, arc, one, two in zip(known, arcs, after_one, after_two):
-        if state == 2 and history < 2:
-            total += two
-            state = 1
-        if state == 1 and history < 1:
-            total += one
-        total += arc
-        state = min(history + 1, 2)
-    return total
+    scores, state, total = [], 1, 0.0
+    for columns in blocks:
+        for ends, history, arc, after_one, after_two in zip(*(x.tolist() for x in columns)):
+            if state == 2 and history < 2:
+                total += after_two
+                state = 1
+            if state == 1 and history < 1:
+                total += after_one
+            total += arc
+            state = min(history + 1, 2)
+            if ends:
+                scores.append(total)
+                state, total = 1, 0.0
+    return scores
 
 
 def score_texts(docs: DataFrame, training: Column, pair_doubt: float = 500.0, triple_doubt: float = 100.0) -> DataFrame:
@@ -178,7 +186,7 @@ def score_texts(docs: DataFrame, training: Column, pair_doubt: float = 500.0, tr
         counts = np.bincount(place, unpacked_counts(asked.column("counts").to_pylist(), lengths), len(found)).astype(np.int64)
         # The last bit of an answer tells whether several shelves hold the phrase.
         answers = (2 * counts + (np.bincount(place) > 1))[place]
-        parts = [small(x).tobytes() for x in np.split(answers, np.cumsum(lengths)[:-1])]
+        parts = [packed_counts(x) for x in np.split(answers, np.cumsum(lengths)[:-1])]
         to = asked.column("shelf").to_numpy()
         if kind == _WORDS:  # every shelf needs the totals of every bucket
             others = np.setdiff1d(np.arange(shelves), to)
@@ -200,23 +208,30 @@ def score_texts(docs: DataFrame, training: Column, pair_doubt: float = 500.0, tr
         totals = answers.filter(pa.compute.equal(answers.column("kind"), _WORDS))
         all_tokens, all_types = (pa.compute.sum(totals.column(x)).as_py() for x in ("tokens", "types"))
 
-        offsets = shelf.offsets
+        offsets, last = shelf.offsets, shelf.tokens == END
         words, pairs, phrases = (x.at_tokens() for x in (shelf.words, shelf.pairs, triples))
-        all_ends = int(words[offsets[1] - 1])
-        base = (words + 0.5) / (all_tokens + 0.5 * (all_types + 1))
-        one = _before(words, offsets, all_ends) + pair_doubt
-        two = _before(pairs, offsets, 0) + triple_doubt
-        after_one = (pairs + pair_doubt * base) / one
-        after_two = (phrases + triple_doubt * after_one) / two
-        known = np.select([phrases > 0, pairs > 0, words > 0], [2, 1, 0], -1)
-        arcs = np.log10(np.select([known == 2, known == 1], [after_two, after_one], base))
-        weights = known, arcs, np.log10(pair_doubt / one), np.log10(triple_doubt / two)
-        scores = [traverse(*(x[a:b].tolist() for x in weights)) for a, b in zip(offsets[:-1], offsets[1:])]
+        del shelf, triples
+        histories = _before(words, offsets, words[offsets[1] - 1]), _before(pairs, offsets, 0)
+
+        def base(words: np.ndarray) -> np.ndarray:
+            return (words + 0.5) / (all_tokens + 0.5 * (all_types + 1))
+
+        def weights():
+            for low in range(0, len(words), _BLOCK):
+                at = slice(low, low + _BLOCK)
+                one, two = histories[0][at] + pair_doubt, histories[1][at] + triple_doubt
+                after_none = base(words[at])
+                after_one = (pairs[at] + pair_doubt * after_none) / one
+                after_two = (phrases[at] + triple_doubt * after_one) / two
+                known = np.select([phrases[at] > 0, pairs[at] > 0, words[at] > 0], [2, 1, 0], -1)
+                arcs = np.select([known == 2, known == 1], [after_two, after_one], after_none)
+                yield last[at], known, np.log10(arcs), np.log10(pair_doubt / one), np.log10(triple_doubt / two)
+
         return pa.table({
             "doc_id": table.column("doc_id"), "training": table.column("training"), "n_tokens": np.diff(offsets),
             "n_known": np.add.reduceat((words > 0).astype(np.int64), offsets[:-1]),
-            "train_tokens": np.full(table.num_rows, all_tokens), "base_score": np.add.reduceat(np.log10(base), offsets[:-1]),
-            "score": pa.array(scores, pa.float64()),
+            "train_tokens": np.full(table.num_rows, all_tokens), "base_score": np.add.reduceat(np.log10(base(words)), offsets[:-1]),
+            "score": pa.array(traverse(weights()), pa.float64()),
         })
 
     questions = pa.schema([

@@ -9,6 +9,8 @@ that a third of all documents hold is thus one entry for each shelf.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -79,14 +81,15 @@ def answered(asked: pa.Table, step: int, answer: np.ndarray, lengths: list[int])
     })
 
 
-def small(counts: np.ndarray) -> np.ndarray:
-    """Counts in the fewest bytes that hold the largest of them."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Counts in the fewest bytes that hold the largest of them, compressed, since most are small."""
+    return zlib.compress(counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes(), 1)
 
 
 def unpacked_counts(values: list[bytes], lengths: list[int]) -> np.ndarray:
-    """Counts that `small` packed, joined."""
-    parts = [np.frombuffer(x, f"u{len(x) // n}").astype(np.int64) for x, n in zip(values, lengths) if n]
+    """Counts that `packed_counts` packed, joined."""
+    plain = ((zlib.decompress(x), n) for x, n in zip(values, lengths) if n)
+    parts = [np.frombuffer(x, f"u{len(x) // n}").astype(np.int64) for x, n in plain]
     return np.concatenate([np.zeros(0, np.int64), *parts])
 
 
