@@ -6,11 +6,12 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_over
 from tillroll.operators import messages as M
 from tillroll.plans import messages as P
-from tillroll.schemas import TOPIC_RECORD, TRANSACTIONS
+from tillroll.schemas import MESSAGE_FIELDS, TOPIC_RECORD, TRANSACTIONS
 
 CASES = [
     (P.decode_transaction_messages, P.DECODE_TRANSACTION_MESSAGES_SQL, False),
@@ -116,3 +117,19 @@ def test_conflicts_parse_the_topic_once(spark, odd_dir):
 
     plan = physical_plan(messages.conflicting_transaction_payloads(spark, odd_dir))
     assert plan.count("purchase_messages.parquet") == 1
+
+
+def test_usual_messages_are_checked_like_others(spark):
+    # Messages made up for this test; a fifth key makes the same message unusual.
+    usual = '{"transaction_id": %s, "customer_id": %s, "transaction_date": "%s", "amount": %s}'
+    values = [
+        ("1", "2", "2024-02-29", "3.005"), ("-1", "0", "2024-02-28", "-0"), ("1", "2", "2024-02-30", "3"), ("1", "2", "", "3"),
+        ("9223372036854775808", "2", "2024-02-29", "3"), ("1", "2", "2024-02-29", "123456789.5"), ("01", "2", "2024-02-29", "3"),
+        ("1", "2", "2024-02-29", "3."), ("1", "-", "2024-02-29", "3"),
+    ]
+    texts = [(i, usual % v, (usual % v)[:-1] + ', "note": 1}') for i, v in enumerate(values)]
+    rows = spark.createDataFrame(texts, "n int, usual string, other string")
+    fields = ["n", *MESSAGE_FIELDS, "reason"]
+    got, want = (M.parse_messages(rows.withColumn("value", F.col(c).cast("binary")), ["n"]).select(*fields) for c in ("usual", "other"))
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert [r.reason for r in got.orderBy("n").collect()] == [None, None] + ["bad_value"] * 4 + ["not_json"] * 3

@@ -98,6 +98,26 @@ def test_first_arrival_wins_in_any_batch_order(spark, sf_small):
     assert_same_rows(ingest.read_transaction_table(spark, f"{root}/t"), duckdb_over(sf_small), P.TRANSACTION_STREAM_INGEST_SQL)
 
 
+def test_a_batch_in_one_file_is_decoded_by_many_tasks(spark, sf_small, monkeypatch):
+    root = new_run_folder(spark, "one-file")
+    topic.append_records(read_table(spark, sf_small, "purchase_messages").coalesce(1), f"{root}/topic")
+    tasks, parse = [], ingest.parse_messages
+
+    def counted(records, keep):
+        tasks.append(records.rdd.getNumPartitions())
+        return parse(records, keep)
+
+    monkeypatch.setattr(ingest, "parse_messages", counted)
+    stream = topic.subscribe_folder(spark, f"{root}/topic")
+    # So few records would otherwise be put together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ingest.start_transaction_ingest(stream, f"{root}/t", f"{root}/q", f"{root}/ck").awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert min(tasks) > 1
+
+
 def test_retried_batch_stores_nothing_twice(spark, sf_small):
     stored = read_table(spark, sf_small, "purchase_transactions")
     records = read_table(spark, sf_small, "purchase_messages")

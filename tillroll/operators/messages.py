@@ -29,8 +29,15 @@ STRICT_JSON = {
     "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken", "mode": "PERMISSIVE",
 }
 
+# A message in its usual form: one object with just the four keys, in order, and
+# plain numbers.  It is strict JSON, whatever its values are.
+USUAL_MESSAGE = (
+    r'^\{"transaction_id": ?-?(0|[1-9][0-9]*), ?"customer_id": ?-?(0|[1-9][0-9]*), ?'
+    r'"transaction_date": ?"[0-9-]*", ?"amount": ?-?(0|[1-9][0-9]*)(\.[0-9]+)?\}\z'
+)
 
-def _reason(text: Column, keys: Column, raw: Column) -> Column:
+
+def _reason(usual: Column, text: Column, keys: Column, raw: Column) -> Column:
     # Spark's JSON functions stop at the end of the first value.  Inside an
     # array, a second value shows in the length, and text that breaks the
     # object off shows as a lost last member.
@@ -54,14 +61,12 @@ def _reason(text: Column, keys: Column, raw: Column) -> Column:
         & F.array_contains(keys, "amount"),
         F.lit(False),
     )
-    unreadable = (
-        json_integer(raw["transaction_id"]).isNull()
-        | (raw["customer_id"].isNotNull() & json_integer(raw["customer_id"]).isNull())
-        | (raw["transaction_date"].isNotNull() & iso_date(raw["transaction_date"]).isNull())
-        | (raw["amount"].isNotNull() & json_decimal(raw["amount"]).isNull())
-    )
+    unreadable = F.lit(False)
+    for field in MESSAGE_FIELDS:
+        unreadable |= raw[field].isNotNull() & F.col(field).isNull()
     return (
-        F.when(~is_object, F.lit("not_json"))
+        F.when(usual, F.when(unreadable, F.lit("bad_value")))
+        .when(~is_object, F.lit("not_json"))
         .when(~has_keys, F.lit("missing_key"))
         .when(raw["transaction_id"].isNull(), F.lit("null_id"))
         .when(unreadable, F.lit("bad_value"))
@@ -70,24 +75,30 @@ def _reason(text: Column, keys: Column, raw: Column) -> Column:
 
 def parse_messages(records: DataFrame, keep: list[str] = RECORD_KEY) -> DataFrame:
     """Parse every record; adds the typed four fields, ``text`` and ``reason``
-    (null for a valid record)."""
+    (null for a valid record).
+
+    Most messages have the usual form, so only the others are looked at closely.
+    """
     text = F.col("value").cast("string")
     parsed = records.select(
         *keep,
         text.alias("text"),
-        F.json_object_keys(text).alias("_keys"),
+        F.coalesce(text.rlike(USUAL_MESSAGE), F.lit(False)).alias("_usual"),
         F.from_json(text, MESSAGE_TEXT).alias("_raw"),
     )
-    raw = F.col("_raw")
-    return parsed.select(
+    raw, usual = F.col("_raw"), F.col("_usual")
+    typed = parsed.select(
         *keep,
         "text",
+        "_usual",
+        "_raw",
+        F.when(~usual, F.json_object_keys("text")).alias("_keys"),
         json_integer(raw["transaction_id"]).alias("transaction_id"),
         json_integer(raw["customer_id"]).alias("customer_id"),
         iso_date(raw["transaction_date"]).alias("transaction_date"),
         json_decimal(raw["amount"]).alias("amount"),
-        _reason(F.col("text"), F.col("_keys"), raw).alias("reason"),
     )
+    return typed.select(*keep, "text", *MESSAGE_FIELDS, _reason(usual, F.col("text"), F.col("_keys"), raw).alias("reason"))
 
 
 def decode_transactions(records: DataFrame, keep: list[str] = RECORD_KEY, on_error: str = "drop") -> DataFrame:

@@ -100,9 +100,13 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
-    """The rows of ``read_target`` that no later batch has replaced."""
-    replaced = rows.filter(F.col("replaces").isNotNull()).select("transaction_id", F.col("replaces").alias("batch"))
-    return rows.join(replaced, ["transaction_id", "batch"], "left_anti")
+    """The rows of ``read_target`` that no later batch has replaced.
+
+    No batch replaces a row that the table started with, so the join leaves those out.
+    """
+    added = rows.filter(F.col("batch") != BASE)
+    replaced = added.filter(F.col("replaces").isNotNull()).select("transaction_id", F.col("replaces").alias("batch"))
+    return rows.filter(F.col("batch") == BASE).unionByName(added.join(replaced, ["transaction_id", "batch"], "left_anti"))
 
 
 def create_transaction_table(spark: SparkSession, target: str, initial: DataFrame | None = None) -> None:
@@ -239,7 +243,9 @@ class IngestBatch:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         tag = batch_tag(self.token, epoch_id)
-        parsed = parse_messages(batch, RECORD_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+        # A batch may come in one file or from few topic partitions: all cores decode it.
+        spread = batch.hint("rebalance", "kafka_partition", "kafka_offset")
+        parsed = parse_messages(spread, RECORD_KEY).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._quarantine(spark, parsed, tag)
             self._store(spark, parsed, tag)
