@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.plans.daily import DailyProfit
 from tillroll.schemas import RAW_STORE_SALES
 from tillroll.sources import sales_table
+from tillroll.sources.tables import read_table
 from tillroll.streaming.sales_ingest import SalesFileBatch
 from tillroll.workspace import new_run_folder
 
@@ -102,3 +103,17 @@ def test_reports_add_up_stored_sums(spark):
     assert run(other, day + dt.timedelta(days=2)) == [(42, 6)]
     table = sales_table.read_loaded_sales(spark, job.table)
     assert float(table.agg(F.sum("sp")).first()[0]) == 42 and lines_read not in str(sales_table.read_sums(spark, job.table).inputFiles())
+
+
+def test_a_load_keeps_raw_texts_of_invalid_lines_only(spark, odd_dir, monkeypatch):
+    root = new_run_folder(spark, "raw-texts")
+    held, valid = [], sales_table.valid_sales
+
+    def seen(typed, keep):
+        held.append(typed.groupBy(F.col("reason").isNull().alias("valid")).agg(F.count("raw_store_id").alias("texts")).collect())
+        return valid(typed, keep)
+
+    monkeypatch.setattr(sales_table, "valid_sales", seen)
+    sales_table.load_sales(read_table(spark, odd_dir, "raw_store_sales"), f"{root}/t", f"{root}/q", "run", "run-1")
+    texts = {r.valid: r.texts for r in held[0]}
+    assert texts[True] == 0 < texts[False]

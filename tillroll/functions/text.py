@@ -115,12 +115,17 @@ def money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     both ends, and what is left must be a plain decimal number.  The value is
     rounded half up to ``scale`` places and is null when it does not fit.
 
-    Most amounts read like ``$12.34`` and need no cleaning.
+    Most amounts read like ``$12.34`` and need no cleaning.  The others are read
+    inside an array function, which keeps their long expression out of the code
+    generated for every line: Java does not compile methods that grow too large.
     """
     c = _col(c)
-    text = strip_space(F.replace(c, F.lit("$"), F.lit("")))
     usual = F.substr(c, F.lit(2)).try_cast(f"decimal({precision},{scale})")
-    return F.when(c.rlike(DOLLARS), usual).otherwise(_decimal(text, precision, scale))
+
+    def cleaned(text: Column) -> Column:
+        return _decimal(strip_space(F.replace(text, F.lit("$"), F.lit(""))), precision, scale)
+
+    return F.when(c.rlike(DOLLARS), usual).otherwise(F.transform(F.array(c), cleaned)[0])
 
 
 def iso_date(c: Column | str) -> Column:

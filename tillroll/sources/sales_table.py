@@ -124,7 +124,10 @@ def load_sales(
     same arrivals (``whole`` is false), they stay pending until
     ``publish_arrivals``.  ``sums`` stores the load's sums for ``read_sums`` too.
     """
-    typed = typed_sales(raw, LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = typed_sales(raw, LINE_KEY)
+    # Only invalid lines need their raw texts again.
+    texts = {f"raw_{c}": F.when(F.col("reason").isNotNull(), F.col(f"raw_{c}")) for c in SALES_COLUMNS}
+    typed = typed.withColumns(texts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         taken = _lines_of_other_runs(typed, path, quarantine, run)
         new = typed if taken is None else typed.join(taken, LINE_KEY, "left_anti")
