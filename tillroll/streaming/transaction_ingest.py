@@ -25,7 +25,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,9 +103,11 @@ def current_rows(rows: DataFrame) -> DataFrame:
     """The rows of ``read_target`` that no later batch has replaced.
 
     No batch replaces a row that the table started with, so the join leaves those out.
+    Rows of a merge replace none, so its files are not searched for replaced rows.
     """
     added = rows.filter(F.col("batch") != BASE)
-    replaced = added.filter(F.col("replaces").isNotNull()).select("transaction_id", F.col("replaces").alias("batch"))
+    replacing = added.filter(~F.col("batch").startswith(MERGED) & F.col("replaces").isNotNull())
+    replaced = replacing.select("transaction_id", F.col("replaces").alias("batch"))
     return rows.filter(F.col("batch") == BASE).unionByName(added.join(replaced, ["transaction_id", "batch"], "left_anti"))
 
 
@@ -132,10 +134,10 @@ def read_transaction_table(spark: SparkSession, target: str) -> DataFrame:
 def merged_batches(spark: SparkSession, target: str) -> dict[str, str] | None:
     """The batch that now holds the rows of each merged batch, or None when no
     merge has ever begun.  One name for each batch, however large."""
-    rows = read_batches(spark, f"{target}-merges", MERGES).orderBy("new").collect()
+    rows = read_batches(spark, f"{target}-merges", MERGES).collect()
     if not rows:
         return None
-    found = {r.old: r.new for r in rows if r.old is not None}
+    found = {r.old: r.new for r in sorted((r for r in rows if r.old is not None), key=lambda r: r.new)}
     for old, new in found.items():
         while new in found:
             new = found[new]
@@ -162,14 +164,15 @@ class BatchMerger:
         self.unneeded: list[str] = []
 
     def merge(self, spark: SparkSession) -> None:
-        rows = current_rows(read_target(spark, self.target)).filter(F.col("batch") != BASE)
-        old = [r.batch for r in read_target(spark, self.target).select("batch").distinct().collect() if r.batch != BASE]
+        added = read_target(spark, self.target).filter(F.col("batch") != BASE)
+        rows = current_rows(added)
+        old = [r.batch for r in added.select("batch").distinct().collect()]
         if len(old) < 2:
             self._remove(spark)
             return
-        known = read_batches(spark, f"{self.target}-merges", MERGES).agg(F.max("new")).first()[0]
-        name = f"{MERGED}-{int(known.rsplit('-', 1)[1]) + 1 if known else 0:09d}"
-        if merged_batches(spark, self.target) is None:
+        merged = merged_batches(spark, self.target)
+        name = f"{MERGED}-{int(max(merged.values()).rsplit('-', 1)[1]) + 1 if merged else 0:09d}"
+        if merged is None:
             # From now on, readers look whether a merge is complete.
             write_batch(spark.createDataFrame([(None, None)], MERGES), f"{self.target}-merges", "begun")
         write_target(rows.withColumn("replaces", F.lit(None).cast("string")), self.target, name)
@@ -270,9 +273,9 @@ class IngestBatch:
         write_batch(bad.join(seen, ["kafka_partition", "kafka_offset"], "left_anti"), self.quarantine, tag)
 
     def stored_rows(self, spark: SparkSession, tag: str, buckets: list[int], lo: int, hi: int) -> DataFrame:
-        """Current rows of other batches, within the given buckets (partition
-        pruning) and between the ids ``lo`` and ``hi`` (Parquet statistics)."""
-        return current_rows(
+        """Rows of other batches, replaced ones too, within the given buckets
+        (partition pruning) and between the ids ``lo`` and ``hi`` (Parquet statistics)."""
+        return (
             others(read_target(spark, self.target), tag)
             .filter(F.col("id_bucket").isin(buckets))
             .filter(F.col("transaction_id").between(lo, hi))
@@ -303,8 +306,11 @@ class IngestBatch:
             known = firsts.join(stored, "transaction_id", "left_semi").limit(1).count()
             if repeated or known:
                 raise ValueError("duplicate transaction id in the topic")
+        # A row is only ever replaced by an earlier arrival, so the earliest of an id's stored rows is its current one.
+        order = F.row_number().over(Window.partitionBy("transaction_id").orderBy("stored_arrival"))
+        current = firsts.join(stored, "transaction_id", "left").withColumn("n", order).filter("n = 1")
         earlier = (F.col("replaces") != BASE) & (arrival < F.col("stored_arrival"))
-        new = firsts.join(stored, "transaction_id", "left").filter(F.col("replaces").isNull() | earlier)
+        new = current.filter(F.col("replaces").isNull() | earlier)
         write_target(new, self.target, tag)
 
 
