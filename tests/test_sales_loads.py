@@ -117,3 +117,13 @@ def test_a_load_keeps_raw_texts_of_invalid_lines_only(spark, odd_dir, monkeypatc
     sales_table.load_sales(read_table(spark, odd_dir, "raw_store_sales"), f"{root}/t", f"{root}/q", "run", "run-1")
     texts = {r.valid: r.texts for r in held[0]}
     assert texts[True] == 0 < texts[False]
+
+
+def test_a_run_without_others_reads_no_line_to_find_theirs(spark):
+    root = new_run_folder(spark, "no-other-run")
+    unread = F.raise_error(F.lit("a line was read")).cast("string")
+    lines = spark.range(1).select(unread.alias("file_name"), F.current_timestamp().alias("arrived_at"), F.col("id").alias("line_no"))
+    assert sales_table._lines_of_other_runs(lines, f"{root}/t", f"{root}/q", "run") is None
+    own = spark.createDataFrame([("a.csv", dt.datetime(2024, 3, 2), "run-1")], sales_table.ARRIVALS)
+    sales_table.write_batch(own, f"{root}/t/pending", "run-1")
+    assert sales_table._lines_of_other_runs(lines, f"{root}/t", f"{root}/q", "run") is None

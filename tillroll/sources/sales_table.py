@@ -100,7 +100,11 @@ def _lines_of_other_runs(typed: DataFrame, path: str, quarantine: str, run: str)
     """Keys of the lines that finished loads of other runs took from the same
     arrivals, or None when they took none, which the small tables of arrivals tell."""
     spark = typed.sparkSession
-    seen = _arrivals(spark, path).unionByName(_arrivals(spark, path, "pending")).filter(~F.col("load").startswith(run)).distinct()
+    seen = _arrivals(spark, path).unionByName(_arrivals(spark, path, "pending")).filter(~F.col("load").startswith(run))
+    if seen.isEmpty():
+        # A join with nothing would end before the lines are stored, so they would be cleaned again.
+        return None
+    seen = seen.distinct()
     again = seen.join(typed.select("file_name", "arrived_at").distinct(), ["file_name", "arrived_at"], "left_semi")
     span = again.agg(F.min("file_name").alias("first"), F.max("file_name").alias("last")).first()
     if span["first"] is None:
