@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from tests.test_plans import physical_plan
 from tillroll.operators import retention as R
 from tillroll.sources.tables import read_table
 from tillroll.streaming import live_retention
@@ -43,3 +46,27 @@ def test_a_batch_counts_only_its_own_customers(spark, odd_dir):
     live_retention.add_batch(spark, f"{root}/t", f"{root}/m", batch_tag("run", 0))
     cells = live_retention.read_batches(spark, f"{root}/m/cells", live_retention.CELLS)
     assert cells.filter(F.col("batch") != ingest.BASE).count() == 0 and cells.count() > 0
+
+
+def test_a_batch_reads_the_stored_months_once(spark, monkeypatch):
+    root = new_run_folder(spark, "live-retention-once")
+    january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    # Customer 1 loses both purchases of January; one customer and one month are unknown.
+    before = [(1, january, 2), (1, february, 1), (2, january, 1), (None, january, 1)]
+    change = [(1, january, -2), (1, february, 1), (None, january, 1), (None, None, 3), (3, None, 1)]
+    after = [(1, february, 2), (2, january, 1), (None, january, 2), (None, None, 3), (3, None, 1)]
+    months = {k: spark.createDataFrame(v, live_retention.MONTH_COUNTS) for k, v in (("before", before), ("change", change), ("after", after))}
+    live_retention.write_batch(months["before"], f"{root}/months", ingest.BASE)
+    live_retention.write_batch(R.metric_cells(months["before"]), f"{root}/cells", ingest.BASE)
+    plans = []
+
+    def cells(rows):
+        plans.append(physical_plan(rows))
+        return R.metric_cells(rows)
+
+    monkeypatch.setattr(live_retention, "_changed_months", lambda *_: months["change"])
+    monkeypatch.setattr(live_retention, "metric_cells", cells)
+    live_retention.add_batch(spark, f"{root}/t", root, "run-0000000000")
+    assert len(plans) == 2 and all("InMemoryTableScan" in x for x in plans)
+    kept = live_retention.read_batches(spark, f"{root}/cells", live_retention.CELLS)
+    assert rows(R.sum_cells(kept)) == rows(R.sum_cells(R.metric_cells(months["after"])))

live_retention_refresh: stored customer-months are read once for each batch

Symptom: After each batch of the ingest, the purchases per customer and month were read four times to bring the metrics up to date.
Evidence: With 193,186 stored purchases and 100,000 messages in three batches, the job read 3.27 million rows and shuffled 33.9 MB. Writing the changed counts made 2.17 million of the rows and 17.4 MB.
Fix: One aggregate gives the months of the batch's customers as they were before it and as they are now. It is kept in memory and on disk while both states are counted, and dropped after that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2376 -> 2295 s, shuffle 5.81 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 5.53 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9948 -> 7141 s, shuffle 35.19 -> 23.01 GB, spill 0.17 -> 0.46 GB, read 30.24 -> 33.26 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 940 -> 1023 MB; with hot keys, at 1 GB of input CPU 2468 -> 2133 s, shuffle 5.41 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 5.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -12,6 +12,7 @@ Two folders are kept: ``months`` with purchases per customer and month, and
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,12 +58,19 @@ def add_batch(spark: SparkSession, target: str, root: str, tag: str) -> None:
     touched = stored.filter(F.col(BATCH) == tag).select(F.col("customer_id").alias("touched")).distinct()
     theirs = stored.join(touched, F.col("customer_id").eqNullSafe(F.col("touched")), "left_semi")
 
-    def cells(months: DataFrame) -> DataFrame:
-        sums = months.groupBy("customer_id", "month").agg(F.sum("purchases").alias("purchases"))
-        return metric_cells(sums.filter("purchases > 0"))
+    earlier = F.when(F.col(BATCH) != tag, F.col("purchases"))
+    # Both states of the customers come from one reading of the stored months.
+    sums = theirs.groupBy("customer_id", "month").agg(F.sum("purchases").alias("now"), F.sum(earlier).alias("before"))
+    sums = sums.persist(StorageLevel.MEMORY_AND_DISK)
 
-    differences = cells(theirs).unionByName(_times(cells(others(theirs, tag)), CELL_COUNTS, -1))
-    write_batch(sum_cells(differences), f"{root}/cells", tag)
+    def cells(purchases: str) -> DataFrame:
+        return metric_cells(sums.select("customer_id", "month", F.col(purchases).alias("purchases")).filter("purchases > 0"))
+
+    try:
+        differences = cells("now").unionByName(_times(cells("before"), CELL_COUNTS, -1))
+        write_batch(sum_cells(differences), f"{root}/cells", tag)
+    finally:
+        sums.unpersist()
 
 
 def current(spark: SparkSession, root: str) -> dict[str, DataFrame]:
